@@ -435,3 +435,19 @@ ok AS (SELECT rid, lower(raw) AS word FROM w WHERE length(raw) >= 3)
 SELECT word, count(*) AS token_count, count(DISTINCT rid) AS line_count FROM ok GROUP BY word
 ORDER BY token_count DESC, word LIMIT 100"""
 )
+
+BATCH_LOG_REPORT_SQL = SESSION_SUMMARY_SQL
+SESSION_SUMMARY_CSV_SQL = SESSION_SUMMARY_SQL
+
+PARSED_LOG_TABLE_SQL = _with_parsed(
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY line_id) AS rn "
+    "FROM parsed WHERE value IS NOT NULL) WHERE rn = 1"
+)
+
+LEVEL_TIMELINE_REFRESH_SQL = f"""
+WITH parsed AS ({PARSED_LOG_TABLE_SQL})
+SELECT date_trunc('minute', ts) AS window_start,
+       date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+       log_level, count(*) AS log_count
+FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -32,6 +32,7 @@ from loglens.operators import (
     trends,
 )
 from loglens.operators.parse import parse_logs as parse
+from loglens.plans import batch_report, tables
 from loglens.plans.workspace import ensure_checkpoint_dir, new_work_dir
 from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, write_csv
 from loglens.sources.tables import read_app_runs, read_hosts, read_log_lines
@@ -390,3 +391,29 @@ def shipping_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_lines_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About a thousand random lines of each level (all lines of rarer levels)."""
     return approx.stratified_sample(logs(spark, tables_dir))
+
+
+# --- stored tables and whole jobs ------------------------------------------------
+
+
+def parsed_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every shipped line into a new parsed-log table and return the table."""
+    root = new_work_dir(spark, "parsed_log_table")
+    return tables.land_parsed_logs(read_log_lines(spark, tables_dir), root)
+
+
+def level_timeline_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the lines, then fold their per-minute level counts into a stored timeline."""
+    landed = parsed_log_table(spark, tables_dir)
+    return tables.refresh_level_timeline(landed, new_work_dir(spark, "level_timeline"))
+
+
+def app_run_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every application state record into a new current-state table."""
+    root = new_work_dir(spark, "app_run_latest")
+    return tables.upsert_app_runs(read_app_runs(spark, tables_dir), root)
+
+
+def batch_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole batch report into a new folder; return the exported session summary."""
+    return batch_report.run_batch_report(spark, tables_dir, new_work_dir(spark, "batch_log_report"))
