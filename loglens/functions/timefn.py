@@ -51,3 +51,21 @@ def whole_seconds_between(earlier: Column, later: Column) -> Column:
 def day_of(ts: Column) -> Column:
     """Calendar day of `ts` (wall clock), used to bucket ordered scans."""
     return ts.cast("date")
+
+
+_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def as_instant(ts: Column) -> Column:
+    """Zone-less `ts` as a TIMESTAMP instant, reading the wall clock as UTC.
+
+    Streaming watermarks need a TIMESTAMP column. This conversion is plain
+    arithmetic on the wall clock (whole seconds), so it is the same in every
+    session time zone and never shifts around daylight-saving changes.
+    """
+    return F.timestamp_seconds(whole_seconds_between(_EPOCH_NTZ, ts))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """Inverse of `as_instant`: a TIMESTAMP instant back to the zone-less wall clock."""
+    return _EPOCH_NTZ + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant))

@@ -27,6 +27,15 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(_B, bucket)
 
 
+def _join_on_bucket(rows: DataFrame, per_bucket: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Inner join on (group, bucket), treating NULL group values as equal."""
+    renamed = per_bucket
+    for c in [*group, _B]:
+        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
+    cond = [rows[c].eqNullSafe(renamed[f"_r_{c}"]) for c in [*group, _B]]
+    return rows.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in [*group, _B]])
+
+
 def lag_in_order(
     df: DataFrame,
     group: Sequence[str],
@@ -46,7 +55,7 @@ def lag_in_order(
         "_lag_prev", F.lag("_tail").over(Window.partitionBy(*group).orderBy(_B))
     ).drop("_tail")
     return (
-        b.join(tails, [*group, _B], "inner")
+        _join_on_bucket(b, tails, group)
         .withColumn(out, F.coalesce("_lag_in", "_lag_prev"))
         .drop("_lag_in", "_lag_prev", _B)
     )
@@ -74,7 +83,7 @@ def running_sum(
         "_sum_prev", F.coalesce(F.sum("_total").over(earlier), F.lit(0))
     ).drop("_total")
     return (
-        b.join(totals, [*group, _B], "inner")
+        _join_on_bucket(b, totals, group)
         .withColumn(out, (F.col("_sum_in") + F.col("_sum_prev")).cast("bigint"))
         .drop("_sum_in", "_sum_prev", _B)
     )
@@ -104,7 +113,7 @@ def carry_forward(
         "_tail"
     )
     return (
-        b.join(carry, [*group, _B], "inner")
+        _join_on_bucket(b, carry, group)
         .withColumn(out, F.coalesce("_cf_in", "_cf_prev"))
         .drop("_cf_in", "_cf_prev", _B)
     )
