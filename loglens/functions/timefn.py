@@ -53,7 +53,13 @@ def day_of(ts: Column) -> Column:
     return ts.cast("date")
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def minute_number(ts: Column) -> Column:
+    """Whole minutes from the epoch to `ts` (wall clock), for range frames."""
+    return F.floor(whole_seconds_between(_epoch(), ts) / 60).cast("bigint")
 
 
 def as_instant(ts: Column) -> Column:
@@ -63,9 +69,9 @@ def as_instant(ts: Column) -> Column:
     arithmetic on the wall clock (whole seconds), so it is the same in every
     session time zone and never shifts around daylight-saving changes.
     """
-    return F.timestamp_seconds(whole_seconds_between(_EPOCH_NTZ, ts))
+    return F.timestamp_seconds(whole_seconds_between(_epoch(), ts))
 
 
 def as_wall_clock(instant: Column) -> Column:
     """Inverse of `as_instant`: a TIMESTAMP instant back to the zone-less wall clock."""
-    return _EPOCH_NTZ + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant))
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant))

@@ -12,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.timefn import whole_seconds_between
-
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+from loglens.functions.timefn import minute_number
 
 
 def volume_stats(series: DataFrame, by: Sequence[str] = ("log_level",)) -> DataFrame:
@@ -91,7 +89,7 @@ def rolling_anomalies(
     empty buckets absent. Buckets with fewer than `min_buckets` baseline
     buckets are skipped.
     """
-    minute_no = (whole_seconds_between(_EPOCH, F.col("window_start")) / 60).cast("bigint")
+    minute_no = minute_number(F.col("window_start"))
     w = Window.partitionBy(*by).orderBy("_minute").rangeBetween(-lookback_minutes, -1)
     return (
         series.withColumn("_minute", minute_no)
@@ -110,7 +108,7 @@ def bursts(flagged: DataFrame) -> DataFrame:
     Gaps-and-islands: within a run, bucket number minus rank is constant. The
     input is already reduced to flagged buckets, at most one per minute.
     """
-    minute_no = (whole_seconds_between(_EPOCH, F.col("window_start")) / 60).cast("bigint")
+    minute_no = minute_number(F.col("window_start"))
     order = Window.orderBy("window_start")
     runs = flagged.withColumn("_island", minute_no - F.row_number().over(order))
     return runs.groupBy("_island").agg(
