@@ -75,3 +75,8 @@ def as_instant(ts: Column) -> Column:
 def as_wall_clock(instant: Column) -> Column:
     """Inverse of `as_instant`: a TIMESTAMP instant back to the zone-less wall clock."""
     return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant))
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to the wall clock of `ts`, as BIGINT."""
+    return whole_seconds_between(_epoch(), ts)

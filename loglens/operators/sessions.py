@@ -4,10 +4,13 @@ Event time has one-second resolution, so every question about "the previous
 line" reduces to distinct (group, second) keys: within one second of one group,
 every line but the first (by tie-break) has a gap of 0, and the first line's
 predecessor is the group's previous occupied second. All ordered work runs on
-those keys through the bucketed scans of `loglens.operators.ordered`; raw lines
-take part only in partial aggregations and in one equi-join back to the keys.
-Untimed lines are routed around the joins, so they never pile up under a NULL
-key.
+those keys through the bucketed scans of `loglens.operators.ordered`; the key
+tables are small (bounded by the time span, not the line count) and are
+checkpointed once, so raw lines are read once for the keys and once more for
+the final equi-join back to them.
+
+Untimed lines ride along in that join under unique negative keys that never
+match, spread by a hash, so they never pile up under a NULL key in one task.
 
 Sessions by level follow the classic log-report definition: a line is a *break*
 when the previous line of its level is more than `gap_seconds` older, and a
@@ -22,36 +25,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.timefn import day_of, whole_seconds_between
+from loglens.functions.timefn import day_of, epoch_seconds, whole_seconds_between
+from loglens.operators.checkpoints import materialize
 from loglens.operators.ordered import carry_forward, lag_in_order, running_sum
 
 # Largest group of identical lines expanded in one row; bigger groups are split
 # into chunks first, so a hot group of copies spreads over many tasks.
 _COPY_CHUNK = 4096
+# Untimed lines are spread over this many distinct never-matching join keys.
+_UNTIMED_SPREAD = 1 << 20
 
 
 def _day_bucket() -> Column:
     return day_of(F.col("ts"))
 
 
-def _second_keys(timed: DataFrame, gap_by: Sequence[str], tiebreak: str) -> DataFrame:
-    """Distinct (gap_by, ts) with the first tie-break value and the previous second."""
-    keys = timed.groupBy(*gap_by, "ts").agg(F.min(tiebreak).alias("_first"))
-    return lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second")
+def _join_key(cols: Sequence[str]) -> Column:
+    """Epoch second of `ts`, or a negative key (never matching) for untimed lines."""
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(_UNTIMED_SPREAD))
+    return F.when(F.col("ts").isNotNull(), epoch_seconds(F.col("ts"))).otherwise(-1 - spread)
+
 
+def _is_break(gap_seconds: int) -> Column:
+    return F.col("_prev_second").isNotNull() & (
+        whole_seconds_between(F.col("_prev_second"), F.col("ts")) > gap_seconds
+    )
 
-def _session_ids(keys: DataFrame, gap_by: Sequence[str], gap_seconds: int) -> DataFrame:
+
+def _session_ids(keys: DataFrame, gap_seconds: int) -> DataFrame:
     """(ts, session_id): breaks of any group at or before each occupied second."""
-    is_break = (
-        F.col("_prev_second").isNotNull()
-        & (whole_seconds_between(F.col("_prev_second"), F.col("ts")) > gap_seconds)
-    ).cast("bigint")
-    per_second = keys.groupBy("ts").agg(F.sum(is_break).alias("_breaks"))
+    per_second = keys.groupBy("ts").agg(
+        F.sum(_is_break(gap_seconds).cast("bigint")).alias("_breaks")
+    )
     return running_sum(per_second, (), "ts", _day_bucket(), "_breaks", "session_id").drop(
         "_breaks"
     )
 
 
+def _second_keys(
+    logs: DataFrame, gap_by: Sequence[str], tiebreak: str, gap_seconds: int | None
+) -> DataFrame:
+    """Per (gap_by, second): first tie-break value, previous second, session id."""
+    keys = materialize(
+        logs.where(F.col("ts").isNotNull())
+        .groupBy(*gap_by, "ts")
+        .agg(F.min(tiebreak).alias("_first"))
+    )
+    keys = materialize(lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second"))
+    if gap_seconds is not None:
+        keys = keys.join(_session_ids(keys, gap_seconds), "ts", "inner")
+    return keys
+
+
 def _expand_copies(df: DataFrame, copies: str, key: str) -> DataFrame:
     """Repeat each row `copies` times, adding `_copy` = 1..copies.
 
@@ -80,34 +105,25 @@ def _expand_copies(df: DataFrame, copies: str, key: str) -> DataFrame:
 def _attach_previous(
     logs: DataFrame, keys: DataFrame, gap_by: Sequence[str], tiebreak: str, extra: Sequence[str]
 ) -> DataFrame:
-    """Join lines to their (gap_by, ts) key and derive prev_ts and gap_seconds.
+    """Join every line to its (gap_by, second) key; derive prev_ts and gap_seconds.
 
-    Lines after the first of their second get prev_ts = ts. The first line's
-    copies (identical rows) are counted, and exactly one of them gets the
-    previous second, whichever it is.
+    Identical lines are first collapsed into one row with a copy count (a
+    partial aggregation, so a hot group of copies costs one row per task), then
+    joined once to the keys and expanded back. Lines after the first of their
+    second get prev_ts = ts; of the first line's copies, exactly one gets the
+    group's previous second. Untimed lines get NULLs (and session 0).
     """
     cols = logs.columns
-    timed = logs.where(F.col("ts").isNotNull())
-    joined = timed.join(keys, [*gap_by, "ts"], "inner")
-    later = joined.where(F.col(tiebreak) != F.col("_first")).withColumn("prev_ts", F.col("ts"))
-    firsts = (
-        joined.where(F.col(tiebreak) == F.col("_first"))
-        .groupBy(*cols, "_prev_second", *extra)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    firsts = _expand_copies(firsts, "_copies", tiebreak).withColumn(
-        "prev_ts", F.when(F.col("_copy") == 1, F.col("_prev_second")).otherwise(F.col("ts"))
-    )
-    out_cols = [*cols, "prev_ts", *extra]
-    untimed = logs.where(F.col("ts").isNull()).withColumn(
-        "prev_ts", F.lit(None).cast("timestamp_ntz")
-    )
-    for c in extra:
-        untimed = untimed.withColumn(c, F.lit(0).cast("bigint"))
+    unique = logs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = unique.withColumn("_k", _join_key(cols))
+    right = keys.withColumn("_k", epoch_seconds(F.col("ts"))).drop("ts")
+    joined = _expand_copies(rows.join(right, [*gap_by, "_k"], "left"), "_copies", tiebreak)
+    is_first = (F.col(tiebreak) == F.col("_first")) & (F.col("_copy") == 1)
+    prev = F.when(F.col("ts").isNull(), F.lit(None)).when(is_first, F.col("_prev_second"))
+    fills = {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in extra}
     return (
-        later.select(*out_cols)
-        .unionByName(firsts.select(*out_cols))
-        .unionByName(untimed.select(*out_cols))
+        joined.withColumn("prev_ts", prev.otherwise(F.col("ts")).cast("timestamp_ntz"))
+        .withColumns(fills)
         .withColumn("gap_seconds", whole_seconds_between(F.col("prev_ts"), F.col("ts")))
         .select(*cols, "prev_ts", "gap_seconds", *extra)
     )
@@ -122,7 +138,7 @@ def with_gaps(
     makes all lines one group. A group's first timed line and every untimed
     line get NULLs. One output row per input row.
     """
-    keys = _second_keys(logs.where(F.col("ts").isNotNull()), gap_by, tiebreak)
+    keys = _second_keys(logs, gap_by, tiebreak, None)
     return _attach_previous(logs, keys, gap_by, tiebreak, ())
 
 
@@ -137,11 +153,20 @@ def sessionize(
     Ids start at 0, lines in the same second share an id, two breaks in one
     second skip a number, and untimed lines belong to session 0.
     """
-    keys = _second_keys(logs.where(F.col("ts").isNotNull()), gap_by, tiebreak)
-    keys = keys.join(_session_ids(keys, gap_by, gap_seconds), "ts", "inner")
+    keys = _second_keys(logs, gap_by, tiebreak, gap_seconds)
     return _attach_previous(logs, keys, gap_by, tiebreak, ("session_id",))
 
 
+def second_counts(logs: DataFrame, gap_by: Sequence[str] = ("log_level",)) -> DataFrame:
+    """Timed lines per (gap_by, second), with `prev_second`: the group's previous occupied second."""
+    counted = materialize(
+        logs.where(F.col("ts").isNotNull())
+        .groupBy(*gap_by, "ts")
+        .agg(F.count(F.lit(1)).alias("log_count"))
+    )
+    return lag_in_order(counted, gap_by, ["ts"], _day_bucket(), "ts", "prev_second")
+
+
 def session_counts(
     logs: DataFrame,
     gap_seconds: int = 60,
@@ -151,31 +176,23 @@ def session_counts(
     """Sessionized line counts per (keep, ts): `*keep, ts, log_count, session_id`.
 
     Equivalent to counting `sessionize` output by (keep, ts, session_id), but
-    computed from aggregates only: raw lines are never joined. Untimed lines
-    appear with ts NULL in session 0. Feed it to `session_summary` or
-    `session_level_counts`.
+    computed from one aggregate of the lines; raw lines are never joined.
+    Untimed lines appear with ts NULL in session 0. Feed it to
+    `session_summary` or `session_level_counts`.
     """
     keys_cols = list(dict.fromkeys([*gap_by, *keep]))
-    counted = logs.groupBy(*keys_cols, "ts").agg(F.count(F.lit(1)).alias("log_count"))
+    counted = materialize(
+        logs.groupBy(*keys_cols, "ts").agg(F.count(F.lit(1)).alias("log_count"))
+    )
     timed = counted.where(F.col("ts").isNotNull())
     seconds = timed.select(*gap_by, "ts").distinct()
     seconds = lag_in_order(seconds, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second")
-    ids = _session_ids(seconds, gap_by, gap_seconds)
+    ids = _session_ids(seconds, gap_seconds)
     timed_ids = timed.join(ids, "ts", "inner")
     untimed = counted.where(F.col("ts").isNull()).withColumn("session_id", F.lit(0).cast("bigint"))
     return timed_ids.unionByName(untimed).select(*keep, "ts", "log_count", "session_id")
 
 
-def second_counts(logs: DataFrame, gap_by: Sequence[str] = ("log_level",)) -> DataFrame:
-    """Timed lines per (gap_by, second), with `prev_second`: the group's previous occupied second."""
-    counted = (
-        logs.where(F.col("ts").isNotNull())
-        .groupBy(*gap_by, "ts")
-        .agg(F.count(F.lit(1)).alias("log_count"))
-    )
-    return lag_in_order(counted, gap_by, ["ts"], _day_bucket(), "ts", "prev_second")
-
-
 def session_summary(sessions: DataFrame, weight: str | None = "log_count") -> DataFrame:
     """Per session: line count and first and last event time (NULLs ignored).
 
@@ -203,14 +220,11 @@ def session_starts(per_second: DataFrame, key: str, gap_seconds: int = 60) -> Da
     `gap_seconds` after the key's previous one (exactly `gap_seconds` continues
     it). Both scans are bucketed by day, so a hot key spreads over many tasks.
     """
-    prev = lag_in_order(per_second, [key], ["ts"], _day_bucket(), "ts", "_prev_second")
+    prev = materialize(
+        lag_in_order(per_second, [key], ["ts"], _day_bucket(), "ts", "_prev_second")
+    )
     starts = prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev_second").isNull()
-            | (whole_seconds_between(F.col("_prev_second"), F.col("ts")) > gap_seconds),
-            F.col("ts"),
-        ),
+        "_start", F.when(F.col("_prev_second").isNull() | _is_break(gap_seconds), F.col("ts"))
     )
     return carry_forward(starts, [key], ["ts"], _day_bucket(), "_start", "session_start").drop(
         "_prev_second", "_start"
@@ -229,16 +243,17 @@ def activity_sessions(
     `flag` (a boolean column) adds `flag_count`, the lines where it holds;
     `distinct_col` adds `distinct_count`, the distinct non-NULL values of that
     column in the session. Lines are pre-aggregated per (key, second) before
-    any ordered scan.
+    any ordered scan, and that aggregate is checkpointed once.
     """
     rows = records.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
     fine_keys = [key, "ts"] + ([distinct_col] if distinct_col else [])
     aggs = [F.count(F.lit(1)).alias("_n")]
     if flag is not None:
         aggs.append(F.count_if(flag).alias("_flags"))
-    fine = rows.groupBy(*fine_keys).agg(*aggs)
+    fine = materialize(rows.groupBy(*fine_keys).agg(*aggs))
     per_second = fine.select(key, "ts").distinct()
-    mapped = fine.join(session_starts(per_second, key, gap_seconds), [key, "ts"], "inner")
+    starts = session_starts(per_second, key, gap_seconds)
+    mapped = fine.join(starts, [key, "ts"], "inner")
     out = [
         F.max("ts").alias("session_end"),
         F.sum("_n").cast("bigint").alias("log_count"),

@@ -12,7 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-CHECKPOINT_CONF = "spark.checkpoint.dir"
+from loglens.operators.checkpoints import CHECKPOINT_CONF, ensure_checkpoint_dir
+
+__all__ = ["checkpoint_root", "ensure_checkpoint_dir", "new_work_dir"]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,14 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make `DataFrame.checkpoint()` write under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder for one run of `purpose`."""
     return f"{checkpoint_root(spark)}/loglens/{purpose}-{uuid.uuid4().hex}"
