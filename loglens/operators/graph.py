@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import CONNECTION_TARGET_PATTERN, host_key
-
-# Checkpoint the label table every this many rounds to keep plans short.
-_CHECKPOINT_EVERY = 4
+from loglens.operators.checkpoints import materialize
 
 
 def connection_edges(logs: DataFrame) -> DataFrame:
@@ -21,48 +19,51 @@ def connection_edges(logs: DataFrame) -> DataFrame:
     raw = (
         logs.where(F.col("host").isNotNull())
         .select(host_key(F.col("host")).alias("src"), F.explode(targets).alias("t"))
-        .select("src", F.lower(F.col("t")).alias("dst"))
+        .select("src", host_key(F.col("t")).alias("dst"))
         .where(F.col("dst") != "")
     )
     both = raw.unionByName(raw.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`host, component, component_size` for every node that has an edge.
 
-    Min-label propagation: each node repeatedly takes the smallest label among
-    itself and its neighbours until no label changes; the label is then the
-    smallest node name of the component. Every round is a distributed join and
-    aggregation; only the "anything changed?" count reaches the driver. The
-    label table is checkpointed to the session's reliable checkpoint folder
-    every few rounds so lineage stays short and survives executor loss.
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label, so chains collapse in a logarithmic number of rounds. Labels only
+    ever decrease and are node names of the same component, so the fixed point
+    labels every node with the smallest name in its component. Each round is a
+    distributed join and aggregation whose result is written under the
+    session's checkpoint folder, which keeps plans short and survives executor
+    loss; only the "anything changed?" probe reaches the driver. Rounds run
+    until nothing changes, which always happens because labels only decrease.
     """
-    spark = edges.sparkSession
-    edges = edges.select("src", "dst").persist()
-    labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-    labels = labels.withColumn("label", F.least("node", "label"))
-    for i in range(max_rounds):
+    edges = materialize(edges.select("src", "dst"))
+    labels = materialize(
+        edges.groupBy(F.col("src").alias("node")).agg(F.least(F.first("src"), F.min("dst")).alias("label"))
+    )
+    done = False
+    while not done:
         offered = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offered, "node", "left").select(
+        stepped = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        if (i + 1) % _CHECKPOINT_EVERY == 0 and spark.sparkContext.getCheckpointDir():
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
+        jumped = stepped.alias("a").join(
+            stepped.select(F.col("node").alias("_via"), F.col("label").alias("_far")),
+            F.col("a.label") == F.col("_via"),
+            "left",
+        ).select("node", F.least("label", F.coalesce("_far", "label")).alias("label"))
+        updated = materialize(jumped)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         )
-        if changed.limit(1).count() == 0:
-            labels = updated
-            break
+        done = changed.limit(1).count() == 0
         labels = updated
-    edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("host"), F.col("label").alias("component"), "component_size"

@@ -54,7 +54,11 @@ def _read_parts(
     paths = [table.part_path(v, part) for v in table.committed_versions() if upto is None or v <= upto]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    parts = [spark.read.schema(schema).option("basePath", p).parquet(p) for p in paths]
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def read_parsed_table(spark: SparkSession, root: str) -> DataFrame:
