@@ -22,10 +22,13 @@ from loglens.operators import (
     anomalies,
     approx,
     apps,
+    clusters,
     files,
+    forecast,
     frequency,
     graph,
     inventory,
+    outcomes,
     quality,
     search,
     sessions,
@@ -416,3 +419,22 @@ def app_run_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole batch report into a new folder; return the exported session summary."""
     return batch_report.run_batch_report(spark, tables_dir, new_work_dir(spark, "batch_log_report"))
+
+
+# --- learned views ----------------------------------------------------------------
+
+
+def message_template_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message templates merged when they differ in a single word."""
+    return clusters.template_clusters(logs(spark, tables_dir))
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute level volumes against a trailing forecast, with misses flagged."""
+    return forecast.volume_forecast(level_timeline(spark, tables_dir))
+
+
+def app_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted final status of every application from the lines it logged."""
+    latest = apps.latest_app_runs(read_app_runs(spark, tables_dir))
+    return outcomes.predict_outcomes(logs(spark, tables_dir), latest)
