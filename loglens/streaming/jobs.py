@@ -24,6 +24,7 @@ from loglens.operators.parse import parse_logs
 from loglens.plans.workspace import new_work_dir
 from loglens.sources.tables import LIVE_LINES_SCHEMA
 from loglens.streaming import counts
+from loglens.streaming.anomalies import FLAG_SCHEMA, anomaly_sink
 from loglens.streaming.resends import resend_filter_sink
 from loglens.streaming.sinks import (
     read_last_snapshot,
@@ -227,6 +228,19 @@ def stream_host_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(HOST_SESSION_SCHEMA).parquet(f"{work}/sessions")
 
 
+def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes whose level volume left the running baseline while the feed arrived."""
+    work = new_work_dir(spark, "stream_volume_anomalies")
+    writer = (
+        counts.windowed_counts(parse_logs(stream_live_lines(spark, tables_dir)))
+        .writeStream.outputMode("update")
+        .foreachBatch(anomaly_sink(f"{work}/counts", f"{work}/flags", WINDOW_SCHEMA))
+    )
+    run_until_caught_up(writer, f"{work}/checkpoint")
+    latest = read_latest_rows(spark, f"{work}/flags", FLAG_SCHEMA, ["window_start", "log_level"])
+    return latest.where("flagged").drop("flagged")
+
+
 def level_snapshots(spark: SparkSession, sink_dir: str) -> DataFrame:
     """All snapshots written by `level_snapshots_job`."""
     return read_snapshots(spark, sink_dir, LEVEL_COUNT_SCHEMA)

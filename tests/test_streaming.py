@@ -121,3 +121,27 @@ def test_error_alerts_thresholds(spark):
     got = jobs.error_alerts(spark.createDataFrame(rows, jobs.WINDOW_SCHEMA)).collect()
     assert [(r.line_count, r.error_count) for r in got] == [(10, 3)]
     assert got[0].error_share == 0.3
+
+
+def test_running_baseline_judgement_matches_plain_definition(spark):
+    from statistics import mean, stdev
+
+    from loglens.streaming.anomalies import judge
+
+    rnd = random.Random(5)
+    hist = []
+    for lv in ("INFO", "ERROR"):
+        for m in range(40):
+            if rnd.random() < 0.8:
+                hist.append((T + dt.timedelta(minutes=m), T + dt.timedelta(minutes=m + 1), lv,
+                             rnd.choice([5, 6, 7, 8]) if m != 30 else 40, 0))
+    history = spark.createDataFrame(hist, jobs.WINDOW_SCHEMA)
+    changed = history.where(F.minute("window_start") >= 20)
+    got = {(r.window_start, r.log_level): r.flagged for r in judge(changed, history, 3.0, 5).collect()}
+    for ws, _, lv, c, _ in hist:
+        if ws.minute < 20:
+            continue
+        before = [h[3] for h in hist if h[2] == lv and h[0] < ws]
+        sd = stdev(before) if len(before) > 1 else 0
+        want = len(before) >= 5 and sd > 0 and abs(c - mean(before)) > 3 * sd
+        assert got[(ws, lv)] == want
