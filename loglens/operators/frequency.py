@@ -39,22 +39,33 @@ def shorten(top: DataFrame, width: int = 50) -> DataFrame:
     )
 
 
+# Hash slices a group's messages are ranked in before the final per-group ranking.
+TOP_K_SLICES = 256
+
+
 def top_messages_per_group(
     logs: DataFrame, group: str, k: int = 3, levels: Sequence[str] = ("ERROR", "FATAL")
 ) -> DataFrame:
     """Per value of `group`, its k most frequent messages among `levels`.
 
-    Counting happens first (partial aggregation), so the ranking window only
-    sees one row per (group, message) and never the raw lines of a hot group.
+    Counting happens first (partial aggregation). Ranking is two-level: the
+    top k within each (group, hash slice of the message), then the top k of
+    those at most `TOP_K_SLICES * k` candidates per group. Top-k of a union is
+    the top-k of the parts' top-ks, so this is exact, and a group with a huge
+    message vocabulary is ranked by many tasks instead of one.
     """
     counts = (
         logs.where(F.col("log_level").isin(*levels))
         .groupBy(group, "message")
         .agg(F.count(F.lit(1)).alias("log_count"))
     )
-    rank = Window.partitionBy(group).orderBy(F.desc("log_count"), F.asc("message"))
+    order = [F.desc("log_count"), F.asc("message")]
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("message"), F.lit(TOP_K_SLICES)))
+    local = sliced.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
+    ).where(F.col("_r") <= k)
     return (
-        counts.withColumn("msg_rank", F.row_number().over(rank))
+        local.withColumn("msg_rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
         .where(F.col("msg_rank") <= k)
         .select(group, "msg_rank", "message", "log_count")
     )
