@@ -9,7 +9,7 @@ recomputes from stored records instead of re-parsing raw text.
 
 Run it as a job:
 
-    spark-submit -m loglens.plans.batch_report --input <tables folder> --output <folder>
+    spark-submit loglens/plans/batch_report.py --input <tables folder> --output <folder>
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in `loglens.plans.reports`.
+"""Expected-result SQL (DuckDB dialect) for the reports in `loglens.plans.reports`.
 
 Each constant states, over the raw tables registered as views under their own
 names, what one report returns. The tests run both and compare. The SQL parses

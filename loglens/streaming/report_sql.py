@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the final results of `loglens.streaming.jobs`.
+"""Expected-result SQL (DuckDB dialect) for the final results of `loglens.streaming.jobs`.
 
 Each constant states, over the `live_lines` table, what a streaming job holds
 after reading the whole feed. Parsing is the same RE2 rendition as the batch
-reference SQL.
+expected-result SQL.
 """
 
 from __future__ import annotations

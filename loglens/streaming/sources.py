@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from loglens.sources.tables import LIVE_LINES_SCHEMA
 
-SOCKET_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -40,6 +40,15 @@ def stream_parquet_lines(spark: SparkSession, path: str, schema: T.StructType =
     return spark.readStream.schema(schema).parquet(path)
 
 
+def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain-text log files landing under `folder`, one row per line: `value string`.
+
+    A line ends at LF, CR or CRLF. Files are picked up as they appear and are
+    replayable, so a restarted query resumes from its checkpoint.
+    """
+    return spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(folder)
+
+
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines read as a TCP client of `host:port`: `value string`.
 

@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark DataFrame with reference SQL run in DuckDB."""
+"""Helpers for comparing a Spark DataFrame with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

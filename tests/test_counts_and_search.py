@@ -67,7 +67,7 @@ ANOMALY_SERIES = {
 }
 
 
-def test_anomalies_fixture(spark):
+def test_anomaly_bounds_by_level(spark):
     base = dt.datetime(2024, 1, 1)
     rows = [
         (base + dt.timedelta(minutes=i), base + dt.timedelta(minutes=i + 1), lv, c)

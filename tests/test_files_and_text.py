@@ -76,3 +76,14 @@ def test_csv_round_trip_and_refuses_existing_target(spark, scratch):
     assert sorted(tuple(r) for r in read_csv(spark, path, SESSION_SUMMARY_SCHEMA).collect()) == sorted(rows)
     with pytest.raises(Exception):
         write_csv(df, path)
+
+
+def test_batch_job_entry_point_and_existing_target(spark, data_dir, scratch):
+    from loglens.plans import batch_report
+
+    out = f"{scratch}/report"
+    batch_report.main(["--input", f"{data_dir}/sf0.001", "--output", out])
+    assert os.path.isdir(f"{out}/reports/volume_anomalies") and os.path.isdir(f"{out}/session_summary_csv")
+    assert len(os.listdir(f"{out}/reports")) == 16
+    with pytest.raises(FileExistsError):
+        batch_report.run_batch_report(spark, f"{data_dir}/sf0.001", out)

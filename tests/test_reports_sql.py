@@ -1,4 +1,4 @@
-"""Every report against its reference SQL in DuckDB, on the smallest and the odd tables."""
+"""Every report against its expected-result SQL in DuckDB, on the smallest and the odd tables."""
 
 import pytest
 

@@ -145,3 +145,26 @@ def test_running_baseline_judgement_matches_plain_definition(spark):
         sd = stdev(before) if len(before) > 1 else 0
         want = len(before) >= 5 and sd > 0 and abs(c - mean(before)) > 3 * sd
         assert got[(ws, lv)] == want
+
+
+def test_text_stream_counts_levels_of_landing_files(spark, scratch):
+    from loglens.streaming.sources import stream_text_lines
+
+    os.makedirs(f"{scratch}/in/a")
+    with open(f"{scratch}/in/a/x.log", "w") as fh:
+        fh.write("2024-01-01 00:00:00 INFO a\n\tat x.Y(Y.java:1)\n2024-01-01 00:00:01 WARN b\r\n")
+    query = jobs.level_snapshots_job(stream_text_lines(spark, f"{scratch}/in"), f"{scratch}/sink", f"{scratch}/ck")
+    assert query.lastProgress is not None
+    got = sorted(tuple(r) for r in jobs.level_snapshots(spark, f"{scratch}/sink").collect())
+    assert got == [(1, "", 1), (1, "INFO", 1), (1, "WARN", 1)]
+
+
+def test_stream_job_entry_point_resumes(spark, scratch):
+    feed = f"{scratch}/tables/live_lines.parquet"
+    _feed(spark, feed, [_line(1, "INFO"), _line(2, "ERROR")])
+    args = ["--source", f"{scratch}/tables", "--sink", f"{scratch}/sink", "--checkpoint", f"{scratch}/ck", "--once"]
+    jobs.main(args)
+    _feed(spark, feed, [_line(3, "ERROR")])
+    jobs.main(args)
+    got = sorted(tuple(r) for r in jobs.level_snapshots(spark, f"{scratch}/sink").collect())
+    assert got == [(1, "ERROR", 1), (1, "INFO", 1), (2, "ERROR", 2), (2, "INFO", 1)]
