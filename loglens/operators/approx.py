@@ -34,17 +34,14 @@ def heavy_hitters(logs: DataFrame, col: str = "message", support: float = 0.0075
     """Values holding at least `support` of all rows, with their counts.
 
     Counting is a partial + final aggregation (each task keeps one counter per
-    value it saw, spilling when needed), and the row total comes from the same
-    counts, so the input is scanned once. Counts are exact, which is within
+    value it saw, spilling when needed); the row total is a scalar subquery
+    over the same counts. Counts are exact, which is within
     any relative error bound.
     """
     counts = logs.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_n") >= F.lit(support) * F.col("_total"))
-        .select(col, F.col("_n").cast("double").alias("est_count"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= F.lit(support) * total).select(
+        col, F.col("_n").cast("double").alias("est_count")
     )
 
 

@@ -3,8 +3,8 @@
 Order within a file is `byte_offset`. A busy daemon's file can hold a large
 share of all lines, so ordered scans are bucketed by ranges of byte offsets
 (see `loglens.operators.ordered`) instead of running one window per file.
-Re-delivered copies are removed first with a partial aggregation keyed by
-`line_id`, which collapses even a large group of copies map-side.
+Re-delivered copies (exact duplicates) are removed first with a partial
+aggregation, which collapses even a large group of copies map-side.
 """
 
 from __future__ import annotations
@@ -25,8 +25,13 @@ def _offset_bucket() -> Column:
 
 
 def one_per_line(logs: DataFrame) -> DataFrame:
-    """One row per `line_id` (re-deliveries are exact copies)."""
-    return logs.dropDuplicates(["line_id"])
+    """One row per `line_id`.
+
+    Re-deliveries are exact copies of the line, so removing duplicate rows
+    leaves one row per line id; as a whole-row distinct this is a hash
+    aggregation with a map-side combine.
+    """
+    return logs.distinct()
 
 
 def level_transitions(logs: DataFrame) -> DataFrame:

@@ -20,15 +20,13 @@ UNKNOWN = "unknown"
 
 
 def with_roles(counts: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Add `role` and `cluster` by exact host name; 'unknown' when unmatched or NULL."""
+    """Add `role` and `cluster` by exact host name; 'unknown' when unmatched or NULL.
+
+    `counts` is already aggregated per host, so the NULL-host rows are few and
+    simply find no match in the left join.
+    """
     inv = hosts.select("host", "role", "cluster")
-    known = counts.where(F.col("host").isNotNull()).join(inv, "host", "left")
-    unnamed = (
-        counts.where(F.col("host").isNull())
-        .withColumn("role", F.lit(None).cast("string"))
-        .withColumn("cluster", F.lit(None).cast("string"))
-    )
-    return known.unionByName(unnamed).withColumns(
+    return counts.join(inv, "host", "left").withColumns(
         {
             "role": F.coalesce("role", F.lit(UNKNOWN)),
             "cluster": F.coalesce("cluster", F.lit(UNKNOWN)),

@@ -56,13 +56,8 @@ def drop_resends(
     kept_seq = ordered.where(~F.col("_old") & ~resend).select("seq")
     kept = batch.join(kept_seq, "seq", "left_semi")
     latest = ordered.groupBy("host", "value").agg(F.max("arrived_at").alias("arrived_at"))
-    high_water = latest.agg(F.max("arrived_at").alias("_hw")).withColumn("_one", F.lit(1))
-    state = (
-        latest.withColumn("_one", F.lit(1))
-        .join(F.broadcast(high_water), "_one")
-        .where(seconds_between(F.col("arrived_at"), F.col("_hw")) <= horizon_seconds)
-        .select("host", "value", "arrived_at")
-    )
+    high_water = latest.agg(F.max("arrived_at")).scalar()
+    state = latest.where(seconds_between(F.col("arrived_at"), high_water) <= horizon_seconds)
     return kept, state
 
 
