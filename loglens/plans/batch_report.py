@@ -1,8 +1,8 @@
 """The whole batch log report as one job.
 
 Reads raw shipped lines, parses every line once into a records table, derives
-every report from that table, writes each report as Parquet under
-`<output>/reports/<name>`, and exports the session summary as a CSV folder with
+every report from that table (a few independent Spark jobs at a time), writes
+each report as Parquet under `<output>/reports/<name>`, and exports the session summary as a CSV folder with
 a header at `<output>/session_summary_csv`. The records table is written
 before any report runs, so all reports share one parse, and a lost executor
 recomputes from stored records instead of re-parsing raw text.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,8 @@ from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, write_csv
 from loglens.sources.tables import read_log_lines
 
 SESSION_GAP_SECONDS = 60
+# Side reports submitted to Spark at the same time; each is an independent job.
+CONCURRENT_REPORTS = 4
 
 
 def side_reports(records: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -70,8 +73,13 @@ def run_batch_report(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     records_path = f"{out}/records"
     parse_logs(read_log_lines(spark, input_dir)).write.mode("overwrite").parquet(records_path)
     records = spark.read.schema(PARSED_SCHEMA).parquet(records_path)
-    for name, build in side_reports(records).items():
+
+    def deliver(item: tuple[str, Callable[[], DataFrame]]) -> None:
+        name, build = item
         build().write.mode("overwrite").parquet(f"{out}/reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+        list(pool.map(deliver, side_reports(records).items()))
     summary = sessions.session_summary(sessions.session_counts(records, SESSION_GAP_SECONDS))
     write_csv(summary, csv_path)
     return read_csv(spark, csv_path, SESSION_SUMMARY_SCHEMA)
