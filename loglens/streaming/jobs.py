@@ -23,7 +23,7 @@ from loglens.functions.text import FAILURE_PATTERNS
 from loglens.operators.parse import parse_logs
 from loglens.plans.workspace import new_work_dir
 from loglens.sources.tables import LIVE_LINES_SCHEMA
-from loglens.streaming import counts
+from loglens.streaming import alerts, counts
 from loglens.streaming.anomalies import FLAG_SCHEMA, anomaly_sink
 from loglens.streaming.resends import resend_filter_sink
 from loglens.streaming.sinks import (
@@ -76,8 +76,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-ALERT_MIN_LINES = 10
-ALERT_MIN_SHARE = 0.2
 
 
 # --- jobs ------------------------------------------------------------------------
@@ -179,21 +177,22 @@ def stream_windowed_level_counts(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def error_alerts(buckets: DataFrame) -> DataFrame:
-    """Minutes with at least 10 lines where ERROR and FATAL exceed a fifth of them."""
-    per_minute = buckets.groupBy("window_start", "window_end").agg(
-        F.sum("log_count").cast("bigint").alias("line_count"),
-        F.sum("error_count").cast("bigint").alias("error_count"),
-    )
-    return per_minute.where(
-        (F.col("line_count") >= ALERT_MIN_LINES)
-        & (F.col("error_count") > F.lit(ALERT_MIN_SHARE) * F.col("line_count"))
-    ).withColumn("error_share", F.col("error_count") / F.col("line_count"))
-
-
 def stream_error_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert minutes of the feed, judged on their final (lateness-bounded) counts."""
-    return error_alerts(_windowed(spark, tables_dir, "stream_error_alerts"))
+    """Alerts for minutes where errors exceed a fifth of at least ten lines.
+
+    Each alert is emitted once, in the micro-batch where its minute became
+    final; minutes still open when the whole feed has been read are judged on
+    their complete counts at the end.
+    """
+    work = new_work_dir(spark, "stream_error_alerts")
+    writer = (
+        alerts.minute_counts(parse_logs(stream_live_lines(spark, tables_dir)))
+        .writeStream.outputMode("update")
+        .foreachBatch(alerts.alert_sink(f"{work}/counts", f"{work}/alerts"))
+    )
+    run_until_caught_up(writer, f"{work}/checkpoint")
+    alerts.flush_alerts(spark, f"{work}/counts", f"{work}/alerts")
+    return alerts.read_alerts(spark, f"{work}/alerts")
 
 
 def stream_resend_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

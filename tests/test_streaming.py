@@ -110,17 +110,43 @@ def test_socket_source_is_lazy(spark):
     assert df.isStreaming and df.columns == ["value"]
 
 
-def test_error_alerts_thresholds(spark):
+def test_error_alert_thresholds(spark):
+    from loglens.streaming.alerts import MINUTE_SCHEMA, alerts_of
+
     rows = [
-        (T, T + dt.timedelta(minutes=1), "INFO", 7, 0),
-        (T, T + dt.timedelta(minutes=1), "ERROR", 3, 3),
-        (T + dt.timedelta(minutes=1), T + dt.timedelta(minutes=2), "ERROR", 5, 5),
-        (T + dt.timedelta(minutes=2), T + dt.timedelta(minutes=3), "INFO", 8, 0),
-        (T + dt.timedelta(minutes=2), T + dt.timedelta(minutes=3), "FATAL", 2, 2),
+        (T, T + dt.timedelta(minutes=1), 10, 3, T),
+        (T + dt.timedelta(minutes=1), T + dt.timedelta(minutes=2), 5, 5, T),
+        (T + dt.timedelta(minutes=2), T + dt.timedelta(minutes=3), 10, 2, T),
     ]
-    got = jobs.error_alerts(spark.createDataFrame(rows, jobs.WINDOW_SCHEMA)).collect()
-    assert [(r.line_count, r.error_count) for r in got] == [(10, 3)]
-    assert got[0].error_share == 0.3
+    got = alerts_of(spark.createDataFrame(rows, MINUTE_SCHEMA)).collect()
+    assert [(r.line_count, r.error_count, r.error_share) for r in got] == [(10, 3, 0.3)]
+
+
+def test_alerts_are_emitted_once_when_final(spark, scratch):
+    from loglens.streaming import alerts
+
+    rows, seq = [], 0
+    for minute in range(40):
+        errors = 6 if minute in (3, 4, 25) else 1
+        for k in range(12):
+            ev = T + dt.timedelta(minutes=minute, seconds=k)
+            level = "ERROR" if k < errors else "INFO"
+            rows.append((seq, ev + dt.timedelta(seconds=30), "h", f"{ev:%Y-%m-%d %H:%M:%S} {level} [t] x"))
+            seq += 1
+    feed = f"{scratch}/feed"
+    for k in range(0, len(rows), 160):
+        _feed(spark, feed, rows[k:k + 160])
+    lines = spark.readStream.schema(LIVE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+    writer = alerts.minute_counts(parse_logs(lines)).writeStream.outputMode("update").foreachBatch(
+        alerts.alert_sink(f"{scratch}/counts", f"{scratch}/alerts"))
+    run_until_caught_up(writer, f"{scratch}/ck")
+    early = spark.read.schema("window_start timestamp_ntz").option("recursiveFileLookup", "true").parquet(
+        f"{scratch}/alerts")
+    assert sorted(r.window_start.minute for r in early.collect()) == [3, 4, 25]
+    alerts.flush_alerts(spark, f"{scratch}/counts", f"{scratch}/alerts")
+    got = sorted((r.window_start.minute, r.line_count, r.error_count) for r in alerts.read_alerts(
+        spark, f"{scratch}/alerts").collect())
+    assert got == [(3, 12, 6), (4, 12, 6), (25, 12, 6)]
 
 
 def test_running_baseline_judgement_matches_plain_definition(spark):
