@@ -2,13 +2,13 @@
 
 * `land_parsed_logs`: raw shipped lines into a typed table of parsed records,
   one row per `line_id`, NULL deliveries quarantined. Re-runs and overlapping
-  inputs add only unseen line ids.
+  inputs add only unseen line ids, so the append-only table needs no versions.
 * `refresh_level_timeline`: merge the per-minute level counts of newly landed
   records into a stored count table, remembering which line ids were counted.
 * `upsert_app_runs`: keep one current state record per application.
 
-Every job writes a new committed version (`loglens.plans.store`), so a failed
-run can simply be repeated.
+The count and upsert jobs write a new committed version per run
+(`loglens.plans.store`), so a failed run can simply be repeated.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from loglens.functions.timefn import hour_start
 from loglens.operators.apps import latest_app_runs
 from loglens.operators.parse import parse_logs
 from loglens.operators.trends import timeline
-from loglens.plans.store import VersionedTable
+from loglens.plans.store import VersionedTable, path_exists
 from loglens.sources.tables import APP_RUNS_SCHEMA, LOG_LINES_SCHEMA
 
 PARSED_SCHEMA = T.StructType(
@@ -61,46 +61,75 @@ def _read_parts(
     return out
 
 
+_SHIP_DATE = "ship_date"
+
+
+def _records_path(root: str) -> str:
+    return f"{root.rstrip('/')}/records"
+
+
+def _quarantine_path(root: str) -> str:
+    return f"{root.rstrip('/')}/quarantine"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_parsed_table(spark: SparkSession, root: str) -> DataFrame:
     """All records landed so far in the parsed-log table at `root`."""
-    return _read_parts(spark, VersionedTable(spark, root), "records", PARSED_SCHEMA, None)
+    stored = T.StructType([*PARSED_SCHEMA.fields, T.StructField(_SHIP_DATE, T.DateType())])
+    return _read_or_empty(spark, _records_path(root), stored).select(*PARSED_SCHEMA.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the parsed-log table at `root` that arrived with a NULL value."""
+    return _read_or_empty(spark, _quarantine_path(root), LOG_LINES_SCHEMA)
+
+
+def _unseen(batch: DataFrame, stored: DataFrame, keys: list[str], partition: str | None = None) -> DataFrame:
+    """Rows of `batch` whose keys are not in `stored`.
+
+    When `stored` is partitioned by `partition` (one of `keys`), only the
+    partitions the batch touches are read: the batch's distinct partition
+    values (one per day or hour it covers, read from one column) become a
+    partition filter on the stored scan, so a run never reads the whole
+    history of line ids.
+    """
+    if partition is not None:
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        stored = stored.where(F.col(partition).isin(touched))
+    return batch.join(stored.select(*keys), keys, "left_anti")
 
 
 def land_parsed_logs(lines: DataFrame, root: str) -> DataFrame:
-    """Append unseen lines of `lines` to the parsed-log table at `root`.
-
-    Copies sharing a line_id collapse to one row (a partial aggregation, so a
-    hot group of copies costs one row per task). Lines whose value is NULL go,
-    whole, to the `quarantine` part. Line ids already present in the table or
-    the quarantine are skipped, so re-running on the same or an overlapping
-    input adds nothing twice. Each run's new rows form one committed version;
-    the table is the union of all versions. Returns the whole table.
+    """Append unseen lines of `lines` to the parsed-log table at `root`; return the table.
+
+    Copies sharing a line_id are identical (including `shipped_at`), so they
+    collapse to one row with a partial aggregation, and the stored records are
+    partitioned by ship date: a run compares its lines only with the stored
+    line ids of the ship dates it carries. Lines whose value is NULL go,
+    whole, to the quarantine. Because every run adds only line ids not yet
+    stored, re-running after a failure, or on the same or an overlapping input,
+    converges to one row per line id.
     """
     spark = lines.sparkSession
-    table = VersionedTable(spark, root)
-    version = table.next_version()
-    seen = (
-        _read_parts(spark, table, "records", PARSED_SCHEMA, None)
-        .select("line_id")
-        .unionByName(_read_parts(spark, table, "quarantine", LOG_LINES_SCHEMA, None).select("line_id"))
-    )
-    fresh = lines.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti")
-    fresh = fresh.select(*LOG_LINES_SCHEMA.fieldNames())
-    parse_logs(fresh.where(F.col("value").isNotNull())).write.mode("overwrite").parquet(
-        table.part_path(version, "records")
-    )
-    fresh.where(F.col("value").isNull()).write.mode("overwrite").parquet(
-        table.part_path(version, "quarantine")
-    )
-    table.commit(version)
+    once = lines.select(*LOG_LINES_SCHEMA.fieldNames()).dropDuplicates(["line_id"])
+    once = once.withColumn(_SHIP_DATE, F.col("shipped_at").cast("date"))
+    stored = T.StructType([*PARSED_SCHEMA.fields, T.StructField(_SHIP_DATE, T.DateType())])
+    known = _read_or_empty(spark, _records_path(root), stored)
+    fresh = _unseen(once.where(F.col("value").isNotNull()), known, [_SHIP_DATE, "line_id"], _SHIP_DATE)
+    parse_logs(fresh.drop(_SHIP_DATE)).withColumn(
+        _SHIP_DATE, F.col("shipped_at").cast("date")
+    ).write.mode("append").partitionBy(_SHIP_DATE).parquet(_records_path(root))
+    held = _read_or_empty(spark, _quarantine_path(root), LOG_LINES_SCHEMA)
+    nulls = once.where(F.col("value").isNull()).drop(_SHIP_DATE)
+    _unseen(nulls, held, ["line_id"]).write.mode("append").parquet(_quarantine_path(root))
     return read_parsed_table(spark, root)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the parsed-log table at `root` that arrived with a NULL value."""
-    return _read_parts(spark, VersionedTable(spark, root), "quarantine", LOG_LINES_SCHEMA, None)
-
-
 def read_level_timeline(spark: SparkSession, root: str) -> DataFrame:
     """The stored per-minute level counts at `root`."""
     table = VersionedTable(spark, root)
@@ -129,7 +158,7 @@ def refresh_level_timeline(records: DataFrame, root: str) -> DataFrame:
         .withColumn("hour", hour_start(F.col("ts")))
     )
     seen = _read_parts(spark, table, "seen", _SEEN_SCHEMA, latest)
-    fresh = timed.join(seen, ["hour", "line_id"], "left_anti")
+    fresh = _unseen(timed, seen, ["hour", "line_id"], "hour")
     fresh.select("line_id", "hour").write.mode("overwrite").partitionBy("hour").parquet(
         table.part_path(version, "seen")
     )
