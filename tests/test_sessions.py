@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators import sessions
 
@@ -133,7 +134,7 @@ def test_hot_group_of_copies_is_expanded_in_chunks(spark, monkeypatch):
 
 def test_activity_sessions(spark):
     rows = [("h1", _t(0)), ("h1", _t(60)), ("h1", _t(121)), ("h2", _t(5)), (None, _t(1)), ("h1", None)]
-    df = spark.createDataFrame(rows, "host string, ts timestamp_ntz").withColumn("log_level", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("ERROR"))
+    df = spark.createDataFrame(rows, "host string, ts timestamp_ntz").withColumn("log_level", F.lit("ERROR"))
     got = sorted(tuple(r) for r in sessions.activity_sessions(df, "host").collect())
     assert got == [("h1", _t(0), _t(60), 2), ("h1", _t(121), _t(121), 1), ("h2", _t(5), _t(5), 1)]
 

@@ -1,6 +1,5 @@
 """Stored tables: re-runs, overlapping inputs and batch-order independence."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
