@@ -71,8 +71,9 @@ def _second_keys(
         .groupBy(*gap_by, "ts")
         .agg(F.min(tiebreak).alias("_first"))
     )
-    keys = materialize(lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second"))
+    keys = lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second")
     if gap_seconds is not None:
+        keys = materialize(keys)
         keys = keys.join(_session_ids(keys, gap_seconds), "ts", "inner")
     return keys
 
