@@ -47,7 +47,9 @@ def lag_in_order(
     """Add `out`: `value` of the previous row in `order` within `group`."""
     b = _with_bucket(df, bucket)
     within = Window.partitionBy(*group, _B).orderBy(*order)
-    b = b.withColumn("_lag_in", F.lag(value).over(within))
+    b = b.withColumn("_lag_in", F.lag(value).over(within)).withColumn(
+        "_first_in", F.row_number().over(within) == 1
+    )
     tails = b.groupBy(*group, _B).agg(
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_tail")
     )
@@ -56,8 +58,8 @@ def lag_in_order(
     ).drop("_tail")
     return (
         _join_on_bucket(b, tails, group)
-        .withColumn(out, F.coalesce("_lag_in", "_lag_prev"))
-        .drop("_lag_in", "_lag_prev", _B)
+        .withColumn(out, F.when(F.col("_first_in"), F.col("_lag_prev")).otherwise(F.col("_lag_in")))
+        .drop("_lag_in", "_first_in", "_lag_prev", _B)
     )
 
 

@@ -143,3 +143,13 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "line_id bigint, ts timestamp_ntz, log_level string")
     assert sessions.sessionize(df).count() == 0
     assert sessions.session_summary(sessions.session_counts(df)).count() == 0
+
+
+def test_lag_keeps_null_values_of_the_previous_row(spark):
+    from loglens.operators.ordered import lag_in_order
+
+    rows = [("g", 1, "a"), ("g", 2, None), ("g", 3, "c"), ("g", 4, "d"), ("h", 1, None), ("h", 5, "e")]
+    df = spark.createDataFrame(rows, "g string, pos long, v string")
+    out = lag_in_order(df, ["g"], ["pos"], F.floor(F.col("pos") / 2), "v", "prev")
+    got = sorted((r.g, r.pos, r.prev) for r in out.collect())
+    assert got == [("g", 1, None), ("g", 2, "a"), ("g", 3, None), ("g", 4, "c"), ("h", 1, None), ("h", 5, None)]
