@@ -87,3 +87,18 @@ def test_batch_job_entry_point_and_existing_target(spark, data_dir, scratch):
     assert len(os.listdir(f"{out}/reports")) == 16
     with pytest.raises(FileExistsError):
         batch_report.run_batch_report(spark, f"{data_dir}/sf0.001", out)
+
+
+def test_multiline_entries_span_offset_buckets(spark, monkeypatch):
+    monkeypatch.setattr(files, "OFFSET_BUCKET_BYTES", 2)
+    rows = [
+        (1, "f", 0, "2024-01-01 00:00:01 ERROR [m] boom"),
+        (2, "f", 1, "\tat a"),
+        (3, "f", 2, "\tat b"),
+        (4, "f", 3, "\tat c"),
+        (5, "f", 4, "\tat d"),
+        (6, "f", 5, "2024-01-01 00:00:02 INFO [m] ok"),
+        (7, "f", 6, "tail"),
+    ]
+    got = sorted((r.first_line_id, r.line_count, r.continuation) for r in files.multiline_records(_lines(spark, rows)).collect())
+    assert got == [(1, 5, ["\tat a", "\tat b", "\tat c", "\tat d"]), (6, 2, ["tail"])]
