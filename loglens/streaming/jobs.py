@@ -5,7 +5,7 @@ batch parser, keeps its state in Spark's checkpointed state store and writes
 through an idempotent sink, so it can be stopped and restarted from its
 checkpoint at any time without losing or repeating lines.
 
-The `*_report` functions run a job until it has caught up with the feed
+The `stream_*` functions run a job until it has caught up with the feed
 (`availableNow`) in a new folder under the session's checkpoint folder, then
 return the job's result as a batch DataFrame.
 """
