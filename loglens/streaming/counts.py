@@ -25,7 +25,7 @@ def running_pattern_counts(parsed: DataFrame, patterns=FAILURE_PATTERNS) -> Data
 
     A line matching several patterns counts for each. Patterns are exploded
     before aggregating, so patterns without matches have no state; callers
-    that need zeros add them when reading (see `with_zero_patterns`).
+    that need zeros add them when reading (as `jobs.stream_failure_counts` does).
     """
     hits = [
         F.when(contains_ignoring_ascii_case(F.col("message"), phrase), F.lit(name))
@@ -63,7 +63,6 @@ def windowed_counts(
     minutes that can no longer change. Columns: window_start, window_end,
     log_level, log_count, error_count (ERROR and FATAL lines).
     """
-    w = F.window(as_instant(F.col("ts")), "1 minute")
     on_time = parsed.where(F.col("ts").isNotNull()).withColumn("_event", as_instant(F.col("ts")))
     on_time = on_time.where(
         F.col("arrived_at")
@@ -85,26 +84,3 @@ def windowed_counts(
             "error_count",
         )
     )
-
-
-def host_sessions(parsed: DataFrame, gap_seconds: int = 60, lateness_minutes: int = 10) -> DataFrame:
-    """Per-host activity sessions as lines arrive (a silence over the gap ends one).
-
-    Built-in session windows: state per host holds only open sessions, and a
-    session is emitted once the watermark passes its end. Columns: host,
-    session_start, session_end (last line), log_count, error_count.
-    """
-    rows = parsed.where(F.col("host").isNotNull() & F.col("ts").isNotNull()).withColumn(
-        "_event", as_instant(F.col("ts"))
-    )
-    return (
-        rows.withWatermark("_event", f"{lateness_minutes} minutes")
-        .groupBy("host", F.session_window("_event", f"{gap_seconds} seconds").alias("s"))
-        .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("log_count"),
-            F.count_if(F.col("log_level").isin(*ERROR_LEVELS)).alias("error_count"),
-        )
-        .drop("s")
-    )

@@ -25,6 +25,7 @@ from loglens.plans.workspace import new_work_dir
 from loglens.sources.tables import LIVE_LINES_SCHEMA
 from loglens.streaming import alerts, counts
 from loglens.streaming.anomalies import FLAG_SCHEMA, anomaly_sink
+from loglens.streaming.host_sessions import host_session_sink, read_sessions
 from loglens.streaming.resends import resend_filter_sink
 from loglens.streaming.sinks import (
     read_last_snapshot,
@@ -58,15 +59,6 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("error_count", T.LongType()),
     ]
 )
-HOST_SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("host", T.StringType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("log_count", T.LongType()),
-        T.StructField("error_count", T.LongType()),
-    ]
-)
 RECORD_SCHEMA = T.StructType(
     [
         *LIVE_LINES_SCHEMA.fields,
@@ -215,16 +207,13 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_host_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-host activity sessions closed so far by the feed's watermark."""
+    """Per-host activity sessions kept current batch by batch over the whole feed."""
     work = new_work_dir(spark, "stream_host_sessions")
-    writer = (
-        counts.host_sessions(parse_logs(stream_live_lines(spark, tables_dir)))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work}/sessions")
+    writer = stream_live_lines(spark, tables_dir).writeStream.foreachBatch(
+        host_session_sink(f"{work}/sessions")
     )
     run_until_caught_up(writer, f"{work}/checkpoint")
-    return spark.read.schema(HOST_SESSION_SCHEMA).parquet(f"{work}/sessions")
+    return read_sessions(spark, f"{work}/sessions")
 
 
 def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,3 +63,16 @@ WHERE NOT EXISTS (
 """
 
 STREAM_LOG_INGEST_SQL = _with_parsed("SELECT * FROM parsed")
+
+STREAM_HOST_SESSIONS_SQL = _with_parsed(
+    """, keyed AS (SELECT * FROM parsed WHERE host IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY host ORDER BY ts) IS NULL
+                   OR date_diff('second', lag(ts) OVER (PARTITION BY host ORDER BY ts), ts) > 60
+                 THEN 1 ELSE 0 END AS starts FROM keyed),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY ts
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM marked)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS log_count,
+       count(*) FILTER (WHERE log_level IN ('ERROR', 'FATAL')) AS error_count
+FROM numbered GROUP BY host, sn"""
+)

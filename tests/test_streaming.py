@@ -194,3 +194,42 @@ def test_stream_job_entry_point_resumes(spark, scratch):
     jobs.main(args)
     got = sorted(tuple(r) for r in jobs.level_snapshots(spark, f"{scratch}/sink").collect())
     assert got == [(1, "ERROR", 1), (1, "INFO", 1), (2, "ERROR", 2), (2, "INFO", 1)]
+
+
+def test_host_sessions_merge_late_lines_exactly(spark, scratch):
+    from loglens.streaming.host_sessions import host_session_sink, read_sessions
+
+    rnd = random.Random(9)
+    events = []
+    for host in ("a", "b", None):
+        t = 0
+        for _ in range(60):
+            t += rnd.choice([1, 5, 30, 59, 60, 61, 200])
+            events.append((host, t, rnd.choice(["INFO", "ERROR"])))
+    arrivals = sorted(events, key=lambda e: e[1] + rnd.choice([0, 0, 5, 900, 2700]))
+    rows = [(i, T + dt.timedelta(seconds=10_000 + i), h, f"{T + dt.timedelta(seconds=s):%Y-%m-%d %H:%M:%S} {lv} [t] x")
+            for i, (h, s, lv) in enumerate(arrivals)]
+    feed = f"{scratch}/feed"
+    for k in range(0, len(rows), 60):
+        _feed(spark, feed, rows[k:k + 60])
+    lines = spark.readStream.schema(LIVE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed)
+    run_until_caught_up(lines.writeStream.foreachBatch(host_session_sink(f"{scratch}/state")), f"{scratch}/ck")
+    got = sorted(tuple(r) for r in read_sessions(spark, f"{scratch}/state").collect())
+    want = []
+    for host in ("a", "b"):
+        times = sorted((s, lv) for h, s, lv in events if h == host)
+        cur = None
+        for s, lv in times:
+            if cur is None or s - cur[1] > 60:
+                if cur:
+                    want.append((host, _ts(cur[0]), _ts(cur[1]), cur[2], cur[3]))
+                cur = [s, s, 0, 0]
+            cur[1] = s
+            cur[2] += 1
+            cur[3] += lv == "ERROR"
+        want.append((host, _ts(cur[0]), _ts(cur[1]), cur[2], cur[3]))
+    assert got == sorted(want)
+
+
+def _ts(s):
+    return T + dt.timedelta(seconds=s)
