@@ -37,22 +37,26 @@ def outside_bounds(count: str, mean: str, stddev: str, sigmas: float) -> F.Colum
     return (s > 0) & ((c > m + F.lit(sigmas) * s) | (c < m - F.lit(sigmas) * s))
 
 
+# Keys whose value domain is fixed by the parser: at most seven levels.
+BOUNDED_KEYS = (("log_level",),)
+
+
 def anomalies(
     series: DataFrame,
     by: Sequence[str] = ("log_level",),
     sigmas: float = 2.0,
-    bounded_keys: bool = True,
 ) -> DataFrame:
     """Series rows outside `sigmas` standard deviations of their key's mean.
 
     The baseline covers the whole series and includes the tested bucket. The
-    statistics table has one row per key; when the key domain is bounded (the
-    six levels plus ''), it is broadcast, so the series is never shuffled for
-    the join. Otherwise the join is left to Spark, which broadcasts only below
-    its size threshold and falls back to a shuffle join beyond it.
+    statistics table has one row per key; when the key is the level (six names
+    plus '', a bound fixed by the parser), it is broadcast, so the series is
+    never shuffled for the join. For any other key the join is left to Spark,
+    which broadcasts only below its size threshold and falls back to a shuffle
+    join beyond it.
     """
     stats = volume_stats(series, by)
-    if bounded_keys:
+    if tuple(by) in BOUNDED_KEYS:
         stats = F.broadcast(stats)
     return (
         series.join(stats, list(by), "inner")

@@ -106,14 +106,16 @@ def stratified_sample(
 
     Each row is kept with probability min(1, per_group / n) of its group, so
     groups at or below `per_group` rows are complete. Group sizes come from a
-    partial aggregate. `by` must have a small, bounded domain (levels: at most
-    seven values), because the per-group rates are broadcast; that also keeps
-    each row's random draw tied to its scan position, so a seed repeats the
-    sample.
+    partial aggregate. For the level (at most seven values) the per-group
+    rates are broadcast, which also ties each row's random draw to its scan
+    position, so a seed repeats the sample; other keys are joined as Spark
+    chooses.
     """
     sizes = logs.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     rates = sizes.select(by, F.least(F.lit(1.0), F.lit(float(per_group)) / F.col("_n")).alias("_f"))
     cols = logs.columns
-    rates = F.broadcast(rates.withColumnRenamed(by, "_key"))
+    rates = rates.withColumnRenamed(by, "_key")
+    if by == "log_level":
+        rates = F.broadcast(rates)
     keyed = logs.join(rates, logs[by].eqNullSafe(F.col("_key")), "inner")
     return keyed.where(F.rand(seed) < F.col("_f")).select(*cols)
