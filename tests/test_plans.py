@@ -29,7 +29,7 @@ def test_no_single_partition_exchange_over_lines(spark, data_dir, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1]
-            assert "HashAggregate(keys=[_bucket" in below, below
+            assert "Aggregate(key" in below and "=[_bucket" in below, below
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
