@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point `DataFrame.checkpoint()` at the folder named by `spark.checkpoint.dir`."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    `spark.checkpoint.dir` if the session sets it, else the folder given to
+    `SparkContext.setCheckpointDir`; raises when neither is set, rather than
+    falling back to a machine-local folder.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -36,10 +37,6 @@ def materialize(df: DataFrame) -> DataFrame:
     Meant for derived tables whose size is bounded by keys and time span, not
     by line volume.
     """
-    spark = df.sparkSession
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
-    path = f"{root.rstrip('/')}/loglens-tables/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(df.sparkSession)}/loglens-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,17 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from loglens.operators.checkpoints import CHECKPOINT_CONF, ensure_checkpoint_dir
+from loglens.operators.checkpoints import checkpoint_root
 
-__all__ = ["checkpoint_root", "ensure_checkpoint_dir", "new_work_dir"]
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; raises when unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
-    return root.rstrip("/")
+__all__ = ["checkpoint_root", "new_work_dir"]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

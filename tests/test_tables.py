@@ -42,3 +42,17 @@ def test_app_upserts_ignore_order_and_stale_records(spark, data_dir, scratch):
     b = tables.upsert_app_runs(runs, f"{scratch}/b")
     assert _bag(a) == _bag(b)
     assert a.count() == runs.select("app_id").distinct().count()
+
+
+def test_checkpoint_root_prefers_the_session_setting(spark, scratch):
+    from loglens.operators.checkpoints import CHECKPOINT_CONF, checkpoint_root
+
+    configured = spark.conf.get(CHECKPOINT_CONF)
+    assert checkpoint_root(spark) == configured.rstrip("/")
+    spark.sparkContext.setCheckpointDir(scratch)
+    spark.conf.unset(CHECKPOINT_CONF)
+    try:
+        assert checkpoint_root(spark).startswith("file:") or checkpoint_root(spark).startswith("/")
+        assert scratch.rstrip("/").split("/")[-1] in checkpoint_root(spark)
+    finally:
+        spark.conf.set(CHECKPOINT_CONF, configured)
