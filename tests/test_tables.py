@@ -44,15 +44,10 @@ def test_app_upserts_ignore_order_and_stale_records(spark, data_dir, scratch):
     assert a.count() == runs.select("app_id").distinct().count()
 
 
-def test_checkpoint_root_prefers_the_session_setting(spark, scratch):
-    from loglens.operators.checkpoints import CHECKPOINT_CONF, checkpoint_root
-
-    configured = spark.conf.get(CHECKPOINT_CONF)
-    assert checkpoint_root(spark) == configured.rstrip("/")
-    spark.sparkContext.setCheckpointDir(scratch)
-    spark.conf.unset(CHECKPOINT_CONF)
-    try:
-        assert checkpoint_root(spark).startswith("file:") or checkpoint_root(spark).startswith("/")
-        assert scratch.rstrip("/").split("/")[-1] in checkpoint_root(spark)
-    finally:
-        spark.conf.set(CHECKPOINT_CONF, configured)
+def test_materialized_tables_live_under_the_checkpoint_folder(spark):
+    from loglens.operators.checkpoints import checkpoint_root, materialize
+
+    df = materialize(spark.range(3))
+    assert sorted(r.id for r in df.collect()) == [0, 1, 2]
+    root = checkpoint_root(spark).replace("file:", "")
+    assert df.inputFiles() and all(root in f for f in df.inputFiles())
