@@ -9,6 +9,7 @@ from loglens.operators import anomalies, frequency, search, trends
 
 
 def _msgs(spark, messages):
+    """Records with made-up messages, one per entry."""
     return spark.createDataFrame(
         [(i, m, "INFO", None) for i, m in enumerate(messages)],
         "line_id bigint, message string, log_level string, ts timestamp_ntz",

@@ -18,6 +18,7 @@ def _lines(spark, rows):
     )
 
 
+# Made-up log file lines: a stray continuation, a stack trace, a NULL delivery.
 ROWS = [
     (1, "f1", 0, "stray continuation"),
     (2, "f1", 10, "2024-01-01 00:00:01 ERROR [m] boom"),

@@ -15,6 +15,7 @@ from loglens import parse_logs
 LEVELS = ("INFO", "WARN", "ERROR", "DEBUG", "FATAL", "TRACE")
 SPACE = " \t\n\x0b\f\r"
 LINE_END = "\r\n\x85\u2028\u2029"
+# Fragments of made-up log lines, including malformed dates and stray line breaks.
 PIECES = [
     *LEVELS, "WARNING", "info", "x", "_", "7", "é", "名", " ", "  ", "\t", "\r", "\n", "\u2028",
     "[", "]", "[main]", "] ", "2024-01-01 10:00:00", "2024-02-30 10:00:00", "2024-01-01T10:00:00",

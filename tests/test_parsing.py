@@ -9,6 +9,7 @@ from loglens import parse_logs
 AT = "2024-01-01 10:00:00"
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
 
+# Log lines made up for the test, several deliberately malformed.
 CASES = [
     (f"{AT},978 INFO [main] app.Boot: ready", T0, "INFO", "app.Boot: ready"),
     (f"{AT} WARN no thread", T0, "WARN", "no thread"),

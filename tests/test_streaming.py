@@ -28,6 +28,7 @@ def _feed(spark, folder, rows):
 
 
 def _line(seq, level, secs=0, arrive=0, host="h"):
+    """A made-up live-feed line."""
     return (seq, T + dt.timedelta(seconds=arrive), host, f"2024-01-01 00:00:{secs:02d} {level} [t] m{seq}")
 
 
