@@ -451,3 +451,20 @@ SELECT date_trunc('minute', ts) AS window_start,
        log_level, count(*) AS log_count
 FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+CONNECTION_FAILURE_COMPONENTS_SQL = _with_parsed(
+    """, targets AS (
+  SELECT trim(lower(host), ' ') AS src,
+         unnest(regexp_extract_all(message,
+           '(?:Connection refused to |Retrying connect to server: )([^:/\\t\\n\\x0B\\f\\r ]+)', 1)) AS t
+  FROM parsed WHERE host IS NOT NULL),
+edges AS (SELECT src, trim(lower(t), ' ') AS dst FROM targets WHERE t <> ''),
+und AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+reach AS (
+  WITH RECURSIVE r(node, origin) AS (
+    SELECT src, src FROM und
+    UNION
+    SELECT und.dst, r.origin FROM r JOIN und ON r.node = und.src)
+  SELECT node, min(origin) AS component FROM r GROUP BY node)
+SELECT node AS host, component, count(*) OVER (PARTITION BY component) AS component_size FROM reach"""
+)
