@@ -468,3 +468,24 @@ reach AS (
   SELECT node, min(origin) AS component FROM r GROUP BY node)
 SELECT node AS host, component, count(*) OVER (PARTITION BY component) AS component_size FROM reach"""
 )
+
+VOLUME_FORECAST_SQL = _with_parsed(
+    f", {_TIMELINE},\n"
+    """spans AS (SELECT log_level, min(window_start) AS lo, max(window_start) AS hi FROM timeline GROUP BY 1),
+grid AS (SELECT log_level, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS window_start FROM spans),
+dense AS (SELECT g.log_level, g.window_start, coalesce(t.log_count, 0) AS log_count
+          FROM grid g LEFT JOIN timeline t USING (log_level, window_start)),
+lookback AS (
+  SELECT *,
+    count(*) OVER w AS n,
+    avg(log_count) OVER w AS forecast,
+    coalesce(stddev_samp(log_count) OVER w, 0) AS sd
+  FROM dense
+  WINDOW w AS (PARTITION BY log_level ORDER BY window_start
+               RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)),
+banded AS (SELECT *, 3 * greatest(sd, sqrt(forecast), 1.0) AS band FROM lookback WHERE n = 15)
+SELECT window_start, log_level, log_count, forecast,
+       greatest(forecast - band, 0.0) AS lower, forecast + band AS upper,
+       log_count < greatest(forecast - band, 0.0) OR log_count > forecast + band AS flagged
+FROM banded"""
+)
