@@ -489,3 +489,26 @@ SELECT window_start, log_level, log_count, forecast,
        log_count < greatest(forecast - band, 0.0) OR log_count > forecast + band AS flagged
 FROM banded"""
 )
+
+MESSAGE_TEMPLATE_CLUSTERS_SQL = _with_parsed(
+    """, templated AS (
+  SELECT regexp_replace(message, '[^\\t\\n\\x0B\\f\\r ]*[0-9][^\\t\\n\\x0B\\f\\r ]*', '<*>', 'g') AS template,
+         message FROM parsed),
+per_template AS (SELECT template, count(*) AS log_count, min(message) AS example
+                 FROM templated GROUP BY template),
+tokens AS (SELECT template, log_count, string_split(template, ' ') AS toks FROM per_template),
+positions AS (SELECT template, log_count, toks, unnest(range(1, len(toks) + 1)) AS pos FROM tokens),
+candidates AS (
+  SELECT template, log_count, len(toks) AS width,
+         array_to_string(list_transform(toks, lambda tok, i: CASE WHEN i = pos THEN '<*>' ELSE tok END), ' ')
+           AS cluster
+  FROM positions WHERE toks[pos] <> '<*>'),
+sizes AS (SELECT width, cluster, count(DISTINCT template) AS members, sum(log_count) AS lines
+          FROM candidates GROUP BY ALL HAVING count(DISTINCT template) >= 2),
+best AS (
+  SELECT template, arg_min(cluster, (-lines, -members, cluster)) AS cluster
+  FROM candidates JOIN sizes USING (width, cluster) GROUP BY template)
+SELECT coalesce(b.cluster, p.template) AS cluster_template, count(*) AS templates,
+       CAST(sum(p.log_count) AS BIGINT) AS log_count, min(p.example) AS example
+FROM per_template p LEFT JOIN best b USING (template) GROUP BY 1"""
+)
