@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import ahocorasick
@@ -33,6 +33,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode white space
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 END = "</w>"
 SLICE = 1 << 20  # characters whose words are looked up together
+ROWS = 500  # texts decoded at a time
 REMEMBERED = 600_000  # words kept in a process; only speed depends on it
 
 
@@ -176,7 +177,7 @@ def loaded(folder: str) -> WordTokenizer:
     return once_per_process((FILE, folder), lambda: WordTokenizer(folder))
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
+def slices(texts: Iterable[str]) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -201,7 +202,7 @@ def encode(text: Column, folder: str | None = None) -> Column:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = loaded(folder)
         for batch in batches:
-            found = [ids for part in slices(batch.to_pylist()) for ids in tokenizer.encode(part)]
+            found = [ids for part in slices(value.as_py() for value in batch) for ids in tokenizer.encode(part)]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             values = np.frombuffer(b"".join(found), np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
@@ -217,7 +218,11 @@ def decode(ids: Column, folder: str | None = None) -> Column:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(loaded(folder).tokens)
         for batch in batches:
-            lists = pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values))
-            yield pc.binary_join(lists, " ")
+            texts = []
+            for start in range(0, len(batch), ROWS):  # a few at a time, to keep little in memory
+                ids = batch.slice(start, ROWS)
+                offsets = pc.subtract(ids.offsets, ids.offsets[0])
+                texts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids.flatten())), " "))
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return compute(F.coalesce(ids, F.array().cast("array<int>")))

@@ -29,6 +29,7 @@ from loglens.llm.tables import once_per_process, packed, unpacked, written
 
 # How the vocabulary splits text into words before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE = 500  # documents tokenized at a time, to keep little in memory
 
 
 class ByteTokenizer:
@@ -62,7 +63,7 @@ def pieces(docs: DataFrame, folder: str, capacity: int, end_id: int) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = once_per_process(("byte_bpe_50k", folder), lambda: ByteTokenizer(folder))
         seen, part = Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, len(whole), SLICE)):
             rows: dict[str, list] = {name: [] for name in ("row", "piece", "start", "length", "ids", "nth")}
             for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = array("I", tokenizer.encode(text))

@@ -47,7 +47,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def compute(texts: pa.Array) -> pa.Array:
-        found = [fingerprint_of(text, shingle_words) for text in texts.to_pylist()]
+        found = [fingerprint_of(text, shingle_words) for text in (value.as_py() for value in texts)]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return compute(text)

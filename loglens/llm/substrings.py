@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import packed, unpacked, written
@@ -82,13 +82,24 @@ def digest(text: bytes) -> bytes:
     return xxhash.xxh3_128_digest(text)
 
 
+def text_digest(text: str) -> Column:
+    """Digest column of a text column, as `parse` names texts."""
+
+    @F.arrow_udf("binary")
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array((digest(value.as_py()) for value in texts.cast(pa.binary())), pa.binary())
+
+    return compute(text)
+
+
 def parse(docs: DataFrame, length: int) -> DataFrame:
     """`doc, start, starts, trigger, content, again`: the phrases of every `text` of at least `length` bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for value in batch.column(0).cast(pa.binary()):  # one text at a time in memory
+                text = value.as_py()
                 if len(text) >= length:
                     found = phrases(text, length)
                     parts.append(([digest(text)] * len(found[0]), *found))
@@ -192,9 +203,8 @@ def repeats(texts: DataFrame, length: int, per_task: int, crowded: int) -> DataF
     wanted = dictionary.join(shared.select("trigger", "different"), "trigger").select(
         "one.doc", F.struct("one.start", "one.starts", "trigger", "copies", "different").alias("phrase")
     )
-    doc_of = F.arrow_udf(lambda column: pa.array([digest(text) for text in column.cast(pa.binary()).to_pylist()], pa.binary()), "binary")
     cut = written(
-        texts.select(doc_of("text").alias("doc"), "text")
+        texts.select(text_digest("text").alias("doc"), "text")
         .join(wanted.groupBy("doc").agg(F.collect_list("phrase").alias("phrases")), "doc")
         .dropDuplicates(["doc"])
         .select("doc", F.encode("text", "utf-8").alias("data"), F.explode("phrases").alias("phrase"))
@@ -223,7 +233,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), reach[np.append(first[1:] - 1, len(reach) - 1)].tolist()))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_task: int = 8000, crowded: int = 5000) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_task: int = 3000, crowded: int = 5000) -> DataFrame:
     """Every row of `docs` with `removed` and `remaining`, its text without repeated passages.
 
     A byte of the UTF-8 text is removed if it lies in a string of `length` bytes
@@ -237,16 +247,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_t
     them at a time. Where more than `crowded` different phrases share one trigger,
     their starts are counted by name across all tasks instead.
     """
-    key = F.arrow_udf(lambda column: pa.array([digest(text) for text in column.cast(pa.binary()).to_pylist()], pa.binary()), "binary")
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     found = repeats(docs.select(content.alias("text")), length, per_task, crowded)
     spans = found.groupBy("doc").agg(F.collect_set(F.struct("start", "starts")).alias("spans"))
 
     @F.arrow_udf("removed array<struct<start: int, end: int>>, remaining binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for data, found in zip(texts.cast(pa.binary()).to_pylist(), spans):
-            gone = []
+        removed, remaining = [], []
+        for value, found in zip(texts.cast(pa.binary()), spans):
+            data, gone = value.as_py(), []
             if found.is_valid and len(found):
                 runs = found.values
                 start = runs.field("start").to_numpy().astype(np.int64)
@@ -256,11 +265,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_t
                 kept.append(data[at:a])
                 at = b
             kept.append(data[at:])
-            out.append({"removed": [{"start": a, "end": b} for a, b in gone], "remaining": b"".join(kept)})
+            removed.append([{"start": a, "end": b} for a, b in gone])
+            remaining.append(b"".join(kept))
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return pa.array(out, pa.struct([("removed", pa.list_(span)), ("remaining", pa.binary())]))
+        return pa.StructArray.from_arrays([pa.array(removed, pa.list_(span)), pa.array(remaining, pa.binary())], ["removed", "remaining"])
 
-    rows = docs.select(packed(docs).alias("doc"), content.alias("text")).withColumn("digest", key("text"))
+    rows = docs.select(packed(docs).alias("doc"), content.alias("text")).withColumn("digest", text_digest("text"))
     result = rows.join(spans.withColumnRenamed("doc", "digest"), "digest", "left").select("doc", cut("text", "spans").alias("cut"))
     return unpacked(result, "doc", docs.columns, removed=F.col("cut.removed"), remaining=F.col("cut.remaining"))
 
