@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from loglens.llm.tables import new_folder, packed, store, unpacked, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # many small stores would reserve more than they hold
+}
 
 
 def normalized(text: Column) -> Column:
@@ -43,9 +45,10 @@ def seen_content(spark: SparkSession, path: str, id_type: str) -> DataFrame:
     state = arriving.groupBy("digest").agg(
         F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("copies")
     )
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)  # the query copies the session's settings when it starts
-    try:
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    try:  # the query copies the session's settings when it starts
+        for key, value in STATE_ON_DISK.items():
+            spark.conf.set(key, value)
         query = (
             state.writeStream.outputMode("update")
             .option("checkpointLocation", f"{work}/state")
@@ -54,7 +57,11 @@ def seen_content(spark: SparkSession, path: str, id_type: str) -> DataFrame:
             .start()
         )
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     return (
         spark.read.schema(state.schema).parquet(f"{work}/out")
