@@ -9,8 +9,7 @@ tables are small (bounded by the time span, not the line count) and are
 checkpointed once, so raw lines are read once for the keys and once more for
 the final equi-join back to them.
 
-Untimed lines ride along in that join under unique negative keys that never
-match, spread by a hash, so they never pile up under a NULL key in one task.
+Untimed lines bypass the join, so they never pile up under a NULL key in one task.
 
 Sessions by level follow the classic log-report definition: a line is a *break*
 when the previous line of its level is more than `gap_seconds` older, and a
@@ -22,30 +21,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.timefn import day_of, epoch_seconds, whole_seconds_between
+from loglens.functions.timefn import day_of, whole_seconds_between
 from loglens.operators.checkpoints import materialize
 from loglens.operators.ordered import carry_forward, lag_in_order, running_sum
 
-# Largest group of identical lines expanded in one row; bigger groups are split
-# into chunks first, so a hot group of copies spreads over many tasks.
-_COPY_CHUNK = 4096
-# Untimed lines are spread over this many distinct never-matching join keys.
-_UNTIMED_SPREAD = 1 << 20
-
 
 def _day_bucket() -> Column:
     return day_of(F.col("ts"))
 
 
-def _join_key(cols: Sequence[str]) -> Column:
-    """Epoch second of `ts`, or a negative key (never matching) for untimed lines."""
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(_UNTIMED_SPREAD))
-    return F.when(F.col("ts").isNotNull(), epoch_seconds(F.col("ts"))).otherwise(-1 - spread)
-
-
 def _is_break(gap_seconds: int) -> Column:
     return F.col("_prev_second").isNotNull() & (
         whole_seconds_between(F.col("_prev_second"), F.col("ts")) > gap_seconds
@@ -62,15 +49,9 @@ def _session_ids(keys: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _second_keys(
-    logs: DataFrame, gap_by: Sequence[str], tiebreak: str, gap_seconds: int | None
-) -> DataFrame:
-    """Per (gap_by, second): first tie-break value, previous second, session id."""
-    keys = materialize(
-        logs.where(F.col("ts").isNotNull())
-        .groupBy(*gap_by, "ts")
-        .agg(F.min(tiebreak).alias("_first"))
-    )
+def _second_keys(logs: DataFrame, gap_by: Sequence[str], gap_seconds: int | None) -> DataFrame:
+    """Per (gap_by, second): previous occupied second of the group, session id."""
+    keys = materialize(logs.where(F.col("ts").isNotNull()).select(*gap_by, "ts").distinct())
     keys = lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second")
     if gap_seconds is not None:
         keys = materialize(keys)
@@ -78,68 +59,40 @@ def _second_keys(
     return keys
 
 
-def _expand_copies(df: DataFrame, copies: str, key: str) -> DataFrame:
-    """Repeat each row `copies` times, adding `_copy` = 1..copies.
-
-    Small counts expand in place; large ones are first cut into chunks that are
-    redistributed by (key, chunk), so no task generates a whole hot group.
-    """
-    n = F.col(copies)
-    small = df.where(n <= _COPY_CHUNK).withColumn("_copy", F.explode(F.sequence(F.lit(1), n)))
-    chunks = (
-        df.where(n > _COPY_CHUNK)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / _COPY_CHUNK))))
-        .repartition(key, "_chunk")
-    )
-    big = chunks.withColumn(
-        "_copy",
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * _COPY_CHUNK + 1,
-                F.least(n, (F.col("_chunk") + 1) * _COPY_CHUNK),
-            )
-        ),
-    ).drop("_chunk")
-    return small.unionByName(big)
-
-
 def _attach_previous(
-    logs: DataFrame, keys: DataFrame, gap_by: Sequence[str], tiebreak: str, extra: Sequence[str]
+    logs: DataFrame, keys: DataFrame, gap_by: Sequence[str], tiebreak: str | None, extra: Sequence[str]
 ) -> DataFrame:
-    """Join every line to its (gap_by, second) key; derive prev_ts and gap_seconds.
+    """Add prev_ts, gap_seconds and `extra` to every line.
 
-    Identical lines are first collapsed into one row with a copy count (a
-    partial aggregation, so a hot group of copies costs one row per task), then
-    joined once to the keys and expanded back. Lines after the first of their
-    second get prev_ts = ts; of the first line's copies, exactly one gets the
-    group's previous second. Untimed lines get NULLs (and session 0).
+    Lines are numbered within their (gap_by, second) and joined to its key on the
+    same columns, so their text is shuffled once. The first line of a second gets
+    the group's previous second, the others their own. Untimed lines take no part
+    in either step; they get NULLs (and session 0).
     """
-    cols = logs.columns
-    unique = logs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = unique.withColumn("_k", _join_key(cols))
-    right = keys.withColumn("_k", epoch_seconds(F.col("ts"))).drop("ts")
-    joined = _expand_copies(rows.join(right, [*gap_by, "_k"], "left"), "_copies", tiebreak)
-    is_first = (F.col(tiebreak) == F.col("_first")) & (F.col("_copy") == 1)
-    prev = F.when(F.col("ts").isNull(), F.lit(None)).when(is_first, F.col("_prev_second"))
-    fills = {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in extra}
-    return (
-        joined.withColumn("prev_ts", prev.otherwise(F.col("ts")).cast("timestamp_ntz"))
-        .withColumns(fills)
-        .withColumn("gap_seconds", whole_seconds_between(F.col("prev_ts"), F.col("ts")))
-        .select(*cols, "prev_ts", "gap_seconds", *extra)
+    second = Window.partitionBy(*gap_by, "ts").orderBy(tiebreak or F.lit(0))
+    timed = (
+        logs.where(F.col("ts").isNotNull())
+        .withColumn("_nth", F.row_number().over(second))
+        .join(keys, [*gap_by, "ts"], "left")
+        .withColumn("prev_ts", F.when(F.col("_nth") == 1, F.col("_prev_second")).otherwise(F.col("ts")))
     )
+    untimed = logs.where(F.col("ts").isNull()).withColumn("prev_ts", F.lit(None).cast("timestamp_ntz"))
+    untimed = untimed.withColumns({c: F.lit(0).cast("bigint") for c in extra})
+    columns = [*logs.columns, "prev_ts", whole_seconds_between(F.col("prev_ts"), F.col("ts")).alias("gap_seconds"), *extra]
+    return timed.select(*columns).unionByName(untimed.select(*columns))
 
 
 def with_gaps(
-    logs: DataFrame, gap_by: Sequence[str] = ("log_level",), tiebreak: str = "line_id"
+    logs: DataFrame, gap_by: Sequence[str] = ("log_level",), tiebreak: str | None = "line_id"
 ) -> DataFrame:
     """Add `prev_ts` and `gap_seconds`: time since the previous line of the group.
 
     Lines are ordered by (ts, tiebreak) within each `gap_by` group; `gap_by=()`
-    makes all lines one group. A group's first timed line and every untimed
+    makes all lines one group, and without a `tiebreak` column (text logs have
+    none) lines of one second come in any order. A group's first timed line and every untimed
     line get NULLs. One output row per input row.
     """
-    keys = _second_keys(logs, gap_by, tiebreak, None)
+    keys = _second_keys(logs, gap_by, None)
     return _attach_previous(logs, keys, gap_by, tiebreak, ())
 
 
@@ -147,14 +100,14 @@ def sessionize(
     logs: DataFrame,
     gap_seconds: int = 60,
     gap_by: Sequence[str] = ("log_level",),
-    tiebreak: str = "line_id",
+    tiebreak: str | None = "line_id",
 ) -> DataFrame:
     """`with_gaps` plus `session_id`: breaks (gap > gap_seconds) at or before ts.
 
     Ids start at 0, lines in the same second share an id, two breaks in one
     second skip a number, and untimed lines belong to session 0.
     """
-    keys = _second_keys(logs, gap_by, tiebreak, gap_seconds)
+    keys = _second_keys(logs, gap_by, gap_seconds)
     return _attach_previous(logs, keys, gap_by, tiebreak, ("session_id",))
 
 

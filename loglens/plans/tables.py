@@ -96,11 +96,13 @@ def _unseen(batch: DataFrame, stored: DataFrame, keys: list[str], partition: str
     partitions the batch touches are read: the batch's distinct partition
     values (one per day or hour it covers, read from one column) become a
     partition filter on the stored scan, so a run never reads the whole
-    history of line ids.
+    history of line ids. The values travel as text: as Python datetimes they
+    would be shifted by the session's time zone.
     """
     if partition is not None:
-        touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        stored = stored.where(F.col(partition).isin(touched))
+        kind = batch.schema[partition].dataType
+        touched = [r[0] for r in batch.select(F.col(partition).cast("string")).distinct().collect()]
+        stored = stored.where(F.col(partition).isin([F.lit(value).cast(kind) for value in touched]))
     return batch.join(stored.select(*keys), keys, "left_anti")
 
 

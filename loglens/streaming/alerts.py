@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.functions.timefn import as_instant, as_wall_clock, plus_minutes
+from loglens.functions.timefn import as_wall_clock, minute_start, plus_minutes
 from loglens.operators.trends import ERROR_LEVELS
+from loglens.streaming.counts import seen_at
 
 MIN_LINES = 10
 MIN_SHARE = 0.2
@@ -42,28 +43,28 @@ def minute_counts(parsed: DataFrame, lateness_minutes: int = 10, slack_minutes:
     """Streaming per-minute line and error counts of lines arriving in time.
 
     Also keeps the latest arrival per minute, from which the feed's arrival
-    high-water mark is read. The event-time watermark (lateness plus slack)
-    releases state for minutes that can no longer change.
+    high-water mark is read. The watermark (lateness plus slack) releases state
+    for minutes that can no longer change; as in `counts.windowed_counts` a line
+    dated in the future is counted apart, under the minute it was seen in.
     """
-    rows = parsed.where(F.col("ts").isNotNull()).withColumn("_event", as_instant(F.col("ts")))
-    rows = rows.where(
-        F.col("arrived_at")
-        <= plus_minutes(as_wall_clock(F.window("_event", "1 minute").end), lateness_minutes)
-    )
+    minute = minute_start(F.col("ts"))
+    rows = parsed.where(F.col("arrived_at") <= plus_minutes(minute, lateness_minutes + 1))
     return (
-        rows.withWatermark("_event", f"{lateness_minutes + slack_minutes} minutes")
-        .groupBy(F.window("_event", "1 minute").alias("w"))
+        rows.select("log_level", "arrived_at", minute.alias("window_start"), seen_at().alias("_seen"))
+        .withWatermark("_seen", f"{lateness_minutes + slack_minutes} minutes")
+        .groupBy("window_start", F.window("_seen", "1 minute").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             F.count_if(F.col("log_level").isin(*ERROR_LEVELS)).alias("error_count"),
             F.max("arrived_at").alias("last_arrival"),
         )
         .select(
-            as_wall_clock(F.col("w.start")).alias("window_start"),
-            as_wall_clock(F.col("w.end")).alias("window_end"),
+            "window_start",
+            plus_minutes(F.col("window_start"), 1).alias("window_end"),
             "line_count",
             "error_count",
             "last_arrival",
+            as_wall_clock(F.col("w.start")).alias("seen_minute"),
         )
     )
 
@@ -81,12 +82,19 @@ def alerts_of(minutes: DataFrame) -> DataFrame:
 
 
 def _latest(spark: SparkSession, counts_dir: str, upto: int | None) -> DataFrame:
-    full = T.StructType([*MINUTE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(counts_dir)
+    """Complete minutes: the newest batch of each part, parts of a minute added up."""
+    part = [T.StructField("seen_minute", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())]
+    rows = spark.read.schema(T.StructType([*MINUTE_SCHEMA.fields, *part])).parquet(counts_dir)
     if upto is not None:
         rows = rows.where(F.col("batch_id") <= upto)
-    newest = Window.partitionBy("window_start").orderBy(F.desc("batch_id"))
-    return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r")
+    parts = rows.groupBy("window_start", "window_end", "seen_minute").agg(
+        F.max_by(F.struct("line_count", "error_count", "last_arrival"), "batch_id").alias("n")
+    )
+    return parts.groupBy("window_start", "window_end").agg(
+        F.sum("n.line_count").alias("line_count"),
+        F.sum("n.error_count").alias("error_count"),
+        F.max("n.last_arrival").alias("last_arrival"),
+    )
 
 
 def alert_sink(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.operators.anomalies import outside_bounds
+from loglens.streaming.counts import PART_SCHEMA, read_minute_counts
 
 KEY = ["window_start", "log_level"]
 
@@ -60,7 +61,7 @@ def judge(changed: DataFrame, history: DataFrame, sigmas: float, min_minutes: in
 
 
 def anomaly_sink(
-    counts_dir: str, flags_dir: str, history_schema: T.StructType, sigmas: float = 3.0, min_minutes: int = 5
+    counts_dir: str, flags_dir: str, sigmas: float = 3.0, min_minutes: int = 5
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: store changed counts, then flags for the changed minutes."""
     counts_root, flags_root = counts_dir.rstrip("/"), flags_dir.rstrip("/")
@@ -68,11 +69,9 @@ def anomaly_sink(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
-        full = T.StructType([*history_schema.fields, T.StructField("batch_id", T.LongType())])
-        rows = spark.read.schema(full).parquet(counts_root).where(F.col("batch_id") <= batch_id)
-        newest = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
-        history = rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r")
-        changed = spark.read.schema(history_schema).parquet(f"{counts_root}/batch_id={batch_id}")
+        history = read_minute_counts(spark, counts_root, batch_id)
+        new = spark.read.schema(PART_SCHEMA).parquet(f"{counts_root}/batch_id={batch_id}")
+        changed = history.join(new.select(*KEY).distinct(), KEY, "left_semi")
         judge(changed, history, sigmas, min_minutes).write.mode("overwrite").parquet(
             f"{flags_root}/batch_id={batch_id}"
         )

@@ -7,14 +7,25 @@ query, so a restart continues exactly where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.text import FAILURE_PATTERNS, contains_ignoring_ascii_case
-from loglens.functions.timefn import as_instant, as_wall_clock, plus_minutes, seconds_between
+from loglens.functions.timefn import as_instant, as_wall_clock, minute_start, plus_minutes, seconds_between
 from loglens.operators.trends import ERROR_LEVELS
 
 
+PART_SCHEMA = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, log_level string, "
+    "seen_minute timestamp_ntz, log_count long, error_count long"
+)
+
+
+def seen_at() -> Column:
+    """When a line can first have been seen: its own time, or its arrival if that is earlier."""
+    return as_instant(F.least("ts", "arrived_at"))
+
+
 def running_level_counts(parsed: DataFrame) -> DataFrame:
     """Lines per level since the query started (event time plays no part)."""
     return parsed.groupBy("log_level").agg(F.count(F.lit(1)).alias("log_count"))
@@ -58,29 +69,46 @@ def windowed_counts(
 
     A line counts only if it arrived at most `lateness_minutes` after its
     minute ended; the test is per line, so the result does not depend on
-    micro-batch boundaries. The watermark on event time (lateness plus a small
-    `slack_minutes` margin for clocks that run ahead) lets Spark drop state for
-    minutes that can no longer change. Columns: window_start, window_end,
-    log_level, log_count, error_count (ERROR and FATAL lines).
+    micro-batch boundaries. The watermark (lateness plus a small `slack_minutes`
+    margin) lets Spark drop state for minutes that can no longer change. It
+    follows the earlier of a line's own time and its arrival, so a line dated in
+    the future cannot push it ahead of lines still on time. Such a line is
+    counted apart, under the minute it arrived in: `seen_minute` is part of the
+    key, and `read_minute_counts` adds the parts up. Columns: window_start,
+    window_end, log_level, seen_minute, log_count, error_count (ERROR and FATAL lines).
     """
-    on_time = parsed.where(F.col("ts").isNotNull()).withColumn("_event", as_instant(F.col("ts")))
-    on_time = on_time.where(
-        F.col("arrived_at")
-        <= plus_minutes(as_wall_clock(F.window("_event", "1 minute").end), lateness_minutes)
-    )
+    on_time = parsed.where(F.col("arrived_at") <= plus_minutes(minute_start(F.col("ts")), lateness_minutes + 1))
     delay = f"{lateness_minutes + slack_minutes} minutes"
     return (
-        on_time.withWatermark("_event", delay)
-        .groupBy(F.window("_event", "1 minute").alias("w"), "log_level")
+        on_time.select("log_level", minute_start(F.col("ts")).alias("window_start"), seen_at().alias("_seen"))
+        .withWatermark("_seen", delay)
+        .groupBy("window_start", "log_level", F.window("_seen", "1 minute").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("log_count"),
             F.count_if(F.col("log_level").isin(*ERROR_LEVELS)).alias("error_count"),
         )
         .select(
-            as_wall_clock(F.col("w.start")).alias("window_start"),
-            as_wall_clock(F.col("w.end")).alias("window_end"),
+            "window_start",
+            plus_minutes(F.col("window_start"), 1).alias("window_end"),
             "log_level",
+            as_wall_clock(F.col("w.start")).alias("seen_minute"),
             "log_count",
             "error_count",
         )
     )
+
+
+def read_minute_counts(spark: SparkSession, counts_dir: str, upto: int | None = None) -> DataFrame:
+    """Current per-minute level counts stored by an update sink, up to batch `upto` if given.
+
+    Of each part the newest batch counts; the parts of a minute and level are added up.
+    """
+    rows = spark.read.schema(f"{PART_SCHEMA}, batch_id long").parquet(counts_dir)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    parts = rows.groupBy("window_start", "window_end", "log_level", "seen_minute").agg(
+        F.max_by(F.struct("log_count", "error_count"), "batch_id").alias("n")
+    )
+    return parts.groupBy("window_start", "window_end", "log_level").agg(
+        F.sum("n.log_count").alias("log_count"), F.sum("n.error_count").alias("error_count")
+    )

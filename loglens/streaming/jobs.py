@@ -159,7 +159,7 @@ def _windowed(spark: SparkSession, tables_dir: str, purpose: str) -> DataFrame:
         .foreachBatch(update_sink(f"{work}/sink"))
     )
     run_until_caught_up(writer, f"{work}/checkpoint")
-    return read_latest_rows(spark, f"{work}/sink", WINDOW_SCHEMA, ["window_start", "log_level"])
+    return counts.read_minute_counts(spark, f"{work}/sink")
 
 
 def stream_windowed_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = (
         counts.windowed_counts(parse_logs(stream_live_lines(spark, tables_dir)))
         .writeStream.outputMode("update")
-        .foreachBatch(anomaly_sink(f"{work}/counts", f"{work}/flags", WINDOW_SCHEMA))
+        .foreachBatch(anomaly_sink(f"{work}/counts", f"{work}/flags"))
     )
     run_until_caught_up(writer, f"{work}/checkpoint")
     latest = read_latest_rows(spark, f"{work}/flags", FLAG_SCHEMA, ["window_start", "log_level"])

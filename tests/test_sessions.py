@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,8 +121,7 @@ def test_sessions_equal_plain_definition(spark, seed):
     assert got == _brute_sessions(_brute_gaps(rows, True), 60)
 
 
-def test_hot_group_of_copies_is_expanded_in_chunks(spark, monkeypatch):
-    monkeypatch.setattr(sessions, "_COPY_CHUNK", 3)
+def test_group_of_copies_has_one_first_line(spark):
     rows = [(7, _t(10), "INFO")] * 10 + [(8, _t(200), "INFO")] * 2 + [(9, None, "INFO")] * 5
     df = spark.createDataFrame(rows, "line_id bigint, ts timestamp_ntz, log_level string")
     out = sessions.with_gaps(df).collect()
@@ -153,3 +153,31 @@ def test_lag_keeps_null_values_of_the_previous_row(spark):
     out = lag_in_order(df, ["g"], ["pos"], F.floor(F.col("pos") / 2), "v", "prev")
     got = sorted((r.g, r.pos, r.prev) for r in out.collect())
     assert got == [("g", 1, None), ("g", 2, "a"), ("g", 3, None), ("g", 4, "c"), ("h", 1, None), ("h", 5, None)]
+
+
+def test_untimed_lines_stay_in_session_zero_beside_times_before_1970(spark):
+    old = dt.datetime(1969, 12, 25)
+    rows = [(i, old + dt.timedelta(minutes=5 * i), "INFO") for i in range(200)] + [(1000 + i, None, "INFO") for i in range(500)]
+    df = spark.createDataFrame(rows, "line_id bigint, ts timestamp_ntz, log_level string")
+    out = sessions.sessionize(df).collect()
+    assert {(r.session_id, r.gap_seconds) for r in out if r.ts is None} == {(0, None)}
+    assert sorted(r.session_id for r in out if r.ts is not None) == list(range(200))
+
+
+def test_sessions_without_a_tiebreak_column(spark):
+    df = _frame(spark, SESSION_CASE).drop("line_id")
+    got = sorted((r.ts is None, r.session_id) for r in sessions.sessionize(df, tiebreak=None).collect())
+    assert got == sorted((t is None, sid) for _, t, _, _, sid in SESSION_CASE)
+
+
+def test_lines_are_shuffled_once(spark):
+    wide = _frame(spark, SESSION_CASE).withColumn("value", F.concat("log_level", F.lit(" text")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = sessions.sessionize(wide)._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = query.explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[[^\]]*value#", plan)) == 1

@@ -234,3 +234,22 @@ def test_host_sessions_merge_late_lines_exactly(spark, scratch):
 
 def _ts(s):
     return T + dt.timedelta(seconds=s)
+
+
+def test_future_dated_line_does_not_drop_lines_on_time(spark, scratch):
+    from loglens.streaming import alerts
+    from loglens.streaming.anomalies import anomaly_sink
+
+    rows = [(i, _ts(20 * i + 1), "h", f"{_ts(20 * i):%Y-%m-%d %H:%M:%S} ERROR [t] x") for i in range(120)]
+    rows.insert(25, (999, rows[25][1], "h", "2031-01-01 00:00:00 ERROR [t] clock runs ahead"))
+    feed = f"{scratch}/feed"
+    for k in range(0, len(rows), 20):
+        _feed(spark, feed, rows[k:k + 20])
+    lines = parse_logs(spark.readStream.schema(LIVE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed))
+    writer = counts.windowed_counts(lines).writeStream.outputMode("update")
+    run_until_caught_up(writer.foreachBatch(anomaly_sink(f"{scratch}/counts", f"{scratch}/flags")), f"{scratch}/ck")
+    found = counts.read_minute_counts(spark, f"{scratch}/counts").collect()
+    assert sorted(r.log_count for r in found) == [1] + [3] * 40
+    writer = alerts.minute_counts(lines).writeStream.outputMode("update")
+    run_until_caught_up(writer.foreachBatch(alerts.alert_sink(f"{scratch}/minutes", f"{scratch}/alerts")), f"{scratch}/ck2")
+    assert sorted(r.line_count for r in alerts._latest(spark, f"{scratch}/minutes", None).collect()) == [1] + [3] * 40

@@ -1,6 +1,7 @@
 """Stored tables: re-runs, overlapping inputs and batch-order independence."""
 
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import parse_logs
@@ -51,3 +52,19 @@ def test_materialized_tables_live_under_the_checkpoint_folder(spark):
     assert sorted(r.id for r in df.collect()) == [0, 1, 2]
     root = checkpoint_root(spark).replace("file:", "")
     assert df.inputFiles() and all(root in f for f in df.inputFiles())
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_timeline_refresh_twice_changes_nothing_in_any_time_zone(spark, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        hours = ["2025-03-09 01:30:00", "2025-03-09 02:30:00", "2025-03-09 03:30:00", "2025-11-02 01:30:00"]  # clocks change
+        rows = spark.createDataFrame(list(enumerate(hours)), "line_id long, t string").select(
+            "line_id", F.col("t").cast("timestamp_ntz").alias("ts"), F.lit("INFO").alias("log_level")
+        )
+        for _ in range(2):
+            found = tables.refresh_level_timeline(rows, f"{scratch}/timeline").collect()
+            assert [r.log_count for r in found] == [1] * 4
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
