@@ -34,7 +34,7 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L
 END = "</w>"
 SLICE = 1 << 20  # characters whose words are looked up together
 ROWS = 500  # texts decoded at a time
-REMEMBERED = 600_000  # words kept in a process; only speed depends on it
+REMEMBERED = 400_000  # words kept in a process; only speed depends on it
 
 
 def byte_letters() -> list[str]:
@@ -48,19 +48,31 @@ def byte_letters() -> list[str]:
     return [chr(byte) if byte in plain else chr(0x100 + others.index(byte)) for byte in range(256)]
 
 
+def settings(folder: str) -> dict:
+    """The vocabulary file."""
+    with open(os.path.join(folder, FILE), encoding="utf-8") as file:
+        return json.load(file)
+
+
+def token_texts(stored: dict) -> list[str]:
+    """The token of each id, special ones included."""
+    ids = stored["model"]["vocab"] | {token["content"]: token["id"] for token in stored["added_tokens"]}
+    tokens = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        tokens[i] = token
+    return tokens
+
+
 class WordTokenizer:
     """Ids as `Tokenizer.encode(text, add_special_tokens=False)` of the vocabulary file gives them."""
 
     def __init__(self, folder: str):
-        with open(os.path.join(folder, FILE), encoding="utf-8") as file:
-            settings = json.load(file)
+        stored = settings(folder)
         self.exact = Tokenizer.from_file(os.path.join(folder, FILE)).model
-        self.vocabulary: dict[str, int] = settings["model"]["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(settings["model"]["merges"])}
-        self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.tokens = [""] * (max([*self.vocabulary.values(), *self.special.values()]) + 1)
-        for token, i in [*self.vocabulary.items(), *self.special.items()]:
-            self.tokens[i] = token
+        self.vocabulary: dict[str, int] = stored["model"]["vocab"]
+        self.ranks = {tuple(pair): rank for rank, pair in enumerate(stored["model"]["merges"])}
+        self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
+        self.tokens = token_texts(stored)
         self.lone = len(self.tokens)  # stands for an end mark without a letter
         self.matcher = ahocorasick.Automaton()
         self.matcher.add_word("\n", (self.lone, True))
@@ -202,10 +214,10 @@ def encode(text: Column, folder: str | None = None) -> Column:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = loaded(folder)
         for batch in batches:
-            found = [ids for part in slices(value.as_py() for value in batch) for ids in tokenizer.encode(part)]
-            offsets = np.cumsum([0, *map(len, found)]) // 4
-            values = np.frombuffer(b"".join(found), np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+            for part in slices(value.as_py() for value in batch):
+                found = tokenizer.encode(part)
+                offsets = np.cumsum([0, *map(len, found)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return compute(F.coalesce(text, F.lit("")))
 
@@ -216,13 +228,11 @@ def decode(ids: Column, folder: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(loaded(folder).tokens)
+        tokens = once_per_process((FILE, folder, "tokens"), lambda: pa.array(token_texts(settings(folder))))
         for batch in batches:
-            texts = []
-            for start in range(0, len(batch), ROWS):  # a few at a time, to keep little in memory
+            for start in range(0, len(batch), ROWS):
                 ids = batch.slice(start, ROWS)
                 offsets = pc.subtract(ids.offsets, ids.offsets[0])
-                texts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids.flatten())), " "))
-            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+                yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids.flatten())), " ")
 
     return compute(F.coalesce(ids, F.array().cast("array<int>")))
