@@ -61,7 +61,7 @@ def examples(labelled: DataFrame, text: str, lang: str, per_label: int, grams: i
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
         out = []
-        for value in texts.to_pylist():
+        for value in (text.as_py() for text in texts):
             found = subwords(value)
             out.append(found[np.linspace(0, len(found) - 1, min(grams, len(found))).astype(np.int64)].astype(np.int32))
         return pa.array(out, pa.list_(pa.int32()))
@@ -133,7 +133,7 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
     @F.arrow_udf("lang string, score double, rejected boolean")
     def compute(texts: pa.Array) -> pa.Array:
         out = []
-        for value in texts.to_pylist():
+        for value in (text.as_py() for text in texts):
             if model is None or value is None or not LETTER.search(value):
                 out.append({"lang": UNKNOWN, "score": 0.0, "rejected": True})
                 continue

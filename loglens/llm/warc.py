@@ -185,15 +185,18 @@ def read_records(wanted: DataFrame, folder: str, parts: list[tuple[Key, str]]) -
         index = CaptureIndex(folder, parts)
         for batch in batches:
             found: dict[str, list] = {name: [] for name in ("row", "record_type", "first", "payload", "payload_digest")}
-            for row, url in zip(*[column.to_pylist() for column in batch.columns]):
-                headers, payload = index.read((url_key(url), row))
+            for key, row in zip(*[column.to_pylist() for column in batch.columns]):
+                headers, payload = index.read((key, row))
                 first = headers.get("WARC-Refers-To-Row")
                 for name, value in zip(found, (row, headers["WARC-Type"], first and int(first), payload, headers["WARC-Payload-Digest"].removeprefix("sha1:"))):
                     found[name].append(value)
             types = (pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(found.values(), types)], list(found))
 
-    return wanted.mapInArrow(run, "row long, record_type string, first long, payload binary, payload_digest string")
+    key_of = F.arrow_udf(lambda urls: pa.array([url_key(url) for url in urls.to_pylist()], pa.string()), "string")
+    # in the index's order, each block is read about once
+    ordered = wanted.select(key_of("url").alias("key"), "row").repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    return ordered.mapInArrow(run, "row long, record_type string, first long, payload binary, payload_digest string")
 
 
 def archive_pages(
