@@ -14,14 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import packed, unpacked, written
-from loglens.operators.graph import connected_components
 from loglens.operators.ordered import running_sum
 
 QUOTE = r"^(?:[ \t]*>)+"
 # Lines that announce a quotation, such as "On Monday, Ada wrote:".
 ATTRIBUTION = r"(?i)\b(?:wrote|schrieb|a écrit|escribió)[^:]*:\s*$"
 MARK = "\u0001"
-ID_RANGE = 100_000  # ids whose messages are numbered together
 
 
 def lines(text: Column) -> Column:
@@ -63,13 +61,48 @@ def passages(parsed: Column) -> Column:
     def digested(passage: Column) -> Column:
         content = F.trim(F.regexp_replace(F.lower(F.substring_index(passage, MARK, -1)), r"\s+", " "))
         return F.struct(
-            F.substring_index(passage, MARK, 1).try_cast("int").alias("level"), F.sha2(content, 256).alias("digest"), F.length(content).alias("size")
+            F.substring_index(passage, MARK, 1).try_cast("int").alias("level"), F.unhex(F.sha2(content, 256)).alias("digest"), F.length(content).alias("size")
         )
 
     found = F.transform(F.split(F.transform(F.array(parsed), marked)[0], "\n"), digested)
     return F.filter(found, lambda passage: passage["level"].isNotNull() & (passage["size"] > 0))
 
 
+def beginnings(replies: DataFrame) -> DataFrame:
+    """`id, start`: for every reply, the message that its conversation starts from.
+
+    A message answers one earlier message, so the links form trees. Each round
+    replaces the message reached so far by the one reached from there, which
+    doubles the distance: a conversation of n messages takes about log2(n) rounds.
+    """
+    reached = replies.select("id", F.col("reply_to").alias("start"), F.lit(True).alias("moved"))
+    while not reached.where("moved").isEmpty():
+        onward = reached.select(F.col("id").alias("start"), F.col("start").alias("beyond"))
+        reached = written(
+            reached.join(onward, "start", "left").select(
+                "id", F.coalesce("beyond", "start").alias("start"), F.col("beyond").isNotNull().alias("moved")
+            ),
+            "beginnings",
+        )
+    return reached.select("id", "start")
+
+
+def places(replies: DataFrame) -> DataFrame:
+    """`id, reply_to, conversation, position` of every message that answers or is answered.
+
+    Messages are numbered within ranges of (conversation, id) that split even a
+    conversation that holds most messages.
+    """
+    starts = beginnings(replies)
+    members = replies.join(starts, "id").select("id", "reply_to", F.col("start").alias("conversation")).unionByName(
+        starts.select(F.col("start").alias("id"), F.lit(None).cast("long").alias("reply_to"), F.col("start").alias("conversation")).distinct()
+    )
+    in_order = written(
+        members.repartitionByRange("conversation", "id").select("*", F.spark_partition_id().alias("part"), F.lit(1).alias("one")), "members"
+    )
+    return running_sum(in_order, ["conversation"], "id", F.col("part"), "one", "position").drop("part", "one")
+
+
 def link_quotations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """Every row of `messages` with `conversation_id, position, reply_to, own_text`.
 
@@ -82,29 +115,22 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
     known starts a conversation. Rows with equal ids share one place; a null text
     is empty; a null id stands for no message, so all results but the text are null.
     """
-    rows = written(
-        messages.select(
-            packed(messages).alias("doc"), F.col(f"`{message_id}`").cast("long").alias("id"), lines(F.col(f"`{text}`")).alias("lines")
-        ).select("doc", "id", own_text(F.col("lines")).alias("own"), passages(F.col("lines")).alias("passages")),
-        "messages",
+    rows = messages.select(
+        packed(messages).alias("doc"), F.col(f"`{message_id}`").cast("long").alias("id"), lines(F.col(f"`{text}`")).alias("lines")
+    )
+    found = written(
+        rows.where("id is not null").select("id", F.explode(passages(F.col("lines"))).alias("passage")).select("id", "passage.*"), "passages"
     )
-    found = rows.where("id is not null").select("id", F.explode("passages").alias("passage")).select("id", "passage.*")
     originals = found.where("level = 0").groupBy("digest").agg(F.min("id").alias("original"))
     replies = written(
         found.where("level > 0").join(originals, "digest").where("original < id")
         .groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("reply_to")),
         "replies",
     )
-    edges = replies.select(F.col("id").alias("src"), F.col("reply_to").alias("dst"))
-    threads = connected_components(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    placed = (
-        rows.join(replies, "id", "left")
-        .join(threads.select(F.col("host").alias("id"), "component"), "id", "left")
-        .select("doc", "id", "own", "reply_to", F.coalesce("component", "id").alias("conversation"), F.lit(1).alias("one"))
-    )
-    numbered = running_sum(placed, ["conversation"], "id", F.floor(F.col("id") / ID_RANGE), "one", "position")
+    placed = rows.select("doc", "id", own_text(F.col("lines")).alias("own")).join(places(replies), "id", "left")
     return unpacked(
-        numbered, "doc", messages.columns,
-        conversation_id=F.col("conversation"), position=F.when(F.col("id").isNotNull(), F.col("position")),
+        placed, "doc", messages.columns,
+        conversation_id=F.coalesce("conversation", "id"),
+        position=F.when(F.col("id").isNotNull(), F.coalesce("position", F.lit(1).cast("long"))),
         reply_to=F.col("reply_to"), own_text=F.col("own"),
     )
