@@ -74,33 +74,35 @@ def beginnings(replies: DataFrame) -> DataFrame:
     A message answers one earlier message, so the links form trees. Each round
     replaces the message reached so far by the one reached from there, which
     doubles the distance: a conversation of n messages takes about log2(n) rounds.
+    Only messages that have not reached a start yet take part in the next round.
     """
-    reached = replies.select("id", F.col("reply_to").alias("start"), F.lit(True).alias("moved"))
-    while not reached.where("moved").isEmpty():
-        onward = reached.select(F.col("id").alias("start"), F.col("start").alias("beyond"))
-        reached = written(
-            reached.join(onward, "start", "left").select(
-                "id", F.coalesce("beyond", "start").alias("start"), F.col("beyond").isNotNull().alias("moved")
-            ),
+    answering = replies.select(F.col("id").alias("reply_to"), F.lit(True).alias("answers"))
+    reached = replies.join(answering, "reply_to", "left").select(
+        "id", F.col("reply_to").alias("start"), F.coalesce("answers", F.lit(False)).alias("under_way")
+    )
+    reached = written(reached, "beginnings")
+    arrived, under_way = reached.where("not under_way"), reached.where("under_way")
+    while not under_way.isEmpty():
+        onward = arrived.unionByName(under_way).select(F.col("id").alias("start"), F.col("start").alias("beyond"), F.col("under_way").alias("further"))
+        moved = written(
+            under_way.select("id", "start").join(onward, "start").select("id", F.col("beyond").alias("start"), F.col("further").alias("under_way")),
             "beginnings",
         )
-    return reached.select("id", "start")
+        arrived, under_way = arrived.unionByName(moved.where("not under_way")), moved.where("under_way")
+    return arrived.select("id", "start")
 
 
-def places(replies: DataFrame) -> DataFrame:
-    """`id, reply_to, conversation, position` of every message that answers or is answered.
+def places(ids: DataFrame, replies: DataFrame) -> DataFrame:
+    """`id, reply_to, conversation, position` of every message in `ids` (`id, n_rows`).
 
     Messages are numbered within ranges of (conversation, id) that split even a
     conversation that holds most messages.
     """
-    starts = beginnings(replies)
-    members = replies.join(starts, "id").select("id", "reply_to", F.col("start").alias("conversation")).unionByName(
-        starts.select(F.col("start").alias("id"), F.lit(None).cast("long").alias("reply_to"), F.col("start").alias("conversation")).distinct()
-    )
-    in_order = written(
-        members.repartitionByRange("conversation", "id").select("*", F.spark_partition_id().alias("part"), F.lit(1).alias("one")), "members"
+    placed = ids.join(replies, "id", "left").join(beginnings(replies), "id", "left").select(
+        "id", "n_rows", "reply_to", F.coalesce("start", "id").alias("conversation")
     )
-    return running_sum(in_order, ["conversation"], "id", F.col("part"), "one", "position").drop("part", "one")
+    in_order = written(placed.repartitionByRange("conversation", "id").withColumn("part", F.spark_partition_id()), "places")
+    return running_sum(in_order, ["conversation"], "id", F.col("part"), "n_rows", "position").drop("part", "n_rows")
 
 
 def link_quotations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
@@ -112,14 +114,14 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
     message that the conversation starts from, `position` counts its messages
     from 1 in the order of their ids, so that each follows what it replies to.
     `own_text` is the text without quotations. A message that quotes nothing
-    known starts a conversation. Rows with equal ids share one place; a null text
+    known starts a conversation. Rows with equal ids share the place of the last of them; a null text
     is empty; a null id stands for no message, so all results but the text are null.
     """
     rows = messages.select(
         packed(messages).alias("doc"), F.col(f"`{message_id}`").cast("long").alias("id"), lines(F.col(f"`{text}`")).alias("lines")
     )
     found = written(
-        rows.where("id is not null").select("id", F.explode(passages(F.col("lines"))).alias("passage")).select("id", "passage.*"), "passages"
+        rows.where("id is not null").select("id", F.posexplode_outer(passages(F.col("lines"))).alias("nth", "passage")).select("id", "nth", "passage.*"), "passages"
     )
     originals = found.where("level = 0").groupBy("digest").agg(F.min("id").alias("original"))
     replies = written(
@@ -127,10 +129,9 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
         .groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("reply_to")),
         "replies",
     )
-    placed = rows.select("doc", "id", own_text(F.col("lines")).alias("own")).join(places(replies), "id", "left")
+    ids = found.where("coalesce(nth, 0) = 0").groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
+    placed = rows.select("doc", "id", own_text(F.col("lines")).alias("own")).join(places(ids, replies), "id", "left")
     return unpacked(
         placed, "doc", messages.columns,
-        conversation_id=F.coalesce("conversation", "id"),
-        position=F.when(F.col("id").isNotNull(), F.coalesce("position", F.lit(1).cast("long"))),
-        reply_to=F.col("reply_to"), own_text=F.col("own"),
+        conversation_id=F.col("conversation"), position=F.col("position"), reply_to=F.col("reply_to"), own_text=F.col("own"),
     )
