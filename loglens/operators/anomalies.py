@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.timefn import minute_number
@@ -123,20 +123,29 @@ def bursts(flagged: DataFrame) -> DataFrame:
     ).drop("_island")
 
 
-def series_correlation(a_b: DataFrame) -> DataFrame:
-    """Pearson correlation of columns `a` and `b`; NULL if either is constant.
+def series_correlation(per_minute: DataFrame) -> DataFrame:
+    """Pearson correlation of columns `a` and `b` over all minutes from the first `m` to the last.
 
-    Also returns the number of rows and both sums.
+    Minutes without a row count as 0, so sums over the rows and the number of
+    minutes in the span suffice. NULL if either series is constant. Also
+    returns the number of minutes and both sums.
     """
-    agg = a_b.agg(
-        F.count(F.lit(1)).alias("minutes"),
-        F.sum("a").cast("bigint").alias("lease_lines"),
-        F.sum("b").cast("bigint").alias("failure_lines"),
-        F.corr("a", "b").alias("_r"),
-        F.stddev_pop("a").alias("_sa"),
-        F.stddev_pop("b").alias("_sb"),
+    sums = per_minute.agg(
+        F.coalesce(F.max(minute_number(F.col("m"))) - F.min(minute_number(F.col("m"))) + 1, F.lit(0)).alias("minutes"),
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(x).cast("bigint").alias(x) for x in "ab"],
+        *[F.sum(F.col(x).cast("double") * F.col(y)).alias(x + y) for x, y in ("aa", "bb", "ab")],
+        *[(F.min(x) == F.max(x)).alias(f"level_{x}") for x in "ab"],
     )
-    defined = (F.col("minutes") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
-    return agg.select(
-        "minutes", "lease_lines", "failure_lines", F.when(defined, F.col("_r")).alias("correlation")
+    n = F.col("minutes")
+
+    def spread(x: str, y: str) -> Column:
+        return F.col(x + y) - F.col(x).cast("double") * F.col(y) / n
+
+    def varies(x: str) -> Column:
+        return ~F.col(f"level_{x}") | ((F.col("rows") < n) & (F.col(x) > 0))
+
+    return sums.select(
+        "minutes", F.col("a").alias("lease_lines"), F.col("b").alias("failure_lines"),
+        F.when(varies("a") & varies("b"), spread("a", "b") / F.sqrt(spread("a", "a") * spread("b", "b"))).alias("correlation"),
     )

@@ -24,7 +24,7 @@ def template_clusters(logs: DataFrame) -> DataFrame:
 
     Each template joins the candidate cluster (its template with one token
     masked) that covers the most lines, then the most templates, then the
-    smallest cluster text. Templates with no partner form a cluster alone.
+    smallest cluster text. A template that no other joins keeps its own text.
     """
     per_template = materialize(
         logs.groupBy(template(F.col("message")).alias("template")).agg(
@@ -62,8 +62,13 @@ def template_clusters(logs: DataFrame) -> DataFrame:
     assigned = per_template.join(best, "template", "left").withColumn(
         "cluster_template", F.coalesce("cluster", "template")
     )
-    return assigned.groupBy("cluster_template").agg(
-        F.count(F.lit(1)).alias("templates"),
-        F.sum("log_count").cast("bigint").alias("log_count"),
-        F.min("example").alias("example"),
+    joined = assigned.groupBy("cluster_template").agg(
+        F.count(F.lit(1)).alias("templates"), F.sum("log_count").alias("log_count"), F.min("example").alias("example"),
+        F.min("template").alias("only"),
+    )
+    # the own text of a template left alone can be the name of another cluster, which it then belongs to
+    return joined.groupBy(
+        F.when(F.col("templates") == 1, F.col("only")).otherwise(F.col("cluster_template")).alias("cluster_template")
+    ).agg(
+        F.sum("templates").alias("templates"), F.sum("log_count").alias("log_count"), F.min("example").alias("example")
     )

@@ -39,8 +39,8 @@ def level_transitions(logs: DataFrame) -> DataFrame:
 
     Untimed lines between two timed lines are skipped.
     """
-    timed = one_per_line(logs).where(F.col("ts").isNotNull()).select(
-        "file_path", "byte_offset", "line_id", "log_level"
+    timed = one_per_line(
+        logs.where(F.col("ts").isNotNull()).select("file_path", "byte_offset", "line_id", "log_level")
     )
     pairs = lag_in_order(timed, ["file_path"], _ORDER, _offset_bucket(), "log_level", "from_level")
     return (
@@ -56,6 +56,7 @@ def multiline_records(logs: DataFrame) -> DataFrame:
     Each timed line starts an entry; following untimed lines of the same file
     join it. Lines before a file's first timed line form one entry without a
     head. `continuation` lists the non-head values in file order, NULLs kept.
+    A file without any timed line becomes one row.
     """
     lines = one_per_line(logs).select(
         "file_path", "byte_offset", "line_id", "value", "ts", "log_level", "message"

@@ -6,9 +6,9 @@ The forecast for a minute is the mean of the same level's previous
 the forecast (so a flat series does not flag every small wobble). Minutes
 before a full lookback are not forecast.
 
-The dense (level, minute) grid is generated from each level's own span, so its
-size is bounded by the time span; the window runs per
-level over that grid, never over raw lines.
+Minutes without lines and without any line in their lookback have nothing to
+forecast and are left out. So the series holds at most `lookback_minutes` more
+minutes for each occupied one, however far apart the first and last line are.
 """
 
 from __future__ import annotations
@@ -17,16 +17,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.timefn import minute_number
+from loglens.operators.checkpoints import materialize
 
 
-def dense_minutes(series: DataFrame, by: str = "log_level") -> DataFrame:
-    """Every minute of each key's own span (first to last occupied minute), 0 where silent."""
-    spans = series.groupBy(by).agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    grid = spans.select(
-        by, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("window_start")
-    )
-    return grid.join(series.select(by, "window_start", "log_count"), [by, "window_start"], "left").select(
-        by, "window_start", F.coalesce("log_count", F.lit(0)).cast("bigint").alias("log_count")
+def watched_minutes(series: DataFrame, lookback_minutes: int, by: str = "log_level") -> DataFrame:
+    """`by, window_start, log_count`: occupied minutes and the `lookback_minutes` after each, 0 where silent.
+
+    The last minute is that of the whole input, so a level that falls silent
+    while others go on is watched too.
+    """
+    end = series.agg(F.max("window_start")).scalar()
+    after = F.sequence("window_start", F.col("window_start") + F.make_dt_interval(mins=F.lit(lookback_minutes)), F.expr("INTERVAL 1 MINUTE"))
+    counts = F.transform(after, lambda at: F.struct(at.alias("at"), F.when(at == F.col("window_start"), F.col("log_count")).otherwise(0).alias("n")))
+    return (
+        series.select(by, F.explode(counts).alias("minute"))
+        .where(F.col("minute.at") <= end)
+        .groupBy(by, F.col("minute.at").alias("window_start"))
+        .agg(F.sum("minute.n").alias("log_count"))
     )
 
 
@@ -34,14 +41,16 @@ def volume_forecast(
     series: DataFrame, lookback_minutes: int = 15, sigmas: float = 3.0, by: str = "log_level"
 ) -> DataFrame:
     """`window_start, log_level, log_count, forecast, lower, upper, flagged` per minute."""
-    dense = dense_minutes(series, by).withColumn("_m", minute_number(F.col("window_start")))
+    watched = watched_minutes(materialize(series), lookback_minutes, by).withColumn("_m", minute_number(F.col("window_start")))
     w = Window.partitionBy(by).orderBy("_m").rangeBetween(-lookback_minutes, -1)
-    band = F.greatest(F.col("_sd"), F.sqrt(F.col("forecast")), F.lit(1.0)) * F.lit(sigmas)
+    squares = F.greatest(F.col("_squares") - F.col("_sum") * F.col("forecast"), F.lit(0.0))
+    band = F.greatest(F.sqrt(squares / (lookback_minutes - 1)), F.sqrt("forecast"), F.lit(1.0)) * F.lit(sigmas)
     return (
-        dense.withColumn("_n", F.count(F.lit(1)).over(w))
-        .withColumn("forecast", F.avg("log_count").over(w))
-        .withColumn("_sd", F.coalesce(F.stddev_samp("log_count").over(w), F.lit(0.0)))
-        .where(F.col("_n") == lookback_minutes)
+        watched.withColumn("_first", F.min("_m").over(Window.partitionBy(by)))
+        .withColumn("_sum", F.coalesce(F.sum("log_count").over(w), F.lit(0)))
+        .withColumn("_squares", F.coalesce(F.sum(F.col("log_count") * F.col("log_count")).over(w), F.lit(0)))
+        .where(F.col("_m") >= F.col("_first") + lookback_minutes)
+        .withColumn("forecast", F.col("_sum") / lookback_minutes)
         .withColumn("lower", F.greatest(F.col("forecast") - band, F.lit(0.0)))
         .withColumn("upper", F.col("forecast") + band)
         .withColumn(

@@ -94,22 +94,17 @@ def message_templates(logs: DataFrame) -> DataFrame:
 def keyword_frequency(logs: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent lower-cased words (letter runs of 3+ characters).
 
-    Each row contributes one (word, occurrences) pair per distinct word it
-    holds, so `line_count` needs no second pass over the lines.
+    The words of a row are sorted, so the first of each run of equal words
+    counts the line and every one counts as a token, all in one aggregation.
     """
-    per_row = logs.select(tx.words(F.col("message")).alias("w")).select(
-        F.explode(
-            F.transform(
-                F.array_distinct("w"),
-                lambda word: F.struct(
-                    word.alias("word"), F.size(F.filter("w", lambda x: x == word)).alias("n")
-                ),
-            )
-        ).alias("p")
+    marked = F.transform(
+        "w", lambda word, i: F.struct(word.alias("word"), (~F.get("w", i - 1).eqNullSafe(word)).alias("first"))
     )
     return (
-        per_row.groupBy(F.col("p.word").alias("word"))
-        .agg(F.sum("p.n").cast("bigint").alias("token_count"), F.count(F.lit(1)).alias("line_count"))
+        logs.select(F.array_sort(tx.words(F.col("message"))).alias("w"))
+        .select(F.inline(marked))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("token_count"), F.count_if("first").alias("line_count"))
         .orderBy(F.desc("token_count"), F.asc("word"))
         .limit(k)
     )

@@ -471,7 +471,8 @@ SELECT node AS host, component, count(*) OVER (PARTITION BY component) AS compon
 
 VOLUME_FORECAST_SQL = _with_parsed(
     f", {_TIMELINE},\n"
-    """spans AS (SELECT log_level, min(window_start) AS lo, max(window_start) AS hi FROM timeline GROUP BY 1),
+    """spans AS (SELECT log_level, min(window_start) AS lo, (SELECT max(window_start) FROM timeline) AS hi
+          FROM timeline GROUP BY 1),
 grid AS (SELECT log_level, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS window_start FROM spans),
 dense AS (SELECT g.log_level, g.window_start, coalesce(t.log_count, 0) AS log_count
           FROM grid g LEFT JOIN timeline t USING (log_level, window_start)),
@@ -483,7 +484,8 @@ lookback AS (
   FROM dense
   WINDOW w AS (PARTITION BY log_level ORDER BY window_start
                RANGE BETWEEN INTERVAL 15 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING)),
-banded AS (SELECT *, 3 * greatest(sd, sqrt(forecast), 1.0) AS band FROM lookback WHERE n = 15)
+banded AS (SELECT *, 3 * greatest(sd, sqrt(forecast), 1.0) AS band FROM lookback
+           WHERE n = 15 AND (forecast > 0 OR log_count > 0))
 SELECT window_start, log_level, log_count, forecast,
        greatest(forecast - band, 0.0) AS lower, forecast + band AS upper,
        log_count < greatest(forecast - band, 0.0) OR log_count > forecast + band AS flagged
@@ -507,8 +509,11 @@ sizes AS (SELECT width, cluster, count(DISTINCT template) AS members, sum(log_co
           FROM candidates GROUP BY ALL HAVING count(DISTINCT template) >= 2),
 best AS (
   SELECT template, arg_min(cluster, (-lines, -members, cluster)) AS cluster
-  FROM candidates JOIN sizes USING (width, cluster) GROUP BY template)
-SELECT coalesce(b.cluster, p.template) AS cluster_template, count(*) AS templates,
-       CAST(sum(p.log_count) AS BIGINT) AS log_count, min(p.example) AS example
-FROM per_template p LEFT JOIN best b USING (template) GROUP BY 1"""
+  FROM candidates JOIN sizes USING (width, cluster) GROUP BY template),
+assigned AS (SELECT p.*, coalesce(b.cluster, p.template) AS cluster
+             FROM per_template p LEFT JOIN best b USING (template)),
+named AS (SELECT *, CASE WHEN count(*) OVER (PARTITION BY cluster) = 1 THEN template ELSE cluster END AS cluster_template
+          FROM assigned)
+SELECT cluster_template, count(*) AS templates, CAST(sum(log_count) AS BIGINT) AS log_count, min(example) AS example
+FROM named GROUP BY 1"""
 )

@@ -35,7 +35,6 @@ from loglens.operators import (
     trends,
 )
 from loglens.operators.parse import parse_logs as parse
-from loglens.operators.checkpoints import materialize
 from loglens.plans import batch_report, tables
 from loglens.plans.workspace import new_work_dir
 from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, write_csv
@@ -151,25 +150,14 @@ def failure_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of lease and general failures per minute.
 
     Every minute from the first to the last timed minute takes part, with 0
-    for minutes without matches. The per-minute counts (one row per occupied
-    minute) are written once; minutes are generated from their span and
-    joined to them, so the lines are scanned once and the series stays small.
+    for minutes without matches.
     """
     parsed = logs(spark, tables_dir).where(F.col("ts").isNotNull())
-    per_minute = materialize(
-        parsed.groupBy(minute_bucket(F.col("ts")).start.alias("m")).agg(
-            F.count_if(contains_ignoring_ascii_case(F.col("message"), LEASE_PHRASE)).alias("a"),
-            F.count_if(contains_ignoring_ascii_case(F.col("message"), FAILURES_PHRASE)).alias("b"),
-        )
+    per_minute = parsed.groupBy(minute_bucket(F.col("ts")).start.alias("m")).agg(
+        F.count_if(contains_ignoring_ascii_case(F.col("message"), LEASE_PHRASE)).alias("a"),
+        F.count_if(contains_ignoring_ascii_case(F.col("message"), FAILURES_PHRASE)).alias("b"),
     )
-    span = per_minute.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    minutes = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("m")
-    )
-    series = minutes.join(per_minute, "m", "left").select(
-        F.coalesce("a", F.lit(0)).alias("a"), F.coalesce("b", F.lit(0)).alias("b")
-    )
-    return anomalies.series_correlation(series)
+    return anomalies.series_correlation(per_minute)
 
 
 # --- time series and anomalies -------------------------------------------------

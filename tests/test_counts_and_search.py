@@ -1,6 +1,7 @@
 """Searches, top-k ties, windows and anomaly bounds on hand-written rows."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,17 @@ def test_timeline_sum_equals_timed_rows(spark, data_dir):
     tl = reports.level_timeline(spark, f"{data_dir}/sf0.001")
     logs = reports.logs(spark, f"{data_dir}/sf0.001")
     assert tl.agg(F.sum("log_count")).first()[0] == logs.where(F.col("ts").isNotNull()).count()
+
+
+def test_correlation_counts_silent_minutes(spark):
+    at = [dt.datetime(2024, 1, 1, 0, m) for m in (0, 1, 4)]
+    series = spark.createDataFrame(list(zip(at, (1, 2, 0), (2, 3, 1))), "m timestamp_ntz, a bigint, b bigint")
+    got = anomalies.series_correlation(series).first()
+    assert (got.minutes, got.lease_lines, got.failure_lines) == (5, 3, 6)
+    assert got.correlation == pytest.approx(statistics.correlation([1, 2, 0, 0, 0], [2, 3, 0, 0, 1]))
+    old = spark.createDataFrame([(dt.datetime(1, 1, 1), 0, 1)], series.schema)
+    assert anomalies.series_correlation(series.unionByName(old)).first().minutes > 10**9
+    same = series.select("m", F.lit(1).alias("a"), "b")
+    assert anomalies.series_correlation(same).first().correlation is not None  # silent minutes differ from the others
+    assert anomalies.series_correlation(same.where("m < '2024-01-01 00:02:00'")).first().correlation is None
+    assert tuple(anomalies.series_correlation(series.where("false")).first()) == (0, None, None, None)

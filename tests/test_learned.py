@@ -17,6 +17,7 @@ def test_templates_differing_in_one_word_merge(spark):
     assert got["user <*> logged in"] == (3, 3)
     assert got["disk <*> full"] == (1, 2)
     assert got["totally different line here"] == (1, 1)
+    assert got["user alice logged out"] == (1, 1)
     assert sum(v[1] for v in got.values()) == len(msgs)
 
 
@@ -31,6 +32,18 @@ def test_forecast_flags_spikes_and_fills_silence(spark):
     assert not out[T + dt.timedelta(minutes=19)].flagged
 
 
+def test_forecast_watches_a_level_that_falls_silent(spark):
+    rows = [(T + dt.timedelta(minutes=i), "INFO", 20) for i in range(40)]
+    rows += [(T + dt.timedelta(minutes=i), "WARN", 20) for i in range(20)]
+    rows += [(dt.datetime(1, 1, 1), "INFO", 1)]  # a line with a broken clock
+    series = spark.createDataFrame(rows, "window_start timestamp_ntz, log_level string, log_count bigint")
+    out = {(r.log_level, r.window_start): r for r in forecast.volume_forecast(series).collect()}
+    assert out["WARN", T + dt.timedelta(minutes=20)].flagged
+    assert out["WARN", T + dt.timedelta(minutes=34)].log_count == 0
+    assert ("WARN", T + dt.timedelta(minutes=35)) not in out
+    assert not out["INFO", T + dt.timedelta(minutes=39)].flagged
+
+
 def test_outcome_model_learns_a_clear_signal(spark):
     rnd = random.Random(11)
     lines, runs = [], []
