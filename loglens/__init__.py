@@ -7,7 +7,8 @@ gap-based sessions, file-order analyses and host/application reports. The same
 parsing and counting code runs in Structured Streaming.
 
 Operators never create a session, collect rows or change configuration; they
-build lazy plans from built-in Spark expressions.
+build plans from built-in Spark expressions; some write small intermediate
+tables while being called.
 """
 
 from loglens.operators.parse import parse_logs

@@ -8,8 +8,6 @@ threshold and uses a shuffle join beyond it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,8 +99,3 @@ def unknown_hosts(logs: DataFrame, hosts: DataFrame) -> DataFrame:
         "host", "lines", F.lit(False).alias("cleaned_match")
     )
     return named.unionByName(unnamed)
-
-
-def count_by(logs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows per value of `by` (NULL is a group of its own)."""
-    return logs.groupBy(*by).agg(F.count(F.lit(1)).alias("log_count"))
