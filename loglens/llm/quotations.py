@@ -3,8 +3,9 @@
 Replies in mail and forums repeat what they answer, line by line behind `>`, and
 deeper quotes repeat earlier messages again. Every message is split into passages
 with their quote level. The digest of each normalized quoted passage is looked up
-among the passages that messages wrote themselves, which tells what a message
-replies to. Messages linked in this way form a conversation, in reply order and
+among the passages that messages wrote themselves, together with the deeper quote
+that stands with it in both, which tells what a message replies to even where many
+messages have the same text. Messages linked in this way form a conversation, in reply order and
 with each text stripped of its quotes. Everything runs on Spark's own functions.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import packed, unpacked, written
-from loglens.operators.ordered import running_sum
+from loglens.operators.ordered import carry_forward, running_sum
 
 QUOTE = r"^(?:[ \t]*>)+"
 # Lines that announce a quotation, such as "On Monday, Ada wrote:".
@@ -46,8 +47,22 @@ def own_text(parsed: Column) -> Column:
     return F.regexp_replace(F.transform(F.array(parsed), written_here)[0], r"^\s+|\s+$", "")
 
 
+def answered(found: Column) -> Column:
+    """The passages with `context`: the digest of the longest passage quoted one level deeper in the same message."""
+
+    def extended(every: Column) -> Column:
+        def longest(level: Column) -> Column:
+            return F.array_max(F.transform(F.filter(every, lambda p: p["level"] == level), lambda p: F.struct(p["size"], p["digest"])))["digest"]
+
+        levels = F.array_distinct(F.transform(every, lambda p: p["level"]))
+        by_level = F.map_from_arrays(levels, F.transform(levels, longest))
+        return F.transform(F.array(by_level), lambda contexts: F.transform(every, lambda p: p.withField("context", contexts[p["level"] + 1])))[0]
+
+    return F.transform(F.array(found), extended)[0]
+
+
 def passages(parsed: Column) -> Column:
-    """Array of (level, digest, size): lines of one level up to a blank line, in lower case with single spaces."""
+    """Array of (level, digest, size, context): lines of one level up to a blank line, in lower case with single spaces."""
 
     def marked(all_lines: Column) -> Column:
         def continued(line: Column, i: Column) -> Column:
@@ -65,7 +80,28 @@ def passages(parsed: Column) -> Column:
         )
 
     found = F.transform(F.split(F.transform(F.array(parsed), marked)[0], "\n"), digested)
-    return F.filter(found, lambda passage: passage["level"].isNotNull() & (passage["size"] > 0))
+    return answered(F.filter(found, lambda passage: passage["level"].isNotNull() & (passage["size"] > 0)))
+
+
+def answers(found: DataFrame) -> DataFrame:
+    """`id, reply_to` of every message in `found` (`id, level, digest, context`) that quotes an earlier one.
+
+    Each quoted passage is looked up with its context and without, and the latest
+    earlier message that wrote it is carried to it in the order of ids. That scan
+    is split into ranges of (passage, id), so a passage that very many messages
+    share is no burden. An answered message wrote all that is quoted from it, so
+    none of these latest messages is earlier than it: the earliest of them is closest.
+    """
+    in_context = F.when(F.col("context").isNotNull(), F.concat("digest", "context"))
+    mentions = found.where("digest is not null").select("id", "level", F.explode(F.array_compact(F.array("digest", in_context))).alias("passage"))
+    in_order = written(mentions.repartitionByRange("passage", "id").withColumn("part", F.spark_partition_id()), "mentions")
+    marked = in_order.withColumns({"own": F.col("level") == 0, "writer": F.when(F.col("level") == 0, F.col("id"))})
+    return (
+        carry_forward(marked, ["passage"], ["id", "own"], F.col("part"), "writer", "original")
+        .where("level > 0 and original is not null")
+        .groupBy("id")
+        .agg(F.max_by("original", F.struct(-F.col("level"), F.octet_length("passage"), -F.col("original"))).alias("reply_to"))
+    )
 
 
 def beginnings(replies: DataFrame) -> DataFrame:
@@ -108,9 +144,9 @@ def places(ids: DataFrame, replies: DataFrame) -> DataFrame:
 def link_quotations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """Every row of `messages` with `conversation_id, position, reply_to, own_text`.
 
-    Ids grow with time. A message replies to the earliest message that wrote one
-    of its quoted passages: of the passages found in earlier messages the least
-    deeply quoted counts, then the longest. `conversation_id` is the id of the
+    Ids grow with time. A message replies to the latest earlier message that wrote
+    what it quotes: the least deeply quoted passages found count, and of those the
+    ones whose original quotes the same text below them, if there are any. `conversation_id` is the id of the
     message that the conversation starts from, `position` counts its messages
     from 1 in the order of their ids, so that each follows what it replies to.
     `own_text` is the text without quotations. A message that quotes nothing
@@ -123,12 +159,7 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
     found = written(
         rows.where("id is not null").select("id", F.posexplode_outer(passages(F.col("lines"))).alias("nth", "passage")).select("id", "nth", "passage.*"), "passages"
     )
-    originals = found.where("level = 0").groupBy("digest").agg(F.min("id").alias("original"))
-    replies = written(
-        found.where("level > 0").join(originals, "digest").where("original < id")
-        .groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("reply_to")),
-        "replies",
-    )
+    replies = written(answers(found), "replies")
     ids = found.where("coalesce(nth, 0) = 0").groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     placed = rows.select("doc", "id", own_text(F.col("lines")).alias("own")).join(places(ids, replies), "id", "left")
     return unpacked(

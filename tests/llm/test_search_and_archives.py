@@ -94,3 +94,20 @@ def test_conversations_follow_quotations(spark):
         5: (5, 1, None, ""), 6: (6, 1, None, "hm"), 7: (4, 3, 4, "yes"), None: (None, None, None, "lost"),
     }
     assert quotations.link_quotations(messages.where("false")).count() == 0
+
+
+def test_replies_to_repeated_texts_stay_in_their_conversation(spark):
+    texts = {  # made up: two conversations with the same answers take turns, a third one repeats them later
+        1: "Printer broken", 2: "Screen broken", 3: "> Printer broken\nRestart it", 4: "> Screen broken\nRestart it",
+        5: "> > Printer broken\n> Restart it\nThanks", 6: "> > Screen broken\n> Restart it\nThanks",
+        7: "Restart it\n\nBye, Ann", 8: "See you\n\nBye, Ann", 9: "> Restart it\n>\n> Bye, Ann\nWhy?", 10: "> See you\nYes",
+    }
+    rows = quotations.link_quotations(spark.createDataFrame(list(texts.items()), "message_id long, text string").repartition(3)).collect()
+    assert {r.message_id: r.reply_to for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: None, 8: None, 9: 7, 10: 8}
+    assert {r.message_id: r.conversation_id for r in rows} == {1: 1, 3: 1, 5: 1, 2: 2, 4: 2, 6: 2, 7: 7, 9: 7, 8: 8, 10: 8}
+
+
+def test_many_copies_of_a_text_are_answered_one_by_one(spark):
+    pairs = [(2 * i + j, text) for i in range(500) for j, text in enumerate(["Same question", "> Same question\nSame answer"])]  # made up
+    rows = quotations.link_quotations(spark.createDataFrame(pairs, "message_id long, text string").repartition(5)).collect()
+    assert all(r.conversation_id == r.message_id // 2 * 2 for r in rows)
