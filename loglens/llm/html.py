@@ -45,6 +45,8 @@ AROUND = (
     "cookie consent notice alert popup modal newsletter subscribe signup login search form comment comments reply discussion disqus "
     "share social related recommended copyright legal pagination tags"
 ).split()
+SURROUNDING = frozenset(AROUND)
+MOST = 0.8  # share of the text that an element must hold to count as the frame of all of it
 PATH, WORDS, HIDDEN = 512, 64, 24
 
 
@@ -65,10 +67,52 @@ def names(tag: str, attributes: str) -> frozenset[str]:
     return frozenset([tag, *WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower())])
 
 
+@dataclass
+class Element:
+    """An element with the place of its parent in the page's list of elements, and the names of its own."""
+
+    tag: str
+    parent: int
+    names: frozenset[str]
+
+
+def frames(elements: list[Element], sizes: list[int]) -> set[int]:
+    """The elements around the page's main text and what surrounds it alike, whose names thus don't tell them apart.
+
+    These are html, body and all that encloses the page's article or main element:
+    the one inside the fewest elements named as surroundings, then the longest. A
+    page without one is framed by the elements that hold most of its text.
+    `sizes` gives the length of the text in each element.
+    """
+    found = {i for i, element in enumerate(elements) if element.tag in ("html", "body")}
+    depth, marked = [0] * len(elements), []
+    for i, element in enumerate(elements[1:], 1):
+        surrounds = not SURROUNDING.isdisjoint(element.names)
+        depth[i] = depth[element.parent] + (surrounds and i not in found)
+        if element.tag in ("article", "main") and sizes[i] and not surrounds:
+            marked.append(i)
+    if not marked:
+        return found | {i for i, size in enumerate(sizes) if size > MOST * sizes[0]}
+
+    def above(i: int) -> set[int]:
+        out = set()
+        while i := elements[i].parent:
+            out.add(i)
+        return out
+
+    first = min(marked, key=lambda i: (depth[i], -sizes[i]))
+    found |= above(first)
+    for i in marked:  # an article that fills the main element
+        if i > first and sizes[i] > MOST * sizes[first] and first in (enclosing := above(i)):
+            found |= enclosing
+    return found
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; unclosed and stray tags are tolerated."""
-    found: list[Block] = []
-    open_tags: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    found: list[tuple[str, int, float]] = []
+    elements = [Element("", 0, frozenset())]
+    open_tags: list[tuple[str, int]] = [("", 0)]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -76,7 +120,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, open_tags[-1][1], min(1.0, linked / len(text))))
+            found.append((text, open_tags[-1][1], min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -107,11 +151,21 @@ def blocks(page: str) -> list[Block]:
         elif tag not in EMPTY:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and open_tags[-1][0] == tag:
                 open_tags.pop()  # its end tag may be left out
-            above, own = open_tags[-1][1], names(tag, attributes)
-            open_tags.append((tag, above if own <= above else above | own))
+            elements.append(Element(tag, open_tags[-1][1], names(tag, attributes)))
+            open_tags.append((tag, len(elements) - 1))
     parts.append(page[at:])
     flush()
-    return found
+
+    sizes = [0] * len(elements)
+    for text, i, _ in found:
+        sizes[i] += len(text)
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
+    around_all, paths = frames(elements, sizes), [frozenset()]
+    for i, element in enumerate(elements[1:], 1):
+        above, own = paths[element.parent], element.names - SURROUNDING if i in around_all else element.names
+        paths.append(above if own <= above else above | own)
+    return [Block(text, paths[i], links) for text, i, links in found]
 
 
 def word_shares(texts: list[str]) -> np.ndarray:
@@ -253,7 +307,7 @@ def own_label(block: Block) -> bool:
 
 
 def varied(page: list[Block], labels: np.ndarray, random: np.random.Generator) -> tuple[list[Block], np.ndarray]:
-    """The page with its content container renamed, and some of its blocks moved into other containers."""
+    """The page with its content container renamed, some of its blocks moved into other containers, and at times a frame with such a name around all."""
     away, labels = frozenset(CONTENT) | frozenset(AROUND), labels.copy()
     new = frozenset(["div", str(random.choice(CONTENT))] if random.random() < 0.7 else ["div"])
     kept = random.random() < 0.5
@@ -264,6 +318,9 @@ def varied(page: list[Block], labels: np.ndarray, random: np.random.Generator) -
         for i in range(start, min(len(page), start + int(random.integers(1, 5)))):
             out[i] = Block(out[i].text, out[i].path | around, out[i].links)
             labels[i] = False
+    if random.random() < 0.2:
+        frame = frozenset(["div", str(random.choice(AROUND))])
+        out = [Block(b.text, b.path | frame, b.links) for b in out]
     return out, labels
 
 

@@ -108,6 +108,17 @@ def test_blocks_of_a_page_with_unclosed_tags():
     assert html.blocks("") == [] and [b.text for b in html.blocks("a < b")] == ["a < b"]
 
 
+@pytest.mark.parametrize("outside", ["{}", "<html class=has-header><body class='right-sidebar'>{}", "<form id=search><div class=header-fixed>{}</div></form>"])
+def test_names_around_the_whole_page_do_not_count(spark, outside):
+    story = "<h1>Made up</h1><p>A story with some words</p>"
+    rest = "<aside><article>Read this too</article></aside><div class=comments><article>Nice story, and a comment longer than it is</article></div>"
+    for page in (f"<nav>Home</nav><article>{story}</article>{rest}", f"<nav>Home</nav><main><div class=sidebar-left><article>{story}</article></div></main>{rest}"):
+        found = html.blocks(outside.format(page))
+        assert [block.text for block in found if html.own_label(block)] == ["Made up", "A story with some words"]
+    plain = spark.createDataFrame([(outside.format(f"<nav>Home</nav><div>{story * 5}</div>"),)], "html string")
+    assert plain.select(html.extract(F.col("html"), None)).first()[0] == "\n".join(["Made up", "A story with some words"] * 5)
+
+
 def test_gradients_of_the_labeller():
     random, labeller = np.random.default_rng(0), html.Labeller(1)
     x = random.normal(0, 0.1, (5, 3, html.PATH + html.WORDS + 2)).astype(np.float32)
