@@ -31,11 +31,15 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
-# Elements whose content is never text of the page.
-UNSEEN = frozenset("script style title textarea noscript template iframe svg math select option button object".split())
+# Elements that hold no other elements: all up to their end tag is their content, and never text of the page.
+RAW = frozenset("script style title textarea iframe".split())
+# Elements with others inside whose content is never text of the page.
+UNSEEN = frozenset("noscript template svg select option button object".split())
 # Elements that do not interrupt a block of text.
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = ("article", "main", "content", "post", "entry", "story", "body-text")
@@ -115,6 +119,7 @@ def blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, int]] = [("", 0)]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    unseen = 0  # place among the open tags of the outermost element whose content is not text of the page
 
     def flush() -> None:
         nonlocal linked
@@ -126,34 +131,52 @@ def blocks(page: str) -> list[Block]:
 
     while match := TOKEN.search(page, at):
         start, end_tag, tag, attributes = match.start(), *match.groups()
-        if start > at:
+        if start > at and not unseen:
             parts.append(page[at:start])
             linked += in_link * (start - at)
         at = match.end()
         if not tag:
             continue
         tag = tag.lower()
-        if tag == "a":
-            in_link = not end_tag
-        if tag in UNSEEN and not end_tag:
+        drawn = tag == "svg" or (unseen and open_tags[unseen][0] == "svg")
+        if drawn and attributes.endswith("/"):
+            continue  # only elements of drawings and formulas can close themselves
+        if tag in RAW and not end_tag:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
         if tag in INLINE:
-            if tag in EMPTY:
+            if tag == "a" and not unseen:
+                in_link = not end_tag
+            if (tag in EMPTY or tag == "mtd") and not unseen:
                 parts.append(" ")
             continue
-        flush()
         if end_tag:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
+            if not unseen or 0 < depth < unseen:
+                flush()
             if depth:
                 del open_tags[depth:]
-        elif tag not in EMPTY:
+                unseen = unseen if depth > unseen else 0
+            continue
+        if unseen and (open_tags[unseen][0] == "option" or open_tags[unseen][0] == tag == "button"):
+            del open_tags[unseen:]  # its end tag may be left out
+            unseen = 0
+        if unseen or tag in UNSEEN:
+            if tag not in EMPTY:
+                if tag == "option" and open_tags[-1][0] == tag:
+                    open_tags.pop()
+                unseen = unseen or len(open_tags)
+                open_tags.append((tag, open_tags[-1][1]))
+            continue
+        flush()
+        if tag not in EMPTY:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and open_tags[-1][0] == tag:
                 open_tags.pop()  # its end tag may be left out
             elements.append(Element(tag, open_tags[-1][1], names(tag, attributes)))
             open_tags.append((tag, len(elements) - 1))
-    parts.append(page[at:])
+    if not unseen:
+        parts.append(page[at:])
     flush()
 
     sizes = [0] * len(elements)

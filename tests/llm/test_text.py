@@ -119,6 +119,16 @@ def test_names_around_the_whole_page_do_not_count(spark, outside):
     assert plain.select(html.extract(F.col("html"), None)).first()[0] == "\n".join(["Made up", "A story with some words"] * 5)
 
 
+def test_text_after_elements_without_end_tag_stays():
+    def texts(page):
+        return [block.text for block in html.blocks(page)]
+
+    assert texts("<p>One<datalist><option>x<option value=y></datalist><p>Two<select><option>z</select> three</p>") == ["One", "Two three"]
+    assert texts("<p>One <svg width='3'/>two <svg><g><path/><text>no</text></g></svg>three<math/> four</p><option>x<p>Five") == ["One two three four", "Five"]
+    assert texts("<p>So <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math> holds<p><button>No<p>no</p></button>End") == ["So x=12 holds", "End"]
+    assert texts("<div><button>No</div>Yes<script>var t = '<p>no'</script>") == ["Yes"]
+
+
 def test_gradients_of_the_labeller():
     random, labeller = np.random.default_rng(0), html.Labeller(1)
     x = random.normal(0, 0.1, (5, 3, html.PATH + html.WORDS + 2)).astype(np.float32)
