@@ -9,6 +9,7 @@ before a full lookback are not forecast.
 Minutes without lines and without any line in their lookback have nothing to
 forecast and are left out. So the series holds at most `lookback_minutes` more
 minutes for each occupied one, however far apart the first and last line are.
+`with_silent_minutes` adds them where every minute is wanted.
 """
 
 from __future__ import annotations
@@ -58,3 +59,29 @@ def volume_forecast(
         )
         .select("window_start", by, "log_count", "forecast", "lower", "upper", "flagged")
     )
+
+
+def with_silent_minutes(forecasts: DataFrame, series: DataFrame, lookback_minutes: int = 15, sigmas: float = 3.0, by: str = "log_level") -> DataFrame:
+    """`forecasts` of `series` and the minutes they leave out, up to the last minute of the whole input.
+
+    The days of each key are dealt over tasks before their minutes are listed, so
+    no row and no task holds the whole span.
+    """
+    end = series.agg(F.max("window_start").alias("_end"))
+    spans = series.groupBy(by).agg((F.min("window_start") + F.make_dt_interval(mins=F.lit(lookback_minutes))).alias("_start")).crossJoin(F.broadcast(end))
+    days = spans.where("_start <= _end").select(
+        by, "_start", "_end", F.explode(F.sequence(F.col("_start").cast("date"), F.col("_end").cast("date"))).alias("_day")
+    )
+    minutes = days.repartition(by, "_day").select(
+        by, "_start", "_end", "_day", F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("_minute")
+    ).withColumn("window_start", F.col("_day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("_minute")))
+    known = forecasts.select(F.col(by).alias("_by"), F.col("window_start").alias("_at"))
+    silent = minutes.where("window_start between _start and _end").join(
+        known, F.col(by).eqNullSafe(F.col("_by")) & (F.col("window_start") == F.col("_at")), "left_anti"
+    )
+    return forecasts.unionByName(
+        silent.select(
+            "window_start", by, F.lit(0).cast("bigint").alias("log_count"), F.lit(0.0).alias("forecast"), F.lit(0.0).alias("lower"),
+            F.lit(float(sigmas)).alias("upper"), F.lit(False).alias("flagged"),
+        )
+    )

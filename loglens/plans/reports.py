@@ -34,6 +34,7 @@ from loglens.operators import (
     sessions,
     trends,
 )
+from loglens.operators.checkpoints import materialize
 from loglens.operators.parse import parse_logs as parse
 from loglens.plans import batch_report, tables
 from loglens.plans.workspace import new_work_dir
@@ -422,8 +423,9 @@ def message_template_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute level volumes against a trailing forecast, with misses flagged."""
-    return forecast.volume_forecast(level_timeline(spark, tables_dir))
+    """Per-minute level volumes, silent minutes included, against a trailing forecast, with misses flagged."""
+    series = materialize(level_timeline(spark, tables_dir))
+    return forecast.with_silent_minutes(forecast.volume_forecast(series), series)
 
 
 def app_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_forecast_watches_a_level_that_falls_silent(spark):
     assert not out["INFO", T + dt.timedelta(minutes=39)].flagged
 
 
+def test_every_silent_minute_can_be_listed(spark):
+    rows = [(T, "FATAL", 1), (T + dt.timedelta(days=2), "FATAL", 1), (T + dt.timedelta(days=2, minutes=5), "INFO", 1)]
+    series = spark.createDataFrame(rows, "window_start timestamp_ntz, log_level string, log_count bigint")
+    out = forecast.with_silent_minutes(forecast.volume_forecast(series), series).collect()
+    assert sorted(r.window_start for r in out) == [T + dt.timedelta(minutes=m) for m in range(15, 2 * 1440 + 6)]
+    assert {(r.log_count, r.forecast, r.upper) for r in out if r.window_start < T + dt.timedelta(days=2) and r.forecast == 0} == {(0, 0.0, 3.0)}
+
+
 def test_outcome_model_learns_a_clear_signal(spark):
     rnd = random.Random(11)
     lines, runs = [], []
