@@ -382,9 +382,14 @@ def train(pages: list[str], copies: int = 4, epochs: int = 5, rate: float = 0.01
 
 
 def train_on(pages: DataFrame, html: str = "html", sample: int = 300, longest: int = 200_000, seed: int = 5) -> Labeller | None:
-    """Train on a random sample of at most `sample` pages of up to `longest` characters each."""
-    usable = pages.where(F.length(html).between(1, longest)).select(F.col(html).alias("html"))
-    drawn = usable.orderBy(F.rand(seed)).limit(sample)
+    """Train on a random sample of at most `sample` different pages of up to `longest` characters each.
+
+    The pages with the smallest hashes are drawn. Only hashes are compared to find
+    them, so that no other page leaves its task.
+    """
+    usable = pages.where(F.length(html).between(1, longest)).select(F.xxhash64(F.lit(seed), html).alias("draw"), F.col(html).alias("html"))
+    last = usable.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    drawn = usable.where(F.col("draw") <= F.lit(last)).groupBy("draw").agg(F.min("html").alias("html")).orderBy("draw")
     return train([row.html for row in drawn.collect()], seed=seed)
 
 

@@ -9,18 +9,18 @@ the lowest confidence at which a prediction is still trusted comes from there to
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)
 MULTIPLIER = np.uint32(2654435761)  # Knuth's multiplicative hash
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 

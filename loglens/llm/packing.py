@@ -12,10 +12,12 @@ which ranks of each length go where, and a join sends every piece to its place.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +45,17 @@ class ByteTokenizer:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.full.no_truncation()
-        self.full.no_padding()
-        self.special = [token.content for token in self.full.get_added_tokens_decoder().values()]
+        self.file = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.file, encoding="utf-8") as stored:
+            self.special = [token["content"] for token in json.load(stored)["added_tokens"]]
+
+    @cached_property
+    def full(self) -> Tokenizer:
+        """The tokenizer itself, loaded for the first text that needs it."""
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, text: str) -> list[int]:
         if any(token in text for token in self.special):

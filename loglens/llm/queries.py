@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, exact_dedup, html, languages, packing, simhash, substrings, topk, warc
+from loglens.llm import (
+    alignment, bpe, collocations, exact_dedup, html, languages, packing, simhash, substrings, token_counts, topk, warc,
+)
 from loglens.sources.tables import table_path
 
 
@@ -34,7 +36,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2048 tokens."""
-    return packing.pack(texts(spark, tables_dir), capacity=2048).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(texts(spark, tables_dir), capacity=2048).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +53,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its record in the archives describes it."""
-    return warc.archive_pages(spark.read.parquet(table_path(tables_dir, "pages"))).drop("payload")
+    return warc.archive_pages(spark.read.parquet(table_path(tables_dir, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +87,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document, and the document that stays."""
     return exact_dedup.label_copies(texts(spark, tables_dir)).drop("text")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most strongly bound phrases of each language."""
+    return collocations.collocations(spark.read.parquet(table_path(tables_dir, "documents")).select("text", "lang"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match over every document."""
+    return alignment.align(texts(spark, tables_dir)).drop("text")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and token count of every document, and whether it has more than 4096 tokens."""
+    counted = texts(spark, tables_dir).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts.count_tokens(F.col("text")).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)

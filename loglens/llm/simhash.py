@@ -122,7 +122,7 @@ def links(prints: DataFrame, max_bits: int, dense: int = 1000) -> DataFrame:
 
 
 def grouped(docs: DataFrame, fingerprint_column: str, doc_id: str, max_bits: int, dense: int) -> DataFrame:
-    """`doc, row, print, component, keep`: each row of `docs` with its group and the row that stands for it."""
+    """`doc, name, smallest`: each row of `docs`, its own name, and that of the row that stands for its group."""
     rows = written(
         docs.select(
             packed(docs).alias("doc"),
@@ -132,12 +132,14 @@ def grouped(docs: DataFrame, fingerprint_column: str, doc_id: str, max_bits: int
         ),
         "fingerprints",
     )
-    prints = written(rows.groupBy("print").agg(F.min("name").alias("name")), "distinct-fingerprints")
+    named = rows.where("print is not null")
+    prints = written(named.groupBy("print").agg(F.min("name").alias("name")), "distinct-fingerprints")
     edges = links(prints.select("print"), max_bits, dense)
     groups = connected_components(edges).select(F.col("host").alias("print"), F.col("component").alias("group"))
     members = prints.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     smallest = members.groupBy("group").agg(F.min("name").alias("smallest"))
-    return rows.join(members.select("print", "group").join(smallest, "group"), "print")
+    labelled = named.join(members.select("print", "group").join(smallest, "group"), "print").select("doc", "name", "smallest")
+    return labelled.unionByName(rows.where("print is null").select("doc", "name", F.col("name").alias("smallest")))
 
 
 def label_near_copies(
@@ -148,8 +150,9 @@ def label_near_copies(
     Rows are linked when their fingerprints differ in at most `max_bits` (1 to 3)
     bits; `component_id` is the smallest id reachable over such links, the row's
     own included (null only if no row there has an id). One row per component is
-    `kept`: one with that id. Rows with fingerprint 0 are linked like any others.
-    An empty table gives an empty result.
+    `kept`: one with that id. Rows with fingerprint 0 are linked like any others; a
+    row without fingerprint is a component of its own. An empty table gives an empty
+    result. Input columns named like a result are replaced by it.
     """
     labelled = grouped(docs, fingerprint_column, doc_id, max_bits, dense)
     return unpacked(

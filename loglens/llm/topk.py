@@ -100,8 +100,11 @@ def top_k(vectors: DataFrame, is_query: Column, vector: str = "vector", vec_id:
     asked = rows.where("asks").select(
         "id", "row", "vector", F.pmod(spread, F.lit(groups)).alias("group"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     )
+    # the indexed side gets columns of its own, or Spark drops those that the other side doesn't need
     indexed = rows.select(
-        "id", "row", "vector", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.pmod(spread, F.lit(blocks)).alias("block")
+        *[F.col(name).alias(name) for name in ("id", "row", "vector")],
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
+        F.pmod(spread, F.lit(blocks)).alias("block"),
     )
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:

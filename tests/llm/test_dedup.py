@@ -135,3 +135,9 @@ def test_text_without_repeats_keeps_whole_characters_and_nulls(spark):
     docs = documents(spark, [None, shared + "é", shared + "ê", "short"])
     found = {row.doc_id: row.text for row in substrings.without_repeats(docs, length=12).collect()}
     assert found == {0: None, 1: "", 2: "", 3: "short"} or found == {0: None, 1: "é", 2: "", 3: "short"}
+
+
+def test_rows_without_fingerprint_stay_alone(spark):
+    rows = spark.createDataFrame([(1, None), (2, 5), (3, 4), (4, None)], "doc_id long, fingerprint long")
+    found = {row.doc_id: (row.component_id, row.kept) for row in simhash.label_near_copies(rows).collect()}
+    assert found == {1: (1, True), 2: (2, True), 3: (2, False), 4: (4, True)}

@@ -34,6 +34,13 @@ def test_top_k_of_few_vectors_of_different_lengths(spark):
     assert topk.top_k(docs.where("false"), F.lit(True)).count() == 0
 
 
+def test_parts_of_a_top_k_result_can_be_read_alone(spark):
+    docs = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<long>")
+    found = topk.top_k(docs, F.col("vec_id") == 2, k=3)
+    assert found.count() == 3
+    assert sorted(row.score for row in found.select("score").collect()) == [55, 57, 59]
+
+
 PAGES = [
     (5, "http://www.example.com/a?b=1", "<p>é</p>"), (2, "http://example.com/", "<p>é</p>"), (9, None, None), (4, "not a url\r\n", ""),
     (7, "http://www.example.com/a?b=1", "other\r\n\r\nWARC/1.1\r\n"), (7, "http://www.example.com/a?b=1", "other\r\n\r\nWARC/1.1\r\n"), (8, "http://[bad", "x" * 100_000),

@@ -93,6 +93,9 @@ def test_texts_without_letters_and_tables_without_labels(spark):
     assert languages.train(docs) is None
     found = docs.select(languages.predict(F.col("text"), None).alias("found")).select("found.*").collect()
     assert {(row.lang, row.score, row.rejected) for row in found} == {("und", 0.0, True)}
+    model = languages.LanguageModel(["en"], np.zeros((languages.BUCKETS, 1)), np.zeros(1))
+    numerals = spark.createDataFrame([("12 ½ 3",), ("²",), ("Ⅷ",), ("² é",)], "text string")
+    assert [row.found.lang for row in numerals.select(languages.predict(F.col("text"), model).alias("found")).collect()] == ["und"] * 3 + ["en"]
 
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav>
