@@ -13,9 +13,9 @@ all links that it holds, so that a link found in every text travels once per blo
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
@@ -35,15 +35,8 @@ LINKS = 1 << 20  # different links of texts that make a block
 RIGHT = 1 << 32  # a link is the left id times this, plus the right id
 
 
-@dataclass
-class Window:
-    """Aligned tokens between two anchors; `links` and `times` are arrays of 64-bit integers as bytes."""
-
-    groups: int
-    total: int
-    text: str
-    links: bytes
-    times: bytes
+# Groups, links, ids as text, and the different links with their numbers as bytes of 64-bit integers.
+Window = tuple[int, int, str, bytes, bytes]
 
 
 class Aligner:
@@ -52,68 +45,87 @@ class Aligner:
     def __init__(self, folder: str):
         self.left = once_per_process(("byte_bpe_50k", folder), lambda: ByteTokenizer(folder)).fast
         self.right = SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
-        self.left_bytes = [self.left.decode_single_token_bytes(i) for i in range(self.left.n_vocab)]
-        self.right_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.right.is_byte(i) else piece.replace(MARK, " ").encode()
-            for i, piece in enumerate(map(self.right.id_to_piece, range(len(self.right))))
+        left = [self.left.decode_single_token_bytes(i) for i in range(self.left.n_vocab)]
+        right = [
+            b"?" if self.right.is_byte(i) else self.right.id_to_piece(i).replace(MARK, " ").encode() for i in range(len(self.right))
         ]
-        self.left_size, self.right_size = (np.array([len(t) for t in tokens]) for tokens in (self.left_bytes, self.right_bytes))
-        self.left_marked, self.right_marked = (
-            np.array([t.startswith(b" ") for t in tokens]) for tokens in (self.left_bytes, self.right_bytes)
-        )
-        self.known: dict[tuple[bytes, bytes], Window] = {}
+        self.left_sizes, self.right_sizes = list(map(len, left)), list(map(len, right))
+        self.left_size, self.right_size = np.array(self.left_sizes), np.array(self.right_sizes)
+        self.left_marked, self.right_marked = (np.array([token.startswith(b" ") for token in tokens]) for tokens in (left, right))
+        self.known: dict[bytes, Window] = {}
         self.size = 0
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of both vocabularies, or None if one doesn't give the text back."""
+        """Ids of both vocabularies, or None if the pieces don't give the text back.
+
+        Both keep every byte, but for a mark that the text itself spells out: its
+        piece stands for a space, which is shorter.
+        """
         marked = " " + text
-        data = marked.encode()
-        left, right = self.left.encode_ordinary(marked), self.right.encode(text)
-        if b"".join(map(self.right_bytes.__getitem__, right)) != data or b"".join(map(self.left_bytes.__getitem__, left)) != data:
+        right = np.array(self.right.encode(text), np.int32)
+        if self.right_size[right].sum() != len(marked.encode()):
             return None
-        return np.array(left, np.int32), np.array(right, np.int32)
-
-    def window(self, left: bytes, right: bytes) -> Window:
-        """Groups and links between the tokens of a window."""
-        a, b = np.frombuffer(left, np.int32), np.frombuffer(right, np.int32)
-        _, i, j = np.intersect1d(np.cumsum(self.left_size[a]), np.cumsum(self.right_size[b]), assume_unique=True, return_indices=True)
-        ids_a, ids_b = a.tolist(), b.tolist()
-        links: Counter[int] = Counter()
-        texts, total, from_a, from_b = [], 0, 0, 0
-        for to_a, to_b in zip((i + 1).tolist(), (j + 1).tolist()):
-            group_a, group_b = ids_a[from_a:to_a], ids_b[from_b:to_b]
-            texts.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
-            total += len(group_a) * len(group_b)
-            times_b = Counter(group_b)
-            for x, n in Counter(group_a).items():
-                for y, m in times_b.items():
-                    links[x * RIGHT + y] += n * m
-            from_a, from_b = to_a, to_b
-        return Window(
-            len(texts), total, ";".join(texts),
-            np.fromiter(links.keys(), np.int64, len(links)).tobytes(), np.fromiter(links.values(), np.int64, len(links)).tobytes(),
-        )
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> list[Window]:
+        return np.array(self.left.encode_ordinary(marked), np.int32), right
+
+    def window(self, ids: bytes) -> Window:
+        """Groups and links between the tokens of a window, its left ids followed by its right ones."""
+        tokens = list(memoryview(ids).cast("i"))
+        right = [~token for token in tokens if token < 0]
+        left = tokens[: len(tokens) - len(right)]
+        links, times, texts, total, i, j = [], [], [], 0, 0, 0
+        while i < len(left):
+            x, y = left[i], right[j]
+            ahead = self.left_sizes[x] - self.right_sizes[y]
+            i, j = i + 1, j + 1
+            if not ahead:
+                texts.append(f"{x}|{y}")
+                links.append(x * RIGHT + y)
+                times.append(1)
+                total += 1
+                continue
+            from_i, from_j = i - 1, j - 1
+            while ahead:  # the side that is behind takes its next token
+                if ahead < 0:
+                    ahead += self.left_sizes[left[i]]
+                    i += 1
+                else:
+                    ahead -= self.right_sizes[right[j]]
+                    j += 1
+            group, other = left[from_i:i], right[from_j:j]
+            texts.append(",".join(map(str, group)) + "|" + ",".join(map(str, other)))
+            total += len(group) * len(other)
+            tally = Counter(other) if len(other) > 1 else {other[0]: 1}
+            for x, n in (Counter(group) if len(group) > 1 else {group[0]: 1}).items():
+                links.extend([x * RIGHT + y for y in tally])
+                times.extend([n * m for m in tally.values()])
+        return len(texts), total, ";".join(texts), array("q", links).tobytes(), array("q", times).tobytes()
+
+    def windows(self, left: np.ndarray, right: np.ndarray) -> list[Window]:
         """The text's windows in order, each aligned once."""
-        size_a, size_b = self.left_size[a], self.right_size[b]
-        marked_a, marked_b = np.flatnonzero(self.left_marked[a]), np.flatnonzero(self.right_marked[b])
+        marked_left, marked_right = np.flatnonzero(self.left_marked[left]), np.flatnonzero(self.right_marked[right])
+        size_left, size_right = self.left_size[left], self.right_size[right]
         _, i, j = np.intersect1d(
-            (np.cumsum(size_a) - size_a)[marked_a], (np.cumsum(size_b) - size_b)[marked_b], assume_unique=True, return_indices=True
+            (np.cumsum(size_left) - size_left)[marked_left], (np.cumsum(size_right) - size_right)[marked_right],
+            assume_unique=True, return_indices=True,
         )
         # the space before the text begins a marked token of both, so the first anchor is the start
-        cuts_a, cuts_b = (4 * np.append(marked_a[i], len(a))).tolist(), (4 * np.append(marked_b[j], len(b))).tolist()
-        data_a, data_b = a.tobytes(), b.tobytes()
-        found = []
-        for k in range(len(cuts_a) - 1):
-            ids = data_a[cuts_a[k] : cuts_a[k + 1]], data_b[cuts_b[k] : cuts_b[k + 1]]
-            window = self.known.get(ids)
-            if window is None:
-                self.known[ids] = window = self.window(*ids)
-                self.size += (len(ids[0]) + len(ids[1])) // 4
-            found.append(window)
+        cut_left, cut_right = np.append(marked_left[i], len(left)), np.append(marked_right[j], len(right))
+        # each window's left ids, then its right ones, told apart by their sign
+        ids = np.empty(len(left) + len(right), np.int32)
+        ids[np.arange(len(left)) + np.repeat(cut_right[:-1], np.diff(cut_left))] = left
+        ids[np.arange(len(right)) + np.repeat(cut_left[1:], np.diff(cut_right))] = ~right
+        data, cuts = ids.tobytes(), (4 * (cut_left + cut_right)).tolist()
+        keys = [data[a:b] for a, b in zip(cuts, cuts[1:])]
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
+        found = list(map(self.known.get, keys))
+        if None in found:
+            for k, key in enumerate(keys):
+                if found[k] is None:
+                    if key not in self.known:
+                        self.known[key] = self.window(key)
+                        self.size += len(key) // 4
+                    found[k] = self.known[key]
         return found
 
 
@@ -126,14 +138,12 @@ def aligned(aligner: Aligner, text: str | None) -> dict:
     ids = aligner.tokens(text) if text else None
     if ids is None:
         return NOTHING
-    windows = aligner.windows(*ids)
-    links, place = np.unique(np.frombuffer(b"".join([w.links for w in windows]), np.int64), return_inverse=True)
-    times = np.bincount(place, np.frombuffer(b"".join([w.times for w in windows]), np.int64))
+    groups, totals, texts, held, numbers = zip(*aligner.windows(*ids))
+    links, place = np.unique(np.frombuffer(b"".join(held), np.int64), return_inverse=True)
     return {
-        "n_a": len(ids[0]), "n_b": len(ids[1]),
-        "n_groups": sum([w.groups for w in windows]), "n_links": sum([w.total for w in windows]),
-        "groups_sha256": sha256(";".join([w.text for w in windows]).encode()).hexdigest(),
-        "links": links, "times": times.astype(np.int64),
+        "n_a": len(ids[0]), "n_b": len(ids[1]), "n_groups": sum(groups), "n_links": sum(totals),
+        "groups_sha256": sha256(";".join(texts).encode()).hexdigest(),
+        "links": links, "times": np.bincount(place, np.frombuffer(b"".join(numbers), np.int64)).astype(np.int64),
     }
 
 
