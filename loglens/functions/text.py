@@ -7,6 +7,7 @@ functions), evaluated in the JVM per row with no Python round trip.
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ LOGGER_PATTERN = rf"^({DOTTED_NAME}): "
 # Targets of failed connections, up to the next ':', '/' or white space.
 CONNECTION_TARGET_PATTERN = r"(?:Connection refused to |Retrying connect to server: )([^:/\s]+)"
 
+# A stated duration: up to 12 digits, at most one space and the unit, not part of a longer word or number.
+DURATION_PATTERN = r"(?<![A-Za-z0-9_.])([0-9]{1,12}) ?(ms|seconds)(?![A-Za-z0-9_])"
+
 TEMPLATE_MASK = "<*>"
 
 
@@ -88,6 +92,17 @@ def host_key(host_col: Column) -> Column:
     return F.btrim(F.lower(host_col), F.lit(" "))
 
 
+def machine(host_col: Column) -> Column:
+    """Host name for comparing hosts: ASCII letters lower-cased, ASCII spaces around it trimmed."""
+    return F.btrim(F.translate(host_col, ascii_uppercase, ascii_lowercase), F.lit(" "))
+
+
+def duration_ms(message_col: Column) -> Column:
+    """The first duration that the message states in 'ms' or 'seconds', in milliseconds, else NULL."""
+    number = F.regexp_extract(message_col, DURATION_PATTERN, 1).try_cast("bigint")
+    return number * F.when(F.regexp_extract(message_col, DURATION_PATTERN, 2) == "ms", 1).otherwise(1000)
+
+
 def words(message_col: Column) -> Column:
     """Lower-cased runs of Unicode letters of at least three characters."""
     runs = F.regexp_extract_all(message_col, F.lit(r"(\p{L}+)"), 1)

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.text import duration_ms, template
 from loglens.functions.timefn import hour_start, minute_bucket, seconds_between
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
+# Size parameter of the mergeable quantile sketches; rank errors stay near 0.2%.
+QUANTILE_SKETCH_SIZE = 1600
 # Accuracy of percentile_approx: rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -30,18 +33,41 @@ def distinct_hosts_per_minute(logs: DataFrame) -> DataFrame:
     return approx_distinct(rows, ["window_start"], "host", "approx_hosts")
 
 
-def heavy_hitters(logs: DataFrame, col: str = "message", support: float = 0.0075) -> DataFrame:
-    """Values holding at least `support` of all rows, with their counts.
+def heavy_hitters(logs: DataFrame, col: str = "message", support: float = 0.0075, counters: int = 50_000) -> DataFrame:
+    """Values holding about `support` of all rows or more, with their estimated counts.
 
-    Counting is a partial + final aggregation (each task keeps one counter per
-    value it saw, spilling when needed); the row total is a scalar subquery
-    over the same counts. Counts are exact, which is within
-    any relative error bound.
+    Every task keeps a frequent-items sketch of at most `counters` values, however
+    many there are, and only the sketches are merged, so no value is shuffled by
+    itself. An estimate is off by at most a few of the rows that each counter stands
+    for: with the defaults well under 0.02% of all rows, which is under 5% of
+    the count of any value that holds at least 0.5%.
     """
-    counts = logs.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") >= F.lit(support) * total).select(
-        col, F.col("_n").cast("double").alias("est_count")
+    most = int(1 / support)
+    found = logs.agg(F.expr(f"approx_top_k(`{col}`, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("_n"))
+    return found.select(F.inline("top"), "_n").where(F.col("count") >= F.lit(support) * F.col("_n")).select(
+        F.col("item").alias(col), F.col("count").cast("double").alias("est_count")
+    )
+
+
+def operation_durations(logs: DataFrame) -> DataFrame:
+    """Per hour and message template, how long the operations took that messages tell of.
+
+    `operations`, `mean_ms` and `max_ms` are exact. `p95_ms` comes from a quantile
+    sketch of bounded size per group, whose rank is off by well under 1%. Sketches of
+    the same template merge, so an hour with most of the lines is no single task.
+    """
+    stated = logs.where(F.col("ts").isNotNull()).select(
+        hour_start(F.col("ts")).alias("hour_start"), template(F.col("message")).alias("template"), duration_ms(F.col("message")).alias("ms")
+    )
+    return (
+        stated.where(F.col("ms").isNotNull())
+        .groupBy("hour_start", "template")
+        .agg(
+            F.count(F.lit(1)).alias("operations"), F.avg("ms").alias("mean_ms"), F.max("ms").alias("max_ms"),
+            F.kll_sketch_agg_bigint("ms", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .select("hour_start", "template", "operations", "mean_ms", "max_ms",
+                F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.95)).cast("double").alias("p95_ms"))
     )
 
 

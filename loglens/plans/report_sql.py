@@ -516,3 +516,45 @@ named AS (SELECT *, CASE WHEN count(*) OVER (PARTITION BY cluster) = 1 THEN temp
 SELECT cluster_template, count(*) AS templates, CAST(sum(log_count) AS BIGINT) AS log_count, min(example) AS example
 FROM named GROUP BY 1"""
 )
+
+_TEMPLATE = "regexp_replace(message, '[^\\t\\n\\x0B\\f\\r ]*[0-9][^\\t\\n\\x0B\\f\\r ]*', '<*>', 'g')"
+_MACHINE = "trim(translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')"
+
+# Every error is compared with every warning of its host; an error counts once per warning template.
+ERROR_PRECURSORS_SQL = _with_parsed(
+    f""", l AS (SELECT row_number() OVER () AS id, {_MACHINE} AS host, ts, log_level, {_TEMPLATE} AS template
+       FROM parsed WHERE host IS NOT NULL AND ts IS NOT NULL),
+errors AS (SELECT * FROM l WHERE log_level IN ('ERROR', 'FATAL')),
+warnings AS (SELECT DISTINCT host, ts, template FROM l WHERE log_level = 'WARN'),
+pairs AS (SELECT DISTINCT w.template AS w, e.template AS e, e.id FROM errors e JOIN warnings w
+          ON e.host = w.host AND w.ts BETWEEN e.ts - INTERVAL 60 SECOND AND e.ts - INTERVAL 1 SECOND),
+usual AS (SELECT w, count(*) / (SELECT count(*) FROM errors) AS usual_share FROM pairs GROUP BY w),
+kinds AS (SELECT template AS e, count(*) AS error_lines FROM errors GROUP BY ALL)
+SELECT w AS warning_template, e AS error_template, count(*) AS preceded_errors, error_lines,
+       count(*) / error_lines AS share, usual_share, count(*) / error_lines / usual_share AS lift
+FROM pairs JOIN usual USING (w) JOIN kinds USING (e) GROUP BY w, e, error_lines, usual_share"""
+)
+
+INCIDENT_REPORT_SQL = _with_parsed(
+    f""", bursts AS ({ERROR_BURSTS_SQL}),
+errors AS (SELECT *, {_TEMPLATE} AS template, {APP_ID_EXPR} AS app_id FROM parsed WHERE log_level = 'ERROR' AND ts IS NOT NULL),
+placed AS (SELECT e.*, burst_start, burst_end FROM errors e LEFT JOIN bursts ON ts >= burst_start AND ts < burst_end),
+outside AS (SELECT template, count(*) AS n FROM placed WHERE burst_start IS NULL GROUP BY ALL),
+kinds AS (SELECT burst_start, burst_end, template, count(*) AS log_count, min(ts) AS first_ts,
+                 count(DISTINCT host) AS host_count, count(DISTINCT app_id) AS app_count
+          FROM placed WHERE burst_start IS NOT NULL GROUP BY ALL)
+SELECT k.*, log_count / sum(log_count) OVER (PARTITION BY burst_start) AS burst_share,
+       coalesce(n, 0) / nullif((SELECT sum(n) FROM outside), 0) AS usual_share
+FROM kinds k LEFT JOIN outside USING (template)"""
+)
+
+# For every period between two changes of a queue, the applications that run throughout it.
+QUEUE_LOAD_SQL = f"""
+WITH runs AS (SELECT trim(lower(queue), ' ') AS queue, submitted_at, finished_at, containers FROM ({APP_RUN_LATEST_SQL})
+              WHERE finished_at IS NULL OR finished_at > submitted_at),
+changes AS (SELECT queue, submitted_at AS moment FROM runs UNION SELECT queue, finished_at FROM runs WHERE finished_at IS NOT NULL),
+periods AS (SELECT queue, moment AS period_start, lead(moment) OVER (PARTITION BY queue ORDER BY moment) AS period_end FROM changes)
+SELECT queue, period_start, period_end, count(*) AS running_apps, CAST(sum(containers) AS BIGINT) AS running_containers
+FROM periods JOIN runs USING (queue)
+WHERE submitted_at <= period_start AND (finished_at IS NULL OR finished_at > period_start) GROUP BY ALL
+"""

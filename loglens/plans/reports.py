@@ -27,9 +27,11 @@ from loglens.operators import (
     forecast,
     frequency,
     graph,
+    incidents,
     inventory,
     outcomes,
     quality,
+    queues,
     search,
     sessions,
     trends,
@@ -213,6 +215,16 @@ def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.bursts(high)
 
 
+def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of error each burst consists of, and whom they touch."""
+    return incidents.incident_report(logs(spark, tables_dir), error_bursts(spark, tables_dir))
+
+
+def error_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which warnings come within a minute before which errors on the same host."""
+    return incidents.error_precursors(logs(spark, tables_dir))
+
+
 def rolling_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(minute, level) counts far from the trailing half-hour baseline."""
     return anomalies.rolling_anomalies(level_timeline(spark, tables_dir))
@@ -349,6 +361,11 @@ def user_app_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apps.user_app_outcomes(apps.latest_app_runs(read_app_runs(spark, tables_dir)))
 
 
+def queue_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications and containers running in each queue, from change to change."""
+    return queues.queue_load(apps.latest_app_runs(read_app_runs(spark, tables_dir)))
+
+
 def app_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each application's state with its log volume and errors."""
     latest = apps.latest_app_runs(read_app_runs(spark, tables_dir))
@@ -383,6 +400,11 @@ def shipping_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.shipping_lag_quantiles(logs(spark, tables_dir))
 
 
+def operation_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Durations that messages state, per hour and kind of message."""
+    return approx.operation_durations(logs(spark, tables_dir))
+
+
 def sample_lines_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About a thousand random lines of each level (all lines of rarer levels)."""
     return approx.stratified_sample(logs(spark, tables_dir))

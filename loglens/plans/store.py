@@ -66,6 +66,11 @@ class VersionedTable:
         """Folder of one named part inside a version."""
         return f"{self._version_dir(version)}/{part}"
 
+    def remove(self, version: int) -> None:
+        """Delete a version that the caller wrote itself and that no reader needs any more."""
+        fs, p = _fs(self.spark, self._version_dir(version))
+        fs.delete(p, True)
+
     def commit(self, version: int) -> None:
         """Mark `version` complete; call after all its parts are written."""
         fs, p = _fs(self.spark, f"{self._version_dir(version)}/{_MARKER}")

@@ -26,6 +26,7 @@ from loglens.sources.tables import LIVE_LINES_SCHEMA
 from loglens.streaming import alerts, counts
 from loglens.streaming.anomalies import FLAG_SCHEMA, anomaly_sink
 from loglens.streaming.host_sessions import host_session_sink, read_sessions
+from loglens.streaming.new_errors import new_error_sink, read_new_errors
 from loglens.streaming.resends import resend_filter_sink
 from loglens.streaming.sinks import (
     read_last_snapshot,
@@ -206,6 +207,16 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, f"{work}/table")
 
 
+def stream_new_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert for each kind of error, from the first line of the feed that showed it."""
+    work = new_work_dir(spark, "stream_new_errors")
+    writer = stream_live_lines(spark, tables_dir).writeStream.foreachBatch(
+        new_error_sink(f"{work}/alerts", f"{work}/known")
+    )
+    run_until_caught_up(writer, f"{work}/checkpoint")
+    return read_new_errors(spark, f"{work}/alerts")
+
+
 def stream_host_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-host activity sessions kept current batch by batch over the whole feed."""
     work = new_work_dir(spark, "stream_host_sessions")

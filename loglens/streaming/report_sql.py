@@ -76,3 +76,10 @@ SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*) AS log_c
        count(*) FILTER (WHERE log_level IN ('ERROR', 'FATAL')) AS error_count
 FROM numbered GROUP BY host, sn"""
 )
+
+STREAM_NEW_ERRORS_SQL = _with_parsed(
+    """, errors AS (SELECT *, regexp_replace(message, '[^\\t\\n\\x0B\\f\\r ]*[0-9][^\\t\\n\\x0B\\f\\r ]*', '<*>', 'g') AS template
+       FROM parsed WHERE log_level IN ('ERROR', 'FATAL'))
+SELECT template, seq, arrived_at, host, log_level, message FROM errors
+QUALIFY row_number() OVER (PARTITION BY template ORDER BY seq) = 1"""
+)
