@@ -21,6 +21,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # many small stores would reserve more than they hold
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",  # all stores of an executor share this much
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
 
@@ -41,27 +43,20 @@ def seen_content(spark: SparkSession, path: str, id_type: str) -> DataFrame:
     later batches only ever raise a digest's values, so the largest are the last.
     """
     work = new_folder(spark, "seen")
-    arriving = spark.readStream.schema(f"digest binary, id {id_type}, row long").parquet(path)
+    session = spark.newSession()  # its settings don't touch other queries of the caller
+    for key, value in {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"), **STATE_ON_DISK}.items():
+        session.conf.set(key, value)
+    arriving = session.readStream.schema(f"digest binary, id {id_type}, row long").parquet(path)
     state = arriving.groupBy("digest").agg(
         F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("copies")
     )
-    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
-    try:  # the query copies the session's settings when it starts
-        for key, value in STATE_ON_DISK.items():
-            spark.conf.set(key, value)
-        query = (
-            state.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{work}/state")
-            .trigger(availableNow=True)
-            .foreachBatch(lambda new, n: new.write.mode("overwrite").parquet(f"{work}/out/batch={n}"))
-            .start()
-        )
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    query = (
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{work}/state")
+        .trigger(availableNow=True)
+        .foreachBatch(lambda new, n: new.write.mode("overwrite").parquet(f"{work}/out/batch={n}"))
+        .start()
+    )
     query.awaitTermination()
     return (
         spark.read.schema(state.schema).parquet(f"{work}/out")

@@ -46,8 +46,9 @@ class LanguageModel:
     trusted: float = 0.0
 
     def logits(self, text: str) -> np.ndarray:
-        grams = subwords(text)
-        return self.scores.take(grams, axis=0).mean(axis=0) + self.bias
+        # as many counts as there are buckets, however long the text
+        counts = np.bincount(subwords(text), minlength=BUCKETS)
+        return counts @ self.scores / counts.sum() + self.bias
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         scaled = logits / self.temperature
