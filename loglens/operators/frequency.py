@@ -10,25 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import text as tx
 
 
-def level_counts(logs: DataFrame, by: Sequence[str] = ("log_level",)) -> DataFrame:
-    """Rows per distinct value of `by`, as `log_count`."""
-    return logs.groupBy(*by).agg(F.count(F.lit(1)).alias("log_count"))
+def line_count(weight: str | None = None) -> Column:
+    """Number of lines as `log_count`: the rows, or the sum of a count column if rows are counts already."""
+    n = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    return n.alias("log_count")
 
 
-def top_messages(logs: DataFrame, k: int = 10, level: str | None = None) -> DataFrame:
+def level_counts(logs: DataFrame, by: Sequence[str] = ("log_level",), weight: str | None = None) -> DataFrame:
+    """Lines per distinct value of `by`, as `log_count`; `weight` as in `line_count`."""
+    return logs.groupBy(*by).agg(line_count(weight))
+
+
+def top_messages(logs: DataFrame, k: int = 10, level: str | None = None, weight: str | None = None) -> DataFrame:
     """The k most frequent exact messages, ties broken by message.
 
-    `level` keeps only rows of exactly that level before counting.
+    `level` keeps only rows of exactly that level before counting; `weight` as in `line_count`.
     """
     if level is not None:
         logs = logs.where(F.col("log_level") == level)
-    counts = level_counts(logs, by=("message",))
+    counts = level_counts(logs, by=("message",), weight=weight)
     return counts.orderBy(F.desc("log_count"), F.asc("message")).limit(k)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import FAILURE_PATTERNS, contains_ignoring_ascii_case
+from loglens.operators.frequency import line_count
 
 
 def search(logs: DataFrame, phrase: str) -> DataFrame:
@@ -20,9 +21,9 @@ def search(logs: DataFrame, phrase: str) -> DataFrame:
     return logs.where(contains_ignoring_ascii_case(F.col("message"), phrase))
 
 
-def match_count(logs: DataFrame, phrase: str) -> DataFrame:
-    """One row, `log_count`: the number of records matching `phrase` (0 if none)."""
-    return search(logs, phrase).agg(F.count(F.lit(1)).alias("log_count"))
+def match_count(logs: DataFrame, phrase: str, weight: str | None = None) -> DataFrame:
+    """One row, `log_count`: the number of lines matching `phrase` (0 if none); `weight` as in `line_count`."""
+    return search(logs, phrase).agg(line_count(weight)).fillna(0)
 
 
 def match_patterns(

@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 
 from loglens.functions.parsing import LEVELS
 from loglens.functions.timefn import MINUTE, hour_start, minute_bucket
+from loglens.operators.frequency import line_count
 
 ERROR_LEVELS = ("ERROR", "FATAL")
 
 
 def timeline(
-    logs: DataFrame, every: str = MINUTE, by: Sequence[str] = ("log_level",)
+    logs: DataFrame, every: str = MINUTE, by: Sequence[str] = ("log_level",), weight: str | None = None
 ) -> DataFrame:
-    """Rows per (bucket, *by): `window_start, window_end, *by, log_count`.
+    """Lines per (bucket, *by): `window_start, window_end, *by, log_count`.
 
-    Untimed records fall in no bucket.
+    Untimed records fall in no bucket. `weight` names a count column if rows are counts already.
     """
     return (
         logs.where(F.col("ts").isNotNull())
         .groupBy(minute_bucket(F.col("ts"), every).alias("w"), *by)
-        .agg(F.count(F.lit(1)).alias("log_count"))
+        .agg(line_count(weight))
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
@@ -42,14 +43,14 @@ def timeline(
 def level_trend(logs: DataFrame, level: str, every: str = MINUTE) -> DataFrame:
     """Per-bucket counts of one exact level, in time order.
 
-    The level filter is written before the aggregation so it runs in the scan
-    stage; Catalyst would push it there anyway.
+    Catalyst moves the level filter below the aggregation, into the scan stage.
     """
-    return (
-        timeline(logs.where(F.col("log_level") == level), every)
-        .select("window_start", "log_count")
-        .orderBy("window_start")
-    )
+    return trend_of(timeline(logs, every), level)
+
+
+def trend_of(series: DataFrame, level: str) -> DataFrame:
+    """One level's buckets out of a `timeline`, in time order."""
+    return series.where(F.col("log_level") == level).select("window_start", "log_count").orderBy("window_start")
 
 
 def error_rate_timeline(logs: DataFrame, levels: Sequence[str] = ERROR_LEVELS) -> DataFrame:

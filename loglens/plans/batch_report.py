@@ -1,15 +1,16 @@
-"""The whole batch log report as one job.
+"""The whole log report as one batch job, over shipped lines or plain text files.
 
-Reads raw shipped lines, parses every line once into a records table, derives
-every report from that table (a few independent Spark jobs at a time), writes
-each report as Parquet under `<output>/reports/<name>`, and exports the session summary as a CSV folder with
-a header at `<output>/session_summary_csv`. The records table is written
-before any report runs, so all reports share one parse, and a lost executor
-recomputes from stored records instead of re-parsing raw text.
+Every line is parsed once into a records table. The records are then reduced to three
+shared tables: lines per level and message, lines per session, level and second, and
+failures. Most reports are computed from these, and only those that list lines read the
+records again. Each report is written as Parquet under `<output>/reports/<name>`, a few
+independent Spark jobs at a time, and the session summary also as a CSV folder with a
+header at `<output>/session_summary_csv`.
 
-Run it as a job:
+Run it as a job from where the package can be imported:
 
-    spark-submit loglens/plans/batch_report.py --input <tables folder> --output <folder>
+    python -m loglens.plans.batch_report --input <tables folder> --output <new folder>
+    python -m loglens.plans.batch_report --text <log file or folder> --output <new folder>
 """
 
 from __future__ import annotations
@@ -19,80 +20,101 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.functions.text import FAILURES_PHRASE, LEASE_PHRASE, REGISTERING_KEYWORD
 from loglens.operators import anomalies, frequency, search, sessions, trends
 from loglens.operators.parse import parse_logs
 from loglens.plans.store import path_exists
-from loglens.plans.tables import PARSED_SCHEMA
-from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, write_csv
+from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, read_text_logs, write_csv
 from loglens.sources.tables import read_log_lines
 
 SESSION_GAP_SECONDS = 60
-# Side reports submitted to Spark at the same time; each is an independent job.
+# Reports submitted to Spark at the same time; each is an independent job.
 CONCURRENT_REPORTS = 4
 
 
-def side_reports(records: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every report of the batch run, keyed by name, over parsed `records`."""
-    timeline = trends.timeline(records)
-    failures = search.match_patterns(records)
+def reports_of(records: DataFrame, messages: DataFrame, seconds: DataFrame, failures: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Every side report by name.
+
+    `messages` counts lines per level and message, `seconds` per session, level and
+    second (as `sessions.session_counts`), and `failures` lists the lines of
+    `search.match_patterns`.
+    """
+    n = "log_count"
+    minutes = trends.timeline(seconds, weight=n)
     return {
-        "level_distribution": lambda: frequency.level_counts(records),
-        "error_timeline": lambda: trends.level_trend(records, "ERROR"),
-        "warning_timeline": lambda: trends.level_trend(records, "WARN"),
-        "top_error_messages": lambda: frequency.top_messages(records, 10, level="ERROR"),
+        "level_distribution": lambda: frequency.level_counts(messages, weight=n),
+        "error_timeline": lambda: trends.trend_of(minutes, "ERROR"),
+        "warning_timeline": lambda: trends.trend_of(minutes, "WARN"),
+        "top_error_messages": lambda: frequency.top_messages(messages, 10, level="ERROR", weight=n),
         "keyword_search": lambda: search.search(records, REGISTERING_KEYWORD),
-        "top_messages": lambda: frequency.top_messages(records, 10),
-        "top_message_labels": lambda: frequency.shorten(frequency.top_messages(records, 10)),
-        "failure_patterns": lambda: frequency.top_messages(
-            search.search(records, FAILURES_PHRASE), 10
-        ),
-        "lease_failure_count": lambda: search.match_count(records, LEASE_PHRASE),
-        "lease_failures": lambda: search.search(records, LEASE_PHRASE),
-        "combined_failures": lambda: failures,
+        "top_messages": lambda: frequency.top_messages(messages, 10, weight=n),
+        "top_message_labels": lambda: frequency.shorten(frequency.top_messages(messages, 10, weight=n)),
+        "failure_patterns": lambda: frequency.top_messages(search.search(messages, FAILURES_PHRASE), 10, weight=n),
+        "lease_failure_count": lambda: search.match_count(messages, LEASE_PHRASE, weight=n),
+        "lease_failures": lambda: failures.where(F.col("pattern_name") == "lease").drop("pattern_name"),
         "failure_timeline": lambda: trends.timeline(failures, by=()).orderBy("window_start"),
-        "level_volume_stats": lambda: anomalies.volume_stats(timeline),
-        "volume_anomalies": lambda: anomalies.anomalies(timeline),
-        "sessionize": lambda: sessions.sessionize(records, SESSION_GAP_SECONDS),
-        "session_level_counts": lambda: sessions.session_level_counts(
-            sessions.session_counts(records, SESSION_GAP_SECONDS)
+        "level_volume_stats": lambda: anomalies.volume_stats(minutes),
+        "volume_anomalies": lambda: anomalies.anomalies(minutes),
+        "sessionize": lambda: sessions.sessionize(
+            records, SESSION_GAP_SECONDS, tiebreak="line_id" if "line_id" in records.columns else None
         ),
+        "session_level_counts": lambda: sessions.session_level_counts(seconds),
     }
 
 
-def run_batch_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Run the batch report from `input_dir` into `output_dir`; return the session summary.
+def run_report(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Run every report over `lines` (with a `value` column) into `output_dir`; return the session summary.
 
     Fails before doing any work when the CSV target already exists.
     """
-    out = output_dir.rstrip("/")
+    spark, out = lines.sparkSession, output_dir.rstrip("/")
     csv_path = f"{out}/session_summary_csv"
     if path_exists(spark, csv_path):
         raise FileExistsError(f"{csv_path} already exists")
-    records_path = f"{out}/records"
-    parse_logs(read_log_lines(spark, input_dir)).write.mode("overwrite").parquet(records_path)
-    records = spark.read.schema(PARSED_SCHEMA).parquet(records_path)
 
-    def deliver(item: tuple[str, Callable[[], DataFrame]]) -> None:
-        name, build = item
-        build().write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
 
+    records = stored(parse_logs(lines), "records")
     with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
-        list(pool.map(deliver, side_reports(records).items()))
-    summary = sessions.session_summary(sessions.session_counts(records, SESSION_GAP_SECONDS))
-    write_csv(summary, csv_path)
+        shared = [
+            pool.submit(lambda: stored(frequency.level_counts(records, by=("log_level", "message")), "shared/messages")),
+            pool.submit(lambda: stored(sessions.session_counts(records, SESSION_GAP_SECONDS), "shared/seconds")),
+            pool.submit(lambda: stored(search.match_patterns(records), "reports/combined_failures")),
+        ]
+        messages, seconds, failures = [table.result() for table in shared]
+        reports = reports_of(records, messages, seconds, failures)
+        list(pool.map(lambda name: stored(reports[name](), f"reports/{name}"), reports))
+    write_csv(sessions.session_summary(seconds), csv_path)
     return read_csv(spark, csv_path, SESSION_SUMMARY_SCHEMA)
 
 
+def run_batch_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """`run_report` over the shipped lines of the tables folder `input_dir`."""
+    return run_report(read_log_lines(spark, input_dir), output_dir)
+
+
+def run_text_report(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """`run_report` over the lines of a plain-text log file, or of all files in a folder.
+
+    Such lines have no id, host or file; every line counts, equal ones too.
+    """
+    return run_report(read_text_logs(spark, path), output_dir)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--input", required=True, help="folder holding log_lines.parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder holding log_lines.parquet")
+    source.add_argument("--text", help="plain-text log file, or a folder of them")
     parser.add_argument("--output", required=True, help="new folder for records and reports")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("loglens-batch-report").getOrCreate()
-    summary = run_batch_report(spark, args.input, args.output)
-    print(f"sessions: {summary.count()}")
+    run = run_text_report if args.text else run_batch_report
+    print(f"sessions: {run(spark, args.text or args.input, args.output).count()}")
 
 
 if __name__ == "__main__":

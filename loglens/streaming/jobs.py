@@ -36,7 +36,7 @@ from loglens.streaming.sinks import (
     snapshot_sink,
     update_sink,
 )
-from loglens.streaming.sources import stream_live_lines
+from loglens.streaming.sources import stream_live_lines, stream_socket_lines, stream_text_lines
 
 LEVEL_COUNT_SCHEMA = T.StructType(
     [T.StructField("log_level", T.StringType()), T.StructField("log_count", T.LongType())]
@@ -245,18 +245,29 @@ def level_snapshots(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_snapshots(spark, sink_dir, LEVEL_COUNT_SCHEMA)
 
 
+def feed_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The stream of lines that the command line names."""
+    if args.text:
+        return stream_text_lines(spark, args.text)
+    if args.socket:
+        host, _, port = args.socket.rpartition(":")
+        return stream_socket_lines(spark, host, int(port))
+    return stream_live_lines(spark, args.source)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Long-lived entry point: numbered level-count snapshots of a live feed."""
     parser = argparse.ArgumentParser(description="Running level counts of a live log feed")
-    parser.add_argument("--source", required=True, help="folder holding live_lines.parquet")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder holding live_lines.parquet")
+    source.add_argument("--text", help="folder where plain-text log files arrive")
+    source.add_argument("--socket", help="host:port to read lines from; a restart can't replay them")
     parser.add_argument("--sink", required=True, help="folder for numbered snapshots")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder (keep it to resume)")
     parser.add_argument("--once", action="store_true", help="stop after catching up")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("loglens-stream-level-report").getOrCreate()
-    query = level_snapshots_job(
-        stream_live_lines(spark, args.source), args.sink, args.checkpoint, once=args.once
-    )
+    query = level_snapshots_job(feed_of(spark, args), args.sink, args.checkpoint, once=args.once)
     if not args.once:
         query.awaitTermination()
 

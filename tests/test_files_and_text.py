@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from compare import diff_bags, rows_of_spark
+
 from loglens.operators import files
 from loglens.operators.parse import parse_logs
 from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, read_text_logs, write_csv
@@ -90,6 +92,46 @@ def test_batch_job_entry_point_and_existing_target(spark, data_dir, scratch):
         batch_report.run_batch_report(spark, f"{data_dir}/sf0.001", out)
 
 
+def test_reports_of_the_batch_job_equal_the_single_ones(spark, data_dir, scratch):
+    from loglens.plans import batch_report, reports
+
+    folder = f"{data_dir}/sf0.001"
+    batch_report.run_batch_report(spark, folder, scratch + "/report")
+    names = os.listdir(f"{scratch}/report/reports")
+    assert len(names) == 16
+    for name in names:
+        single = getattr(reports, name)(spark, folder)
+        delivered = spark.read.schema(single.schema).parquet(f"{scratch}/report/reports/{name}")
+        assert diff_bags(rows_of_spark(delivered), rows_of_spark(single)) == "", name
+
+
+def test_jobs_over_plain_text_files(spark, scratch):
+    from loglens.plans import batch_report
+    from loglens.streaming import jobs
+
+    os.makedirs(f"{scratch}/logs/node")
+    parts = {  # made-up lines with all kinds of line ends
+        "a.log": "2024-01-01 00:00:01 INFO [m] x: one\n2024-01-01 00:00:01 INFO [m] x: one\r\n\tat trace\r\r2024-01-01 00:05:00 INFO two",
+        "node/b.log": "2024-01-01 00:00:30 WARN Failed to renew lease: failures\n\n",
+    }
+    for name, text in parts.items():
+        with open(f"{scratch}/logs/{name}", "w", newline="") as file:
+            file.write(text)
+    batch_report.main(["--text", f"{scratch}/logs", "--output", f"{scratch}/report"])
+    summary = read_csv(spark, f"{scratch}/report/session_summary_csv", SESSION_SUMMARY_SCHEMA).collect()
+    assert sorted((row.session_id, row.log_count) for row in summary) == [(0, 6), (1, 1)]
+    assert len(os.listdir(f"{scratch}/report/reports")) == 16
+    assert spark.read.parquet(f"{scratch}/report/reports/combined_failures").columns == ["value", "ts", "log_level", "message", "pattern_name"]
+
+    arguments = ["--text", f"{scratch}/logs", "--sink", f"{scratch}/sink", "--checkpoint", f"{scratch}/ck", "--once"]
+    jobs.main(arguments)
+    with open(f"{scratch}/logs/node/c.log", "w") as file:
+        file.write("late DEBUG line\n")
+    jobs.main(arguments)
+    found = sorted(tuple(row) for row in jobs.level_snapshots(spark, f"{scratch}/sink").collect())
+    assert found == [(1, "", 3), (1, "INFO", 3), (1, "WARN", 1), (2, "", 3), (2, "DEBUG", 1), (2, "INFO", 3), (2, "WARN", 1)]
+
+
 def test_multiline_entries_span_offset_buckets(spark, monkeypatch):
     monkeypatch.setattr(files, "OFFSET_BUCKET_BYTES", 2)
     rows = [
