@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -39,6 +38,14 @@ RIGHT = 1 << 32  # a link is the left id times this, plus the right id
 Window = tuple[int, int, str, bytes, bytes]
 
 
+def tally(ids: list[int]) -> dict[int, int]:
+    """How often each id occurs; for the short lists here quicker than a Counter."""
+    times: dict[int, int] = {}
+    for i in ids:
+        times[i] = times.get(i, 0) + 1
+    return times
+
+
 class Aligner:
     """Byte-level tokens on the left, pieces on the right, both over a space and the text."""
 
@@ -94,10 +101,11 @@ class Aligner:
             group, other = left[from_i:i], right[from_j:j]
             texts.append(",".join(map(str, group)) + "|" + ",".join(map(str, other)))
             total += len(group) * len(other)
-            tally = Counter(other) if len(other) > 1 else {other[0]: 1}
-            for x, n in (Counter(group) if len(group) > 1 else {group[0]: 1}).items():
-                links.extend([x * RIGHT + y for y in tally])
-                times.extend([n * m for m in tally.values()])
+            others = tally(other)
+            for x, n in tally(group).items():
+                for y, m in others.items():
+                    links.append(x * RIGHT + y)
+                    times.append(n * m)
         return len(texts), total, ";".join(texts), array("q", links).tobytes(), array("q", times).tobytes()
 
     def windows(self, left: np.ndarray, right: np.ndarray) -> list[Window]:
