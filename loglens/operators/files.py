@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.ordered import carry_forward, lag_in_order
+from loglens.operators.ordered import carry_forward, lag_in_order, number_rows
 
 # Byte range of one ordered-scan bucket (16 MiB of log text, ~100k lines).
 OFFSET_BUCKET_BYTES = 1 << 24
@@ -34,6 +34,11 @@ def one_per_line(logs: DataFrame) -> DataFrame:
     return logs.distinct()
 
 
+def carry_in_file(lines: DataFrame, value: str, out: str) -> DataFrame:
+    """Add `out`: the last non-NULL `value` at or before each line of its file."""
+    return carry_forward(lines, ["file_path"], _ORDER, _offset_bucket(), value, out)
+
+
 def level_transitions(logs: DataFrame) -> DataFrame:
     """Counts of (from_level, to_level) for consecutive timed lines of a file.
 
@@ -62,7 +67,7 @@ def multiline_records(logs: DataFrame) -> DataFrame:
         "file_path", "byte_offset", "line_id", "value", "ts", "log_level", "message"
     )
     lines = lines.withColumn("_head_at", F.when(F.col("ts").isNotNull(), F.col("byte_offset")))
-    tagged = carry_forward(lines, ["file_path"], _ORDER, _offset_bucket(), "_head_at", "_entry")
+    tagged = carry_in_file(lines, "_head_at", "_entry")
     is_head = F.col("_head_at").isNotNull()
     entries = tagged.groupBy("file_path", "_entry").agg(
         F.min(
@@ -88,3 +93,23 @@ def multiline_records(logs: DataFrame) -> DataFrame:
         "line_count",
         F.transform(F.array_sort("tail"), lambda t: t["value"]).alias("continuation"),
     )
+
+
+def merged_log(logs: DataFrame) -> DataFrame:
+    """All files' lines as one chronological log: `position, line_id, file_path, entry_ts, value`.
+
+    A timed line and the untimed ones after it in its file form an entry, which takes
+    the timed line's time as `entry_ts` (NULL before a file's first timed line). Entries
+    follow each other by time, NULL first, then by file and by place in the file; the
+    lines of an entry stay together. `position` counts from 1. Rows without text and
+    re-delivered copies are left out.
+    """
+    lines = one_per_line(logs.where(F.col("value").isNotNull()).select("line_id", "file_path", "byte_offset", "value", "ts"))
+    entries = carry_in_file(lines, "ts", "entry_ts")
+    numbered = number_rows(entries, [F.asc_nulls_first("entry_ts"), "file_path", *_ORDER], "position")
+    return numbered.select("position", "line_id", "file_path", "entry_ts", "value")
+
+
+def write_merged_log(merged: DataFrame, path: str) -> None:
+    """Write the merged log's lines as text files whose name order is the order of the log."""
+    merged.orderBy("position").select("value").write.mode("errorifexists").text(path)

@@ -558,3 +558,57 @@ SELECT queue, period_start, period_end, count(*) AS running_apps, CAST(sum(conta
 FROM periods JOIN runs USING (queue)
 WHERE submitted_at <= period_start AND (finished_at IS NULL OR finished_at > period_start) GROUP BY ALL
 """
+
+MERGED_LOG_SQL = _with_parsed(
+    f", {_ONE_PER_LINE},"
+    """
+entries AS (SELECT *, last_value(ts IGNORE NULLS) OVER (
+              PARTITION BY file_path ORDER BY byte_offset, line_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS entry_ts
+            FROM once WHERE value IS NOT NULL)
+SELECT row_number() OVER (ORDER BY entry_ts NULLS FIRST, file_path, byte_offset, line_id) AS position,
+       line_id, file_path, entry_ts, value
+FROM entries"""
+)
+
+FAILED_APP_REPORT_SQL = f"""
+WITH errors AS (SELECT *, {APP_ID_EXPR} AS app_id, {_TEMPLATE} AS template
+                FROM ({MULTILINE_RECORDS_SQL}) WHERE log_level IN ('ERROR', 'FATAL')),
+kinds AS (SELECT app_id, template, count(*) AS n FROM errors GROUP BY ALL),
+main AS (SELECT app_id, arg_min(template, (-n, template)) AS main_error, max(n) AS main_error_count FROM kinds GROUP BY app_id),
+totals AS (SELECT app_id, count(*) AS error_count, min(ts) AS first_error_ts, max(ts) AS last_error_ts,
+                  count(DISTINCT file_path) AS file_count FROM errors GROUP BY app_id),
+below AS (SELECT app_id, unnest(continuation) AS value FROM errors),
+named AS (SELECT app_id, regexp_extract(CASE WHEN starts_with(value, 'Caused by: ') THEN value[12:] ELSE value END,
+                                        '^([A-Za-z0-9_$]+(?:\\.[A-Za-z0-9_$]+)+)', 1) AS name FROM below),
+traces AS (SELECT app_id, list_sort(list(DISTINCT name)) AS exceptions
+           FROM named WHERE regexp_matches(name, '(Exception|Error)$') GROUP BY app_id)
+SELECT app_id, user_name, queue, final_status, finished_at, coalesce(error_count, 0) AS error_count, first_error_ts, last_error_ts,
+       coalesce(file_count, 0) AS file_count, main_error, coalesce(main_error_count, 0) AS main_error_count, coalesce(exceptions, []) AS exceptions
+FROM ({APP_RUN_LATEST_SQL}) LEFT JOIN totals USING (app_id) LEFT JOIN main USING (app_id) LEFT JOIN traces USING (app_id)
+WHERE final_status IN ('FAILED', 'KILLED')
+"""
+
+# The first pattern that a message contains decides, wherever in the message it stands.
+TASK_ATTEMPTS_SQL = _with_parsed(
+    f", {_ONE_PER_LINE},"
+    """
+tried AS (
+  SELECT line_id, ts,
+    regexp_extract(message, 'Assigned container (container_\\w*) to (attempt_\\w*) on ([^\\t\\n\\x0B\\f\\r ]+)', ['c', 'a', 'h']) AS s,
+    regexp_extract(message, '(attempt_\\w*) TaskAttempt Transitioned from RUNNING to SUCCEEDED', 1) AS good,
+    regexp_extract(message, 'Diagnostics report from (attempt_\\w*)', 1) AS report,
+    regexp_extract(message, 'Task (attempt_\\w*) failed', 1) AS bad
+  FROM once WHERE ts IS NOT NULL),
+events AS (
+  SELECT *, coalesce(nullif(s.a, ''), nullif(good, ''), nullif(report, ''), nullif(bad, '')) AS attempt_id,
+         CASE WHEN s.a <> '' THEN NULL WHEN good <> '' THEN 'SUCCEEDED' ELSE 'FAILED' END AS outcome
+  FROM tried),
+followed AS (
+  SELECT *, lead(outcome) OVER w AS next_outcome, lead(ts) OVER w AS next_ts
+  FROM events WHERE attempt_id IS NOT NULL WINDOW w AS (PARTITION BY attempt_id ORDER BY ts, line_id)),
+ended AS (SELECT *, CASE WHEN next_outcome IS NOT NULL THEN next_ts END AS ended_at FROM followed WHERE outcome IS NULL)
+SELECT line_id, attempt_id, s.c AS container_id, s.h AS host, ts AS assigned_at, ended_at,
+       next_outcome AS outcome, CAST(date_diff('second', ts, ended_at) AS BIGINT) AS seconds
+FROM ended"""
+)

@@ -22,7 +22,9 @@ from loglens.operators import (
     anomalies,
     approx,
     apps,
+    attempts,
     clusters,
+    failures,
     files,
     forecast,
     frequency,
@@ -323,6 +325,18 @@ def multiline_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.multiline_records(logs(spark, tables_dir))
 
 
+def merged_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All log files as one chronological log, also written as text files into a new folder."""
+    merged = files.merged_log(logs(spark, tables_dir))
+    files.write_merged_log(merged, new_work_dir(spark, "merged_log"))
+    return merged
+
+
+def task_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each task attempt ran, how it ended and how long it took."""
+    return attempts.task_attempts(logs(spark, tables_dir))
+
+
 def parse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows failing each parse step, and re-deliveries."""
     return quality.parse_quality_report(logs(spark, tables_dir))
@@ -372,6 +386,12 @@ def app_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apps.app_log_summary(logs(spark, tables_dir), latest)
 
 
+def failed_app_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each failed or killed application with its errors and the exceptions in their stack traces."""
+    latest = apps.latest_app_runs(read_app_runs(spark, tables_dir))
+    return failures.failed_app_report(logs(spark, tables_dir), latest)
+
+
 def first_error_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ERROR or FATAL line naming each application."""
     return apps.first_error_per_app(logs(spark, tables_dir))

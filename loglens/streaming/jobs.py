@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions.text import FAILURE_PATTERNS
 from loglens.operators.parse import parse_logs
 from loglens.plans.workspace import new_work_dir
-from loglens.sources.tables import LIVE_LINES_SCHEMA
+from loglens.sources.tables import LIVE_LINES_SCHEMA, read_hosts
 from loglens.streaming import alerts, counts
 from loglens.streaming.anomalies import FLAG_SCHEMA, anomaly_sink
+from loglens.streaming.critical import critical_alert_sink, read_critical_alerts
 from loglens.streaming.host_sessions import host_session_sink, read_sessions
 from loglens.streaming.new_errors import new_error_sink, read_new_errors
 from loglens.streaming.resends import resend_filter_sink
@@ -217,6 +218,16 @@ def stream_new_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_new_errors(spark, f"{work}/alerts")
 
 
+def stream_critical_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per FATAL line of the feed, with its host's place and its last minute."""
+    work = new_work_dir(spark, "stream_critical_alerts")
+    writer = stream_live_lines(spark, tables_dir).writeStream.foreachBatch(
+        critical_alert_sink(f"{work}/alerts", f"{work}/state", read_hosts(spark, tables_dir))
+    )
+    run_until_caught_up(writer, f"{work}/checkpoint")
+    return read_critical_alerts(spark, f"{work}/alerts")
+
+
 def stream_host_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-host activity sessions kept current batch by batch over the whole feed."""
     work = new_work_dir(spark, "stream_host_sessions")

@@ -62,6 +62,18 @@ WHERE NOT EXISTS (
     AND b.arrived_at >= a.arrived_at - INTERVAL 120 SECOND AND b.arrived_at <= a.arrived_at)
 """
 
+STREAM_CRITICAL_ALERTS_SQL = (
+    f"WITH kept AS ({STREAM_RESEND_FILTER_SQL}), "
+    f"parsed AS ({PARSED_LOG_LINES_SQL.replace('FROM log_lines', 'FROM kept')}), "
+    """
+placed AS (SELECT *, trim(translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') AS machine FROM parsed),
+context AS (SELECT e.seq, list(l.value ORDER BY l.seq) AS context FROM placed e JOIN placed l
+            ON l.machine = e.machine AND l.seq < e.seq AND l.arrived_at BETWEEN e.arrived_at - INTERVAL 60 SECOND AND e.arrived_at
+            WHERE e.log_level = 'FATAL' GROUP BY e.seq)
+SELECT e.seq, e.arrived_at, e.host, h.role, h.rack, e.message, coalesce(context, []) AS context
+FROM placed e LEFT JOIN context c ON c.seq = e.seq LEFT JOIN hosts h ON h.host = e.machine WHERE e.log_level = 'FATAL'"""
+)
+
 STREAM_LOG_INGEST_SQL = _with_parsed("SELECT * FROM parsed")
 
 STREAM_HOST_SESSIONS_SQL = _with_parsed(

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from loglens.functions.timefn import seconds_between
 from loglens.operators.ordered import lag_in_order
-from loglens.plans.store import VersionedTable
 from loglens.sources.tables import LIVE_LINES_SCHEMA
+from loglens.streaming.state import BatchState
 
-_STATE_SCHEMA = T.StructType(
+STATE_SCHEMA = T.StructType(
     [
         T.StructField("host", T.StringType()),
         T.StructField("value", T.StringType()),
@@ -69,21 +69,13 @@ def resend_filter_sink(
     State after batch N is version N of the table at `state_root`; batch N
     reads the newest committed version before N, so replays are idempotent.
     """
-    out = out_dir.rstrip("/")
+    out, sent = out_dir.rstrip("/"), BatchState(state_root, STATE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, state_root)
-        earlier = [v for v in table.committed_versions() if v < batch_id]
-        if earlier:
-            remembered = spark.read.schema(_STATE_SCHEMA).parquet(table.part_path(earlier[-1], "state"))
-        else:
-            remembered = spark.createDataFrame([], _STATE_SCHEMA)
         batch = batch.select(*LIVE_LINES_SCHEMA.fieldNames()).persist()
-        kept, state = drop_resends(batch, remembered, horizon_seconds)
+        kept, state = drop_resends(batch, sent.before(batch.sparkSession, batch_id), horizon_seconds)
         kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        state.write.mode("overwrite").parquet(table.part_path(batch_id, "state"))
-        table.commit(batch_id)
+        sent.save(state, batch_id)
         batch.unpersist()
 
     return process
