@@ -52,6 +52,7 @@ AROUND = (
 SURROUNDING = frozenset(AROUND)
 MOST = 0.8  # share of the text that an element must hold to count as the frame of all of it
 PATH, WORDS, HIDDEN = 512, 64, 24
+LEAST_STEPS = 200  # updates of the labeller, however few pages there are
 
 
 @dataclass
@@ -363,6 +364,7 @@ def train(pages: list[str], copies: int = 4, epochs: int = 5, rate: float = 0.01
     first = [np.zeros_like(p) for p in labeller.parameters]
     second = [np.zeros_like(p) for p in labeller.parameters]
     step, size = 0, 32
+    epochs = max(epochs, -(-LEAST_STEPS // -(-len(examples) // size)))  # few pages are seen more often
     for epoch in range(epochs):
         # pages of like length share a batch, so that little of it is padding
         order = sorted(random.permutation(len(examples)), key=lambda i: len(examples[i][1]))
