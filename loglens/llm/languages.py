@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)
 MULTIPLIER = np.uint32(2654435761)  # Knuth's multiplicative hash
+PART = 1 << 15  # subwords of a text that are scored at a time
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
@@ -46,9 +47,10 @@ class LanguageModel:
     trusted: float = 0.0
 
     def logits(self, text: str) -> np.ndarray:
-        # as many counts as there are buckets, however long the text
-        counts = np.bincount(subwords(text), minlength=BUCKETS)
-        return counts @ self.scores / counts.sum() + self.bias
+        found = subwords(text)
+        # a part at a time, so that scores of a long text are never all in memory
+        total = sum(self.scores[found[at : at + PART]].sum(axis=0) for at in range(0, len(found), PART))
+        return total / len(found) + self.bias
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         scaled = logits / self.temperature
@@ -143,4 +145,5 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
             out.append({"lang": model.labels[best], "score": float(chances[best]), "rejected": bool(chances[best] < model.trusted)})
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]))
 
-    return compute(text)
+    # Spark would move a filter on the result below it and predict twice
+    return compute.asNondeterministic()(text)
