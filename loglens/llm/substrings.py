@@ -233,7 +233,18 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), reach[np.append(first[1:] - 1, len(reach) - 1)].tolist()))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_task: int = 3000, crowded: int = 5000) -> DataFrame:
+def to_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span, extended to the UTF-8 characters that it cuts."""
+    while start and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def remove_repeats(
+    docs: DataFrame, text: str = "text", length: int = 400, per_task: int = 3000, crowded: int = 5000, characters: bool = False
+) -> DataFrame:
     """Every row of `docs` with `removed` and `remaining`, its text without repeated passages.
 
     A byte of the UTF-8 text is removed if it lies in a string of `length` bytes
@@ -241,7 +252,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_t
     occurrences go, and strings are judged on the input. `removed` lists the
     maximal removed runs as (start, end) byte offsets; `remaining` (binary) holds
     the other bytes in order. A null text counts as empty and keeps its row, and
-    so does a text that goes entirely. Strings never cross rows.
+    so does a text that goes entirely. Strings never cross rows. With `characters`, a
+    character of which only some bytes would go is removed as a whole.
 
     Phrases that share a trigger are compared in one task, about `per_task` of
     them at a time. Where more than `crowded` different phrases share one trigger,
@@ -260,6 +272,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, per_t
                 runs = found.values
                 start = runs.field("start").to_numpy().astype(np.int64)
                 gone = merged(start, start + runs.field("starts").to_numpy() + length - 1)
+            if characters:
+                gone = [to_characters(data, a, b) for a, b in gone]
             kept, at = [], 0
             for a, b in gone:
                 kept.append(data[at:a])
@@ -281,8 +295,7 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> D
     A character of which only some bytes were removed goes as a whole. A null
     text without anything to remove stays null.
     """
-    whole = F.arrow_udf(lambda column: pa.array([data.decode("utf-8", "ignore") for data in column.to_pylist()], pa.string()), "string")
-    marked = remove_repeats(docs.select(packed(docs).alias("original"), F.col(f"`{text}`").alias("text")), "text", length)
-    left = F.when(F.size("removed") > 0, whole("remaining")).otherwise(F.col("text"))
+    marked = remove_repeats(docs.select(packed(docs).alias("original"), F.col(f"`{text}`").alias("text")), "text", length, characters=True)
+    left = F.when(F.size("removed") > 0, F.col("remaining").cast("string")).otherwise(F.col("text"))
     rows = marked.select("original", left.alias("left"))
     return rows.select(*[F.col("left").alias(c) if c == text else F.col("original")[c].alias(c) for c in docs.columns])
