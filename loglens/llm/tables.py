@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,32 @@ def new_folder(spark, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
 
 
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """The paths of all tables that `store` writes inside the block."""
+    paths: list[str] = []
+    _noted.append(paths)
+    try:
+        yield paths
+    finally:
+        _noted.remove(paths)
+
+
+def remove_tables(spark, paths: list[str]) -> None:
+    """Delete tables noted by `tables_made`, once nothing reads them any more."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def store(df: DataFrame, purpose: str) -> str:
     """Write `df` as a compressed Parquet table in the shared folder and return its path."""
     path = new_folder(df.sparkSession, purpose)
+    for paths in _noted:
+        paths.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return path
 

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline on small made-up documents, odd rows and empty tables."""
 
+import os
+
 import pytest
 
 import corpus_pipeline
@@ -59,3 +61,13 @@ def test_all_stages_in_order(spark, docs, scratch):
     ids = {row.doc_id for row in packed}
     assert {124, 125} <= ids and not {120, 121, 122} & ids
     assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)
+
+
+def test_a_stage_removes_the_tables_of_the_one_before(spark, docs, scratch):
+    first = corpus_pipeline.drop_exact_copies(spark, docs, scratch)
+    tables = {path.rpartition("/")[0].removeprefix("file://") for path in first.inputFiles()}
+    assert tables and all(map(os.path.isdir, tables))
+    first.write.parquet(f"{scratch}/first")
+    second = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{scratch}/first"), scratch)
+    assert not any(map(os.path.isdir, tables))
+    assert second.count() == 124 and os.path.isdir(f"{scratch}/first")
