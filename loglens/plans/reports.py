@@ -43,7 +43,7 @@ from loglens.operators.parse import parse_logs as parse
 from loglens.plans import batch_report, tables
 from loglens.plans.workspace import new_work_dir
 from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, write_csv
-from loglens.sources.tables import read_app_runs, read_hosts, read_log_lines
+from loglens.sources.tables import read_app_runs, read_hosts, read_log_lines, read_past_app_lines, read_past_apps
 
 TOP_K = 10
 SESSION_GAP_SECONDS = 60
@@ -471,6 +471,6 @@ def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted final status of every application from the lines it logged."""
-    latest = apps.latest_app_runs(read_app_runs(spark, tables_dir))
-    return outcomes.predict_outcomes(logs(spark, tables_dir), latest)
+    """Final status of every application of earlier weeks, as predicted from the lines it logged."""
+    lines = parse(read_past_app_lines(spark, tables_dir))
+    return outcomes.predict_outcomes(lines, read_past_apps(spark, tables_dir), "app_key")

@@ -59,11 +59,32 @@ APP_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+PAST_APPS_SCHEMA = T.StructType(
+    [
+        T.StructField("app_key", T.LongType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("queue", T.StringType()),
+        T.StructField("submitted_at", T.TimestampNTZType()),
+        T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("final_status", T.StringType()),
+    ]
+)
+
+PAST_APP_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_key", T.LongType()),
+        T.StructField("app_key", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "log_lines": LOG_LINES_SCHEMA,
     "live_lines": LIVE_LINES_SCHEMA,
     "hosts": HOSTS_SCHEMA,
     "app_runs": APP_RUNS_SCHEMA,
+    "past_apps": PAST_APPS_SCHEMA,
+    "past_app_lines": PAST_APP_LINES_SCHEMA,
 }
 
 
@@ -90,3 +111,13 @@ def read_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def read_app_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Application state records from the resource manager."""
     return read_table(spark, folder, "app_runs")
+
+
+def read_past_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications of earlier weeks and how they ended."""
+    return read_table(spark, folder, "past_apps")
+
+
+def read_past_app_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that the applications of earlier weeks logged."""
+    return read_table(spark, folder, "past_app_lines")

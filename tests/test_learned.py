@@ -3,8 +3,11 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
 from loglens.operators import clusters, forecast, outcomes
+from loglens.operators.apps import with_app_id
+from loglens.plans import reports
 
 T = dt.datetime(2024, 1, 1)
 
@@ -65,7 +68,36 @@ def test_outcome_model_learns_a_clear_signal(spark):
         runs.append((app, "FAILED" if failed else "SUCCEEDED"))
     logs = spark.createDataFrame(lines, "host string, ts timestamp_ntz, log_level string, message string")
     latest = spark.createDataFrame(runs, "app_id string, final_status string")
-    pred = outcomes.predict_outcomes(logs, latest).collect()
+    pred = outcomes.predict_outcomes(with_app_id(logs), latest).collect()
     assert len(pred) == 120
     held = [r for r in pred if r.holdout]
     assert held and sum(r.final_status == r.predicted_status for r in held) / len(held) >= 0.9
+
+
+def test_outcome_model_beats_the_commonest_outcome_on_held_out_applications(spark, data_dir):
+    held = reports.app_outcome_model(spark, f"{data_dir}/sf0.01").where("holdout")
+    right, commonest = held.agg(
+        F.avg(F.expr("int(final_status = predicted_status)")), F.avg(F.expr("int(final_status = 'SUCCEEDED')"))
+    ).first()
+    assert right >= 0.85 > commonest
+
+
+def test_outcome_model_predicts_running_and_silent_applications(spark):
+    apps = [(a, None if a == 0 else "FAILED" if a % 2 else "KILLED") for a in range(60)]
+    lines = [(a, None, "disk broken" if status == "FAILED" else None) for a, status in apps if a < 50] + [(None, "INFO", "disk broken")]
+    got = outcomes.predict_outcomes(
+        spark.createDataFrame(lines, "app long, log_level string, message string"),
+        spark.createDataFrame(apps, "app long, final_status string"),
+        "app",
+    ).collect()
+    assert sorted(r.app for r in got) == list(range(60))
+    assert {r.predicted_status for r in got if r.app < 50 and r.app % 2} == {"FAILED"}
+    assert {r.predicted_status for r in got if r.app % 2 == 0} == {"KILLED"}
+    assert next(r.final_status for r in got if r.app == 0) is None
+
+
+def test_outcome_model_without_finished_applications_predicts_nothing(spark):
+    lines = spark.createDataFrame([(1, "INFO", "started")], "app long, log_level string, message string")
+    running = spark.createDataFrame([(1, None)], "app long, final_status string")
+    assert [(r.app, r.predicted_status, r.confidence) for r in outcomes.predict_outcomes(lines, running, "app").collect()] == [(1, None, None)]
+    assert outcomes.predict_outcomes(lines, running.where("false"), "app").count() == 0
