@@ -3,10 +3,11 @@
 A line counts toward its event-time minute only if it arrived at most
 `lateness_minutes` after the minute ended, so a minute is final once the feed's
 arrival high-water mark has passed `window_end + lateness`: no later line can
-change it. Every micro-batch stores its changed minute counts under its batch
-id, then emits alerts for exactly the minutes that became final in that batch
-(deadline between the previous and the current high-water mark). A replayed
-batch recomputes the same alerts into the same folder. When a finite feed has
+change it. A state table holds the counts of open minutes. Every micro-batch
+brings them up to date, emits alerts for the minutes that became final with it,
+and leaves those out of the next batch's state, so its work depends on the open
+minutes and not on the length of the feed. A replayed batch starts from the same
+state and recomputes the same alerts into the same folder. When a finite feed has
 been read completely, `flush_alerts` judges the minutes still open on their
 complete counts, so every minute is judged exactly once.
 """
@@ -15,25 +16,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.timefn import as_wall_clock, minute_start, plus_minutes
 from loglens.operators.trends import ERROR_LEVELS
 from loglens.streaming.counts import seen_at
+from loglens.streaming.state import BatchState
 
 MIN_LINES = 10
 MIN_SHARE = 0.2
 
-MINUTE_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("line_count", T.LongType()),
-        T.StructField("error_count", T.LongType()),
-        T.StructField("last_arrival", T.TimestampNTZType()),
-    ]
+PART_SCHEMA = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, seen_minute timestamp_ntz, "
+    "line_count long, error_count long, last_arrival timestamp_ntz"
 )
 
 ALERT_COLUMNS = ["window_start", "window_end", "line_count", "error_count", "error_share"]
@@ -81,49 +78,45 @@ def alerts_of(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _latest(spark: SparkSession, counts_dir: str, upto: int | None) -> DataFrame:
-    """Complete minutes: the newest batch of each part, parts of a minute added up."""
-    part = [T.StructField("seen_minute", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())]
-    rows = spark.read.schema(T.StructType([*MINUTE_SCHEMA.fields, *part])).parquet(counts_dir)
-    if upto is not None:
-        rows = rows.where(F.col("batch_id") <= upto)
-    parts = rows.groupBy("window_start", "window_end", "seen_minute").agg(
-        F.max_by(F.struct("line_count", "error_count", "last_arrival"), "batch_id").alias("n")
-    )
+def _deadline(lateness_minutes: int) -> Column:
+    """The last arrival time that still counts toward a minute."""
+    return plus_minutes(F.col("window_end"), lateness_minutes)
+
+
+def whole_minutes(parts: DataFrame) -> DataFrame:
+    """Minutes with the counts of their parts added up."""
     return parts.groupBy("window_start", "window_end").agg(
-        F.sum("n.line_count").alias("line_count"),
-        F.sum("n.error_count").alias("error_count"),
-        F.max("n.last_arrival").alias("last_arrival"),
+        F.sum("line_count").alias("line_count"), F.sum("error_count").alias("error_count")
     )
 
 
 def alert_sink(
-    counts_dir: str, alerts_dir: str, lateness_minutes: int = 10
+    state_dir: str, alerts_dir: str, lateness_minutes: int = 10
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: store changed minutes, emit alerts for newly final ones."""
-    counts_root, alerts_root = counts_dir.rstrip("/"), alerts_dir.rstrip("/")
+    """foreachBatch function: bring open minutes up to date, emit alerts for newly final ones."""
+    minutes, alerts_root = BatchState(state_dir, PART_SCHEMA), alerts_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
-        latest = _latest(spark, counts_root, batch_id)
-        full = T.StructType([*MINUTE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-        seen = spark.read.schema(full).parquet(counts_root).where(F.col("batch_id") <= batch_id)
-        now = seen.agg(F.max("last_arrival")).scalar()
-        before = seen.where(F.col("batch_id") < batch_id).agg(F.max("last_arrival")).scalar()
-        deadline = plus_minutes(F.col("window_end"), lateness_minutes)
-        newly_final = latest.where((deadline < now) & (before.isNull() | (deadline >= before)))
-        alerts_of(newly_final).write.mode("overwrite").parquet(f"{alerts_root}/batch_id={batch_id}")
+        stored = minutes.before(spark, batch_id)
+        judged_until = stored.agg(F.max("last_arrival")).scalar()
+        both = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+        newest = F.max_by(F.struct("line_count", "error_count", "last_arrival"), "_new").alias("n")
+        still_open = both.where(judged_until.isNull() | (_deadline(lateness_minutes) >= judged_until))
+        parts = still_open.groupBy("window_start", "window_end", "seen_minute").agg(newest)
+        minutes.save(parts.select("window_start", "window_end", "seen_minute", "n.*"), batch_id)
+        current = minutes.before(spark, batch_id + 1)
+        final = current.where(_deadline(lateness_minutes) < current.agg(F.max("last_arrival")).scalar())
+        alerts_of(whole_minutes(final)).write.mode("overwrite").parquet(f"{alerts_root}/batch_id={batch_id}")
 
     return process
 
 
-def flush_alerts(spark: SparkSession, counts_dir: str, alerts_dir: str, lateness_minutes: int = 10) -> None:
+def flush_alerts(spark: SparkSession, state_dir: str, alerts_dir: str, lateness_minutes: int = 10) -> None:
     """After a finite feed is fully read: alerts for minutes that never became final."""
-    latest = _latest(spark, counts_dir, None)
-    now = latest.agg(F.max("last_arrival")).scalar()
-    still_open = latest.where(plus_minutes(F.col("window_end"), lateness_minutes) >= now)
-    alerts_of(still_open).write.mode("overwrite").parquet(f"{alerts_dir.rstrip('/')}/end_of_feed")
+    current = BatchState(state_dir, PART_SCHEMA).before(spark)
+    still_open = current.where(_deadline(lateness_minutes) >= current.agg(F.max("last_arrival")).scalar())
+    alerts_of(whole_minutes(still_open)).write.mode("overwrite").parquet(f"{alerts_dir.rstrip('/')}/end_of_feed")
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:

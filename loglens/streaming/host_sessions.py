@@ -1,18 +1,12 @@
 """Per-host activity sessions maintained as the live feed arrives.
 
 A host's session ends after a silence of more than `gap_seconds` in event
-time. Every micro-batch aggregates its lines per (host, second), then merges
-them into the stored sessions of the hosts it touches: only stored sessions
-that end within `gap_seconds` before the batch's earliest second of that host
-(or later) can change, so only those are re-merged with the new seconds; all
-other sessions are carried over as they are. Merging sorts the intervals of a
-host by start and opens a session wherever an interval starts more than the
-gap after the largest end seen so far. Late lines of any age are merged
-exactly, so the stored table always equals the sessions of every line
-received so far.
-
-The table is versioned per batch id (`loglens.plans.store`): a replayed batch
-rebuilds its version from the version before it.
+time. Every micro-batch stores the sessions that its own lines form, under its
+batch id: it reads nothing that earlier batches left, so its work does not grow
+with the feed, and a replayed batch replaces its own rows. Sessions of different
+batches that overlap, or lie within the gap of each other, are joined when the
+table is read. Joining is exact in any order, so the result equals the sessions
+of every line received so far, late lines of any age included.
 """
 
 from __future__ import annotations
@@ -26,7 +20,7 @@ from pyspark.sql import types as T
 from loglens.functions.timefn import whole_seconds_between
 from loglens.operators.parse import parse_logs
 from loglens.operators.trends import ERROR_LEVELS
-from loglens.plans.store import VersionedTable
+from loglens.plans.store import path_exists
 
 SESSION_SCHEMA = T.StructType(
     [
@@ -39,88 +33,52 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
-def merge_sessions(stored: DataFrame, seconds: DataFrame, gap_seconds: int) -> DataFrame:
-    """Stored sessions with new per-(host, second) counts merged in.
+def joined_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions of each host, those at most `gap_seconds` apart joined into one.
 
-    `seconds` has host, ts, log_count, error_count. Sessions of hosts absent
-    from `seconds`, and sessions ending too early to touch them, pass through.
+    They are put in order by start; one opens a new session where it starts more
+    than the gap after the latest end before it.
     """
-    earliest = seconds.groupBy("host").agg(F.min("ts").alias("_from"))
-    joined = stored.join(earliest, "host", "left")
-    reachable = F.col("_from").isNotNull() & (
-        whole_seconds_between(F.col("session_end"), F.col("_from")) <= gap_seconds
-    )
-    untouched = joined.where(~reachable | F.col("_from").isNull()).select(*SESSION_SCHEMA.fieldNames())
-    touched = joined.where(reachable).select(*SESSION_SCHEMA.fieldNames())
-    intervals = touched.unionByName(
-        seconds.select(
-            "host",
-            F.col("ts").alias("session_start"),
-            F.col("ts").alias("session_end"),
-            "log_count",
-            "error_count",
+    in_order = Window.partitionBy("host").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reach.isNull() | (whole_seconds_between(reach, F.col("session_start")) > gap_seconds)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = sessions.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(so_far))
+    return (
+        numbered.groupBy("host", "_session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("log_count").cast("bigint").alias("log_count"),
+            F.sum("error_count").cast("bigint").alias("error_count"),
         )
+        .select(*SESSION_SCHEMA.fieldNames())
     )
-    before = Window.partitionBy("host").orderBy("session_start", "session_end").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    opens = intervals.withColumn("_reach", F.max("session_end").over(before)).withColumn(
-        "_opens",
-        (
-            F.col("_reach").isNull()
-            | (whole_seconds_between(F.col("_reach"), F.col("session_start")) > gap_seconds)
-        ).cast("int"),
-    )
-    numbered = opens.withColumn(
-        "_session",
-        F.sum("_opens").over(
-            Window.partitionBy("host")
-            .orderBy("session_start", "session_end")
-            .rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    merged = numbered.groupBy("host", "_session").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("log_count").cast("bigint").alias("log_count"),
-        F.sum("error_count").cast("bigint").alias("error_count"),
-    )
-    return untouched.unionByName(merged.select(*SESSION_SCHEMA.fieldNames()))
-
-
-def read_sessions(spark: SparkSession, state_root: str) -> DataFrame:
-    """The newest committed session table at `state_root`."""
-    table = VersionedTable(spark, state_root)
-    latest = table.latest()
-    if latest is None:
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    return spark.read.schema(SESSION_SCHEMA).parquet(table.part_path(latest, "sessions"))
 
 
-def host_session_sink(state_root: str, gap_seconds: int = 60) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function folding each batch of raw feed lines into the sessions."""
+def host_session_sink(sessions_dir: str, gap_seconds: int = 60) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function storing the sessions of each batch of raw feed lines."""
+    root = sessions_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, state_root)
-        earlier = [v for v in table.committed_versions() if v < batch_id]
-        stored = (
-            spark.read.schema(SESSION_SCHEMA).parquet(table.part_path(earlier[-1], "sessions"))
-            if earlier
-            else spark.createDataFrame([], SESSION_SCHEMA)
-        )
         seconds = (
             parse_logs(batch)
             .where(F.col("host").isNotNull() & F.col("ts").isNotNull())
-            .groupBy("host", "ts")
+            .groupBy("host", F.col("ts").alias("session_start"))
             .agg(
+                F.max("ts").alias("session_end"),
                 F.count(F.lit(1)).alias("log_count"),
                 F.count_if(F.col("log_level").isin(*ERROR_LEVELS)).alias("error_count"),
             )
         )
-        merge_sessions(stored, seconds, gap_seconds).write.mode("overwrite").parquet(
-            table.part_path(batch_id, "sessions")
-        )
-        table.commit(batch_id)
+        joined_sessions(seconds, gap_seconds).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     return process
+
+
+def read_sessions(spark: SparkSession, sessions_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Sessions of every line that `host_session_sink` has stored so far, with the same gap."""
+    if not path_exists(spark, sessions_dir):
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    stored = spark.read.schema(SESSION_SCHEMA).parquet(sessions_dir)
+    return joined_sessions(stored.select(*SESSION_SCHEMA.fieldNames()), gap_seconds)

@@ -182,10 +182,10 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = (
         alerts.minute_counts(parse_logs(stream_live_lines(spark, tables_dir)))
         .writeStream.outputMode("update")
-        .foreachBatch(alerts.alert_sink(f"{work}/counts", f"{work}/alerts"))
+        .foreachBatch(alerts.alert_sink(f"{work}/open", f"{work}/alerts"))
     )
     run_until_caught_up(writer, f"{work}/checkpoint")
-    alerts.flush_alerts(spark, f"{work}/counts", f"{work}/alerts")
+    alerts.flush_alerts(spark, f"{work}/open", f"{work}/alerts")
     return alerts.read_alerts(spark, f"{work}/alerts")
 
 
@@ -244,7 +244,7 @@ def stream_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = (
         counts.windowed_counts(parse_logs(stream_live_lines(spark, tables_dir)))
         .writeStream.outputMode("update")
-        .foreachBatch(anomaly_sink(f"{work}/counts", f"{work}/flags"))
+        .foreachBatch(anomaly_sink(f"{work}/state", f"{work}/flags"))
     )
     run_until_caught_up(writer, f"{work}/checkpoint")
     latest = read_latest_rows(spark, f"{work}/flags", FLAG_SCHEMA, ["window_start", "log_level"])

@@ -112,14 +112,15 @@ def test_socket_source_is_lazy(spark):
 
 
 def test_error_alert_thresholds(spark):
-    from loglens.streaming.alerts import MINUTE_SCHEMA, alerts_of
+    from loglens.streaming.alerts import alerts_of
 
     rows = [
-        (T, T + dt.timedelta(minutes=1), 10, 3, T),
-        (T + dt.timedelta(minutes=1), T + dt.timedelta(minutes=2), 5, 5, T),
-        (T + dt.timedelta(minutes=2), T + dt.timedelta(minutes=3), 10, 2, T),
+        (T, T + dt.timedelta(minutes=1), 10, 3),
+        (T + dt.timedelta(minutes=1), T + dt.timedelta(minutes=2), 5, 5),
+        (T + dt.timedelta(minutes=2), T + dt.timedelta(minutes=3), 10, 2),
     ]
-    got = alerts_of(spark.createDataFrame(rows, MINUTE_SCHEMA)).collect()
+    minutes = "window_start timestamp_ntz, window_end timestamp_ntz, line_count long, error_count long"
+    got = alerts_of(spark.createDataFrame(rows, minutes)).collect()
     assert [(r.line_count, r.error_count, r.error_share) for r in got] == [(10, 3, 0.3)]
 
 
@@ -163,8 +164,7 @@ def test_running_baseline_judgement_matches_plain_definition(spark):
                 hist.append((T + dt.timedelta(minutes=m), T + dt.timedelta(minutes=m + 1), lv,
                              rnd.choice([5, 6, 7, 8]) if m != 30 else 40, 0))
     history = spark.createDataFrame(hist, jobs.WINDOW_SCHEMA)
-    changed = history.where(F.minute("window_start") >= 20)
-    got = {(r.window_start, r.log_level): r.flagged for r in judge(changed, history, 3.0, 5).collect()}
+    got = {(r.window_start, r.log_level): r.flagged for r in judge(history, 3.0, 5).where(F.minute("window_start") >= 20).collect()}
     for ws, _, lv, c, _ in hist:
         if ws.minute < 20:
             continue
@@ -238,18 +238,51 @@ def _ts(s):
 
 def test_future_dated_line_does_not_drop_lines_on_time(spark, scratch):
     from loglens.streaming import alerts
-    from loglens.streaming.anomalies import anomaly_sink
+    from loglens.streaming.anomalies import FLAG_SCHEMA, anomaly_sink
 
-    rows = [(i, _ts(20 * i + 1), "h", f"{_ts(20 * i):%Y-%m-%d %H:%M:%S} ERROR [t] x") for i in range(120)]
-    rows.insert(25, (999, rows[25][1], "h", "2031-01-01 00:00:00 ERROR [t] clock runs ahead"))
+    rows = [(i, _ts(5 * i + 1), "h", f"{_ts(5 * i):%Y-%m-%d %H:%M:%S} ERROR [t] x") for i in range(480)]
+    rows.insert(100, (999, rows[100][1], "h", "2031-01-01 00:00:00 ERROR [t] clock runs ahead"))
     feed = f"{scratch}/feed"
-    for k in range(0, len(rows), 20):
-        _feed(spark, feed, rows[k:k + 20])
+    for k in range(0, len(rows), 80):
+        _feed(spark, feed, rows[k:k + 80])
     lines = parse_logs(spark.readStream.schema(LIVE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed))
     writer = counts.windowed_counts(lines).writeStream.outputMode("update")
-    run_until_caught_up(writer.foreachBatch(anomaly_sink(f"{scratch}/counts", f"{scratch}/flags")), f"{scratch}/ck")
-    found = counts.read_minute_counts(spark, f"{scratch}/counts").collect()
-    assert sorted(r.log_count for r in found) == [1] + [3] * 40
+    run_until_caught_up(writer.foreachBatch(anomaly_sink(f"{scratch}/state", f"{scratch}/flags")), f"{scratch}/ck")
+    found = read_latest_rows(spark, f"{scratch}/flags", FLAG_SCHEMA, ["window_start", "log_level"]).collect()
+    assert sorted(r.log_count for r in found) == [1] + [12] * 40
+    # every earlier minute is in the baseline, those settled since included
+    assert sorted(r.baseline_minutes for r in found if r.window_start.year == T.year) == list(range(40))
     writer = alerts.minute_counts(lines).writeStream.outputMode("update")
-    run_until_caught_up(writer.foreachBatch(alerts.alert_sink(f"{scratch}/minutes", f"{scratch}/alerts")), f"{scratch}/ck2")
-    assert sorted(r.line_count for r in alerts._latest(spark, f"{scratch}/minutes", None).collect()) == [1] + [3] * 40
+    run_until_caught_up(writer.foreachBatch(alerts.alert_sink(f"{scratch}/open", f"{scratch}/alerts")), f"{scratch}/ck2")
+    alerts.flush_alerts(spark, f"{scratch}/open", f"{scratch}/alerts")
+    assert [r.line_count for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()] == [12] * 40
+
+
+def test_state_of_minutes_does_not_grow_and_a_replay_changes_nothing(spark, scratch):
+    from loglens.streaming import alerts
+    from loglens.streaming.anomalies import FLAG_SCHEMA, OPEN_SCHEMA, anomaly_sink
+    from loglens.streaming.state import BatchState
+
+    def flags():
+        return sorted(tuple(r) for r in read_latest_rows(spark, f"{scratch}/flags", FLAG_SCHEMA, ["window_start", "log_level"]).collect())
+
+    def alerted():
+        return sorted(tuple(r) for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect())
+
+    volumes = [30 if m == 90 else 11 + m % 3 for m in range(100)]
+    by_level = [(_ts(60 * m), _ts(60 * m + 60), "ERROR", _ts(60 * m), n, n) for m, n in enumerate(volumes)]
+    by_minute = [(start, end, seen, n, n, end) for start, end, _, seen, n, _ in by_level]
+    for k in range(0, 100, 20):
+        for _ in range(2):  # the second time as after a failure, with new sinks
+            judge = anomaly_sink(f"{scratch}/state", f"{scratch}/flags")
+            judge(spark.createDataFrame(by_level[k:k + 20], counts.PART_SCHEMA), k // 20)
+            alert = alerts.alert_sink(f"{scratch}/open", f"{scratch}/alerts")
+            alert(spark.createDataFrame(by_minute[k:k + 20], alerts.PART_SCHEMA), k // 20)
+            seen = flags(), alerted()
+            assert seen == (flags(), alerted())
+    assert BatchState(f"{scratch}/state/minutes", OPEN_SCHEMA).before(spark).count() < 40
+    assert BatchState(f"{scratch}/open", alerts.PART_SCHEMA).before(spark).count() < 40
+    found = flags()
+    assert [(r[3], r[4], r[7]) for r in found] == [(n, m, m == 90) for m, n in enumerate(volumes)]
+    alerts.flush_alerts(spark, f"{scratch}/open", f"{scratch}/alerts")
+    assert [r[2] for r in alerted()] == volumes
