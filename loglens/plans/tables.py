@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.functions.timefn import hour_start
 from loglens.operators.apps import latest_app_runs
 from loglens.operators.parse import parse_logs
 from loglens.operators.trends import timeline
@@ -42,24 +41,8 @@ TIMELINE_SCHEMA = T.StructType(
     ]
 )
 
-_SEEN_SCHEMA = T.StructType(
-    [T.StructField("line_id", T.LongType()), T.StructField("hour", T.TimestampNTZType())]
-)
-
-
-def _read_parts(
-    spark: SparkSession, table: VersionedTable, part: str, schema: T.StructType, upto: int | None
-) -> DataFrame:
-    """Union of `part` over committed versions up to `upto` (an empty frame if none)."""
-    paths = [table.part_path(v, part) for v in table.committed_versions() if upto is None or v <= upto]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    parts = [spark.read.schema(schema).option("basePath", p).parquet(p) for p in paths]
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
-
+# Line ids already counted: a bitmap for each range of ids.
+_COUNTED_SCHEMA = "id_range long, ids binary"
 
 _SHIP_DATE = "ship_date"
 
@@ -89,23 +72,6 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, _quarantine_path(root), LOG_LINES_SCHEMA)
 
 
-def _unseen(batch: DataFrame, stored: DataFrame, keys: list[str], partition: str | None = None) -> DataFrame:
-    """Rows of `batch` whose keys are not in `stored`.
-
-    When `stored` is partitioned by `partition` (one of `keys`), only the
-    partitions the batch touches are read: the batch's distinct partition
-    values (one per day or hour it covers, read from one column) become a
-    partition filter on the stored scan, so a run never reads the whole
-    history of line ids. The values travel as text: as Python datetimes they
-    would be shifted by the session's time zone.
-    """
-    if partition is not None:
-        kind = batch.schema[partition].dataType
-        touched = [r[0] for r in batch.select(F.col(partition).cast("string")).distinct().collect()]
-        stored = stored.where(F.col(partition).isin([F.lit(value).cast(kind) for value in touched]))
-    return batch.join(stored.select(*keys), keys, "left_anti")
-
-
 def land_parsed_logs(lines: DataFrame, root: str) -> DataFrame:
     """Append unseen lines of `lines` to the parsed-log table at `root`; return the table.
 
@@ -118,17 +84,17 @@ def land_parsed_logs(lines: DataFrame, root: str) -> DataFrame:
     converges to one row per line id.
     """
     spark = lines.sparkSession
-    once = lines.select(*LOG_LINES_SCHEMA.fieldNames()).dropDuplicates(["line_id"])
-    once = once.withColumn(_SHIP_DATE, F.col("shipped_at").cast("date"))
+    dated = lines.select(*LOG_LINES_SCHEMA.fieldNames(), F.col("shipped_at").cast("date").alias(_SHIP_DATE))
+    # one value per day shipped, as text: Python dates would depend on the time zone
+    dates = [F.lit(r[0]).cast("date") for r in dated.select(F.col(_SHIP_DATE).cast("string")).distinct().collect()]
     stored = T.StructType([*PARSED_SCHEMA.fields, T.StructField(_SHIP_DATE, T.DateType())])
-    known = _read_or_empty(spark, _records_path(root), stored)
-    fresh = _unseen(once.where(F.col("value").isNotNull()), known, [_SHIP_DATE, "line_id"], _SHIP_DATE)
-    parse_logs(fresh.drop(_SHIP_DATE)).withColumn(
-        _SHIP_DATE, F.col("shipped_at").cast("date")
-    ).write.mode("append").partitionBy(_SHIP_DATE).parquet(_records_path(root))
+    known = _read_or_empty(spark, _records_path(root), stored).where(F.col(_SHIP_DATE).isin(dates))
+    with_value = dated.where(F.col("value").isNotNull()).dropDuplicates(["line_id"])
+    fresh = with_value.join(known.select(_SHIP_DATE, "line_id"), [_SHIP_DATE, "line_id"], "left_anti")
+    parse_logs(fresh).write.mode("append").partitionBy(_SHIP_DATE).parquet(_records_path(root))
     held = _read_or_empty(spark, _quarantine_path(root), LOG_LINES_SCHEMA)
-    nulls = once.where(F.col("value").isNull()).drop(_SHIP_DATE)
-    _unseen(nulls, held, ["line_id"]).write.mode("append").parquet(_quarantine_path(root))
+    nulls = lines.select(*LOG_LINES_SCHEMA.fieldNames()).where(F.col("value").isNull()).dropDuplicates(["line_id"])
+    nulls.join(held.select("line_id"), "line_id", "left_anti").write.mode("append").parquet(_quarantine_path(root))
     return read_parsed_table(spark, root)
 
 
@@ -144,26 +110,32 @@ def read_level_timeline(spark: SparkSession, root: str) -> DataFrame:
 def refresh_level_timeline(records: DataFrame, root: str) -> DataFrame:
     """Merge counts of not-yet-counted timed records into the stored timeline.
 
-    Counted line ids are remembered per hour of event time; a batch is
-    compared only with the remembered ids of the hours it touches, which
-    Spark prunes by partition. New counts are added to stored rows or inserted
-    as new rows, written as a new committed version together with the newly
-    counted ids. Re-running a batch changes nothing.
+    Counted line ids are remembered as bitmaps, one bit per id. Each run reads the
+    bitmaps and counts of the version before it, counts the records whose bit is
+    not set, and writes both anew as a committed version, so what a run reads does
+    not grow with the number of runs. Re-running a batch changes nothing. Only the
+    newest version is ever read; older ones may be deleted.
     """
     spark = records.sparkSession
     table = VersionedTable(spark, root)
     latest = table.latest()
     version = table.next_version()
-    timed = (
-        records.where(F.col("ts").isNotNull())
-        .dropDuplicates(["line_id"])
-        .withColumn("hour", hour_start(F.col("ts")))
+    counted = (
+        spark.createDataFrame([], _COUNTED_SCHEMA)
+        if latest is None
+        else spark.read.schema(_COUNTED_SCHEMA).parquet(table.part_path(latest, "counted"))
     )
-    seen = _read_parts(spark, table, "seen", _SEEN_SCHEMA, latest)
-    fresh = _unseen(timed, seen, ["hour", "line_id"], "hour")
-    fresh.select("line_id", "hour").write.mode("overwrite").partitionBy("hour").parquet(
-        table.part_path(version, "seen")
+    timed = records.where(F.col("ts").isNotNull()).withColumns(
+        {"id_range": F.bitmap_bucket_number("line_id"), "bit": F.bitmap_bit_position("line_id")}
     )
+    byte = F.conv(F.hex(F.substring("ids", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.getbit(byte, F.col("bit").bitwiseAND(7).cast("int")) == 1
+    fresh = timed.dropDuplicates(["line_id"]).join(counted, "id_range", "left").where(F.col("ids").isNull() | ~known)
+
+    new_ids = timed.groupBy("id_range").agg(F.bitmap_construct_agg("bit").alias("ids"))
+    counted.unionByName(new_ids).groupBy("id_range").agg(F.bitmap_or_agg("ids").alias("ids")).write.mode(
+        "overwrite"
+    ).parquet(table.part_path(version, "counted"))
     merged = (
         read_level_timeline(spark, root)
         .unionByName(timeline(fresh))

@@ -1,5 +1,6 @@
 """Stored tables: re-runs, overlapping inputs and batch-order independence."""
 
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def test_timeline_refresh_in_batches_equals_one_run(spark, data_dir, scratch):
     assert _bag(again) == _bag(timeline(records.dropDuplicates(["line_id"])))
 
 
+def test_timeline_refresh_counts_each_line_id_once(spark, scratch):
+    ids = [0, 1, -1, 7, 8, 32767, 32768, 32769, -32768, -32769, 2**62, -(2**62)]
+    for k in range(1, len(ids) + 1):  # every run brings one new id and all earlier ones, twice
+        rows = [(i, dt.datetime(2025, 6, 2), "INFO") for i in ids[:k]] * 2 + [(99, None, "INFO")]
+        found = tables.refresh_level_timeline(spark.createDataFrame(rows, "line_id long, ts timestamp_ntz, log_level string"), scratch)
+        assert [r.log_count for r in found.collect()] == [k]
+
+
 def test_app_upserts_ignore_order_and_stale_records(spark, data_dir, scratch):
     runs = read_app_runs(spark, f"{data_dir}/odd")
     newest_first = runs.where(F.col("state") != "RUNNING")
