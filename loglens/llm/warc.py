@@ -30,6 +30,7 @@ from loglens.llm.tables import new_folder, packed, unpacked, written
 
 BLOCK = 1000  # captures in a compressed index block
 ARCHIVE = 1 << 30  # bytes after which a task starts another archive
+READ = 64 << 20  # compressed bytes of records that one task reads
 Key = tuple[str, int]  # reversed-host URL and row
 
 
@@ -44,12 +45,17 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + (f":{port}" if port else "") + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
-def record(page: dict, date: str) -> bytes:
+def record_id(folder: str, row: int) -> str:
+    """The id of a row's record, the same whenever it is written, so that revisits can name it."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}#{row}')}>"
+
+
+def record(page: dict, date: str, folder: str) -> bytes:
     """One gzip member with the WARC record of a page; a revisit has no payload."""
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (b"" if page["first"] is not None else page["payload"])
     headers = {
         "WARC-Type": "response" if page["first"] is None else "revisit",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Record-ID": record_id(folder, page["row"]),
         "WARC-Date": date,
         "WARC-Target-URI": quote(page["url"] or "", safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(page["payload"]).digest()).decode(),
@@ -58,6 +64,7 @@ def record(page: dict, date: str) -> bytes:
     }
     if page["first"] is not None:
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+        headers["WARC-Refers-To"] = record_id(folder, page["first"])
         headers["WARC-Refers-To-Row"] = str(page["first"])
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items()) + "\r\n"
     return gzip.compress(head.encode() + body + b"\r\n\r\n", compresslevel=1, mtime=0)
@@ -88,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
                         out.close()
                     name, offset = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(name, compression=None)
-                data = record(page, date)
+                data = record(page, date, folder)
                 out.write(data)
                 found.append({"key": url_key(page["url"]), "row": page["row"], "file": name, "offset": offset, "size": len(data)})
                 offset += len(data)
@@ -178,8 +185,8 @@ class CaptureIndex:
         return parsed(self.archive(capture[2]).read_at(capture[4], capture[3])) if capture else None
 
 
-def read_records(wanted: DataFrame, folder: str, parts: list[tuple[Key, str]]) -> DataFrame:
-    """`row, record_type, first, payload, payload_digest` of every `row, url`, read through the index."""
+def read_records(wanted: DataFrame, folder: str, parts: list[tuple[Key, str]], tasks: int) -> DataFrame:
+    """`row, record_type, first, payload, payload_digest` of every `row, url`, read through the index by `tasks` tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder, parts)
@@ -195,7 +202,7 @@ def read_records(wanted: DataFrame, folder: str, parts: list[tuple[Key, str]]) -
 
     key_of = F.arrow_udf(lambda urls: pa.array([url_key(url) for url in urls.to_pylist()], pa.string()), "string")
     # in the index's order, each block is read about once
-    ordered = wanted.select(key_of("url").alias("key"), "row").repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    ordered = wanted.select(key_of("url").alias("key"), "row").repartitionByRange(tasks, "key", "row").sortWithinPartitions("key", "row")
     return ordered.mapInArrow(run, "row long, record_type string, first long, payload binary, payload_digest string")
 
 
@@ -229,9 +236,13 @@ def archive_pages(
     marked = rows.join(repeated, "digest", "left").select(F.col("name.row").alias("row"), "url", "payload", first.alias("first"))
     folder = new_folder(pages.sparkSession, "archive")
     prepare(folder)
-    parts = write_index(write_archives(marked, folder, date), folder)
+    captures = write_archives(marked, folder, date)
+    parts = write_index(captures, folder)
 
-    records = written(read_records(rows.select("name.row", "url"), folder, parts), "records")
+    # the rows that ask for records are small: the records' own size says how many tasks should read them
+    size = captures.agg(F.sum("size")).first()[0] or 0
+    tasks = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // READ + 1)
+    records = written(read_records(rows.select("name.row", "url"), folder, parts, tasks), "records")
     responses = records.where("record_type = 'response'").select(
         F.col("row").alias("source"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.col("payload_digest").alias("digest")
     )

@@ -47,6 +47,14 @@ PAGES = [
 ]
 
 
+def test_revisits_name_the_record_they_refer_to():
+    page = {"row": 7, "url": "http://a.org/", "payload": b"<p>x</p>", "first": None}
+    response, payload = warc.parsed(warc.record(page, "1970-01-01T00:00:00Z", "/archives"))
+    revisit, nothing = warc.parsed(warc.record(page | {"row": 9, "first": 7}, "1970-01-01T00:00:00Z", "/archives"))
+    assert (payload, nothing) == (b"<p>x</p>", b"")
+    assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
+
+
 @pytest.mark.parametrize("least", [0, 5])
 def test_pages_come_back_from_their_archives(spark, least):
     pages = spark.createDataFrame([(*page, "mine") for page in PAGES], "page_id long, url string, html string, record_type string")
