@@ -41,6 +41,16 @@ def test_parts_of_a_top_k_result_can_be_read_alone(spark):
     assert sorted(row.score for row in found.select("score").collect()) == [55, 57, 59]
 
 
+def test_queries_meet_every_block_when_tasks_are_not_merged(spark):
+    docs = spark.createDataFrame([(i, [i % 7, i]) for i in range(200)], "vec_id long, vector array<long>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = topk.top_k(docs, F.col("vec_id") == 100, k=3, share=20).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(row.rank, row.vec_id) for row in sorted(found, key=lambda row: row.rank)] == [(1, 199), (2, 198), (3, 197)]
+
+
 PAGES = [
     (5, "http://www.example.com/a?b=1", "<p>é</p>"), (2, "http://example.com/", "<p>é</p>"), (9, None, None), (4, "not a url\r\n", ""),
     (7, "http://www.example.com/a?b=1", "other\r\n\r\nWARC/1.1\r\n"), (7, "http://www.example.com/a?b=1", "other\r\n\r\nWARC/1.1\r\n"), (8, "http://[bad", "x" * 100_000),
