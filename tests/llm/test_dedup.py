@@ -83,6 +83,14 @@ def test_near_copies_are_all_fingerprints_within_reach(spark, max_bits, dense):
     assert sorted(row.doc_id for row in found if row.kept) == sorted({row.component_id for row in found})
 
 
+def test_signatures_of_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.range(40).select(F.col("id").alias("print"))
+    simhash.links(prints, max_bits=2, dense=5).explain()  # with crowded segments
+    simhash.links(prints, max_bits=2).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "Inner" in line]
+    assert len(joins) >= 2 and all("SortMergeJoin" in join for join in joins)
+
+
 def test_fingerprint_counts_majorities_of_shingle_bits(spark):
     texts = [None, " \n", "One two", "one TWO", "a b c a b c a b c", "a b c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
