@@ -63,10 +63,14 @@ def multiline_records(logs: DataFrame) -> DataFrame:
     head. `continuation` lists the non-head values in file order, NULLs kept.
     A file without any timed line becomes one row.
     """
-    lines = one_per_line(logs).select(
-        "file_path", "byte_offset", "line_id", "value", "ts", "log_level", "message"
+    timed = F.col("ts").isNotNull()
+    # a head is shown by its message and any other line by its value, so each line carries one text
+    text = F.when(timed, F.col("message")).otherwise(F.col("value"))
+    level = F.when(timed, F.col("log_level"))
+    lines = one_per_line(
+        logs.select("file_path", "byte_offset", "line_id", "ts", level.alias("log_level"), text.alias("text"))
     )
-    lines = lines.withColumn("_head_at", F.when(F.col("ts").isNotNull(), F.col("byte_offset")))
+    lines = lines.withColumn("_head_at", F.when(timed, F.col("byte_offset")))
     tagged = carry_in_file(lines, "_head_at", "_entry")
     is_head = F.col("_head_at").isNotNull()
     entries = tagged.groupBy("file_path", "_entry").agg(
@@ -76,11 +80,11 @@ def multiline_records(logs: DataFrame) -> DataFrame:
                 "line_id",
                 F.col("ts"),
                 F.col("log_level"),
-                F.col("message"),
+                F.when(is_head, F.col("text")).alias("message"),
             )
         ).alias("first"),
         F.count(F.lit(1)).alias("line_count"),
-        F.collect_list(F.when(~is_head, F.struct("byte_offset", "line_id", "value"))).alias("tail"),
+        F.collect_list(F.when(~is_head, F.struct("byte_offset", "line_id", F.col("text").alias("value")))).alias("tail"),
     )
     headed = F.col("_entry").isNotNull()
     return entries.select(

@@ -82,8 +82,7 @@ def test_csv_round_trip_and_refuses_existing_target(spark, scratch):
 
 
 def test_batch_job_entry_point_and_existing_target(spark, data_dir, scratch):
-    from loglens.plans import batch_report
-
+    
     out = f"{scratch}/report"
     batch_report.main(["--input", f"{data_dir}/sf0.001", "--output", out])
     assert os.path.isdir(f"{out}/reports/volume_anomalies") and os.path.isdir(f"{out}/session_summary_csv")
@@ -106,8 +105,7 @@ def test_reports_of_the_batch_job_equal_the_single_ones(spark, data_dir, scratch
 
 
 def test_jobs_over_plain_text_files(spark, scratch):
-    from loglens.plans import batch_report
-    from loglens.streaming import jobs
+        from loglens.streaming import jobs
 
     os.makedirs(f"{scratch}/logs/node")
     parts = {  # made-up lines with all kinds of line ends
@@ -145,3 +143,12 @@ def test_multiline_entries_span_offset_buckets(spark, monkeypatch):
     ]
     got = sorted((r.first_line_id, r.line_count, r.continuation) for r in files.multiline_records(_lines(spark, rows)).collect())
     assert got == [(1, 5, ["\tat a", "\tat b", "\tat c", "\tat d"]), (6, 2, ["tail"])]
+
+
+def test_a_line_shipped_twice_joins_its_record_once(spark):
+    rows = [(0, 1, "head", "2020-01-01 00:00:00", "INFO", "head", 1)] + [(9, 2, "at x", None, "", "at x", at) for at in (1, 2)]
+    logs = spark.createDataFrame(
+        rows, "byte_offset long, line_id long, value string, ts string, log_level string, message string, shipped int"
+    ).selectExpr("'a.log' AS file_path", "* EXCEPT (ts)", "CAST(ts AS timestamp_ntz) AS ts")
+    record = files.multiline_records(logs).first()
+    assert (record.message, record.line_count, record.continuation) == ("head", 2, ["at x"])
