@@ -75,7 +75,7 @@ def run_report(lines: DataFrame, output_dir: str) -> DataFrame:
         raise FileExistsError(f"{csv_path} already exists")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/{name}")
         return spark.read.schema(df.schema).parquet(f"{out}/{name}")
 
     records = stored(parse_logs(lines), "records")

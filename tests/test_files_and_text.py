@@ -9,6 +9,7 @@ from compare import diff_bags, rows_of_spark
 
 from loglens.operators import files
 from loglens.operators.parse import parse_logs
+from loglens.plans import batch_report
 from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, read_text_logs, write_csv
 
 T = dt.datetime(2024, 1, 1)
@@ -82,7 +83,8 @@ def test_csv_round_trip_and_refuses_existing_target(spark, scratch):
 
 
 def test_batch_job_entry_point_and_existing_target(spark, data_dir, scratch):
-    
+    from loglens.plans import batch_report
+
     out = f"{scratch}/report"
     batch_report.main(["--input", f"{data_dir}/sf0.001", "--output", out])
     assert os.path.isdir(f"{out}/reports/volume_anomalies") and os.path.isdir(f"{out}/session_summary_csv")
@@ -105,7 +107,8 @@ def test_reports_of_the_batch_job_equal_the_single_ones(spark, data_dir, scratch
 
 
 def test_jobs_over_plain_text_files(spark, scratch):
-        from loglens.streaming import jobs
+    from loglens.plans import batch_report
+    from loglens.streaming import jobs
 
     os.makedirs(f"{scratch}/logs/node")
     parts = {  # made-up lines with all kinds of line ends
@@ -152,3 +155,9 @@ def test_a_line_shipped_twice_joins_its_record_once(spark):
     ).selectExpr("'a.log' AS file_path", "* EXCEPT (ts)", "CAST(ts AS timestamp_ntz) AS ts")
     record = files.multiline_records(logs).first()
     assert (record.message, record.line_count, record.continuation) == ("head", 2, ["at x"])
+
+
+def test_stored_records_of_the_text_report_are_compressed_well(spark, tmp_path):
+    (tmp_path / "a.log").write_text("20/01/01 00:00:00 INFO A: made-up line\n")
+    batch_report.run_text_report(spark, str(tmp_path / "a.log"), str(tmp_path / "out"))
+    assert list((tmp_path / "out" / "records").glob("*.zstd.parquet"))
