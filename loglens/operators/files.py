@@ -108,9 +108,16 @@ def merged_log(logs: DataFrame) -> DataFrame:
     lines of an entry stay together. `position` counts from 1. Rows without text and
     re-delivered copies are left out.
     """
-    lines = one_per_line(logs.where(F.col("value").isNotNull()).select("line_id", "file_path", "byte_offset", "value", "ts"))
-    entries = carry_in_file(lines, "ts", "entry_ts")
-    numbered = number_rows(entries, [F.asc_nulls_first("entry_ts"), "file_path", *_ORDER], "position")
+    lines = logs.where(F.col("value").isNotNull()).select("line_id", "file_path", "byte_offset", "value", "ts")
+    timed = F.col("ts").isNotNull()
+    # only untimed lines take their text through the scan of each file; timed ones pass on their time alone
+    scanned = lines.withColumn("value", F.when(~timed, F.col("value")))
+    untimed = carry_in_file(scanned, "ts", "entry_ts").where(~timed)
+    entries = lines.where(timed).withColumn("entry_ts", F.col("ts")).unionByName(untimed).drop("ts")
+    order = [F.asc_nulls_first("entry_ts"), "file_path", *_ORDER]
+    # copies of a line share its place in the log, so they meet in one range
+    lines = one_per_line(entries.repartitionByRange(*order))
+    numbered = number_rows(lines, order, "position", ["line_id", "file_path", "entry_ts", "value"])
     return numbered.select("position", "line_id", "file_path", "entry_ts", "value")
 
 

@@ -123,16 +123,16 @@ def carry_forward(
     )
 
 
-def number_rows(df: DataFrame, order: Sequence[str | Column], out: str) -> DataFrame:
-    """Add `out`: 1, 2, 3 and so on over all rows in `order`, without gaps.
+def number_rows(df: DataFrame, order: Sequence[str | Column], out: str, columns: Sequence[str]) -> DataFrame:
+    """`columns` and `out`: 1, 2, 3 and so on over all rows in `order`, without gaps.
 
     Rows are sorted by ranges and stored with their place inside their range; the
     sizes of the ranges then say where each one's numbers begin.
     """
-    stored = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    stored = materialize(df.orderBy(*order).select(*columns, F.monotonically_increasing_id().alias("_place")))
     part = F.shiftright("_place", 33)  # Spark numbers the rows of a partition from a multiple of 2^33
     sizes = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
     number = F.col("_before") + F.col("_place") - F.shiftleft("_part", 33) + 1
     # one row per sort range, of which there are no more than shuffle partitions
-    return stored.withColumn("_part", part).join(F.broadcast(before), "_part").select(*df.columns, number.alias(out))
+    return stored.withColumn("_part", part).join(F.broadcast(before), "_part").select(*columns, number.alias(out))

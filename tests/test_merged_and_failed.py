@@ -47,6 +47,14 @@ def test_merged_log_keeps_traces_with_their_lines(spark, scratch):
         files.write_merged_log(merged, f"{scratch}/log")
 
 
+def test_merged_log_scans_files_without_the_text_of_timed_lines(spark, monkeypatch):
+    scanned, carry = [], files.carry_in_file
+    monkeypatch.setattr(files, "carry_in_file", lambda lines, *names: scanned.append(lines) or carry(lines, *names))
+    merged = files.merged_log(log_of(spark, {"/a": [f"{stamp(2)} INFO a1", "\tat a1", f"{stamp(1)} INFO a2"]}))
+    assert {row.value for row in scanned[0].collect()} == {None, "\tat a1"}
+    assert [row.value for row in merged.orderBy("position").collect()] == [f"{stamp(1)} INFO a2", f"{stamp(2)} INFO a1", "\tat a1"]
+
+
 def test_merged_log_of_nothing(spark):
     assert files.merged_log(log_of(spark, {"/a": [None]})).count() == 0
 
