@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -89,6 +90,19 @@ def test_alignment_equals_brute_force(spark, monkeypatch):
     assert alignment.align(docs.limit(0)).collect() == []
 
 
+def test_aligning_more_texts_keeps_no_more_memory():
+    aligner = alignment.Aligner(os.environ["TOKENIZER_DIR"])
+    tracemalloc.start()
+    try:
+        for n in range(4000):  # made-up words, different in every text
+            for _ in aligner.aligned([f"w{n}x{n * n} q{n * 7919}"]):
+                pass
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 1 << 20
+
+
 def brute_force_collocations(docs, least, k):
     """Counts of all phrases, then every rule as stated."""
     counts, sizes = defaultdict(Counter), Counter()
