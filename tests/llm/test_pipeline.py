@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -71,3 +72,13 @@ def test_a_stage_removes_the_tables_of_the_one_before(spark, docs, scratch):
     second = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{scratch}/first"), scratch)
     assert not any(map(os.path.isdir, tables))
     assert second.count() == 124 and os.path.isdir(f"{scratch}/first")
+
+
+def test_stages_hand_few_texts_to_python_at_once(spark):
+    @corpus_pipeline.stage
+    def sizes(spark, docs, sf_dir):
+        return docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(batch)]}) for batch in batches), "n long")
+
+    spark.conf.set(corpus_pipeline.ROWS_AT_ONCE, 10_000)
+    found = [row.n for row in sizes(spark, spark.range(0, 5000, 1, 1), "").collect()]
+    assert sum(found) == 5000 and max(found) <= 1000
