@@ -49,8 +49,16 @@ def _session_ids(keys: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _second_keys(logs: DataFrame, gap_by: Sequence[str], gap_seconds: int | None) -> DataFrame:
-    """Per (gap_by, second): previous occupied second of the group, session id."""
+def _second_keys(
+    logs: DataFrame, gap_by: Sequence[str], gap_seconds: int | None, counts: DataFrame | None = None
+) -> DataFrame:
+    """Per (gap_by, second): previous occupied second of the group, session id.
+
+    `counts` as in `sessionize`; it already has the seconds and their session ids.
+    """
+    if counts is not None:
+        keys = counts.where(F.col("ts").isNotNull()).select(*gap_by, "ts", "session_id")
+        return lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second")
     keys = materialize(logs.where(F.col("ts").isNotNull()).select(*gap_by, "ts").distinct())
     keys = lag_in_order(keys, gap_by, ["ts"], _day_bucket(), "ts", "_prev_second")
     if gap_seconds is not None:
@@ -101,13 +109,18 @@ def sessionize(
     gap_seconds: int = 60,
     gap_by: Sequence[str] = ("log_level",),
     tiebreak: str | None = "line_id",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """`with_gaps` plus `session_id`: breaks (gap > gap_seconds) at or before ts.
 
     Ids start at 0, lines in the same second share an id, two breaks in one
     second skip a number, and untimed lines belong to session 0.
+
+    A caller that has stored the `session_counts` of the same lines, with the same
+    `gap_seconds` and with `keep` equal to `gap_by`, can pass them as `counts`: the lines
+    are then not read again to find their seconds.
     """
-    keys = _second_keys(logs, gap_by, gap_seconds)
+    keys = _second_keys(logs, gap_by, gap_seconds, counts)
     return _attach_previous(logs, keys, gap_by, tiebreak, ("session_id",))
 
 

@@ -58,7 +58,7 @@ def reports_of(records: DataFrame, messages: DataFrame, seconds: DataFrame, fail
         "level_volume_stats": lambda: anomalies.volume_stats(minutes),
         "volume_anomalies": lambda: anomalies.anomalies(minutes),
         "sessionize": lambda: sessions.sessionize(
-            records, SESSION_GAP_SECONDS, tiebreak="line_id" if "line_id" in records.columns else None
+            records, SESSION_GAP_SECONDS, tiebreak="line_id" if "line_id" in records.columns else None, counts=seconds
         ),
         "session_level_counts": lambda: sessions.session_level_counts(seconds),
     }

@@ -181,3 +181,13 @@ def test_lines_are_shuffled_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[[^\]]*value#", plan)) == 1
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_stored_counts_spare_another_pass_over_the_lines(spark, monkeypatch, seed):
+    lines = spark.createDataFrame(_random_rows(seed), "line_id bigint, ts timestamp_ntz, log_level string")
+    lines = lines.unionByName(_frame(spark, [(900, 70, None), (901, None, None), (901, None, None)]))
+    want = sorted((tuple(r) for r in sessions.sessionize(lines).collect()), key=repr)
+    counts = sessions.session_counts(lines)
+    monkeypatch.delattr(sessions, "materialize")  # the seconds of the lines are neither collected nor stored again
+    assert sorted((tuple(r) for r in sessions.sessionize(lines, counts=counts).collect()), key=repr) == want
