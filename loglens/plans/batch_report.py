@@ -2,10 +2,11 @@
 
 Every line is parsed once into a records table. The records are then reduced to three
 shared tables: lines per level and message, lines per session, level and second, and
-failures. Most reports are computed from these, and only those that list lines read the
-records again. Each report is written as Parquet under `<output>/reports/<name>`, a few
-independent Spark jobs at a time, and the session summary also as a CSV folder with a
-header at `<output>/session_summary_csv`.
+failures. Two smaller ones follow from these: lines per level and minute, and the most
+frequent messages. Most reports are computed from the shared tables, and only those that
+list lines read the records again. Each report is written as Parquet under
+`<output>/reports/<name>`, a few independent Spark jobs at a time, and the session summary
+also as a CSV folder with a header at `<output>/session_summary_csv`.
 
 Run it as a job from where the package can be imported:
 
@@ -34,23 +35,24 @@ SESSION_GAP_SECONDS = 60
 CONCURRENT_REPORTS = 4
 
 
-def reports_of(records: DataFrame, messages: DataFrame, seconds: DataFrame, failures: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every side report by name.
+def reports_of(
+    records: DataFrame, messages: DataFrame, seconds: DataFrame, failures: DataFrame, minutes: DataFrame, top: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """Every side report by name that isn't one of the given tables itself.
 
     `messages` counts lines per level and message, `seconds` per session, level and
     second (as `sessions.session_counts`), and `failures` lists the lines of
-    `search.match_patterns`.
+    `search.match_patterns`. `minutes` is the `trends.timeline` of the levels, and `top`
+    holds the `frequency.top_messages`.
     """
     n = "log_count"
-    minutes = trends.timeline(seconds, weight=n)
     return {
-        "level_distribution": lambda: frequency.level_counts(messages, weight=n),
+        "level_distribution": lambda: frequency.level_counts(seconds, weight=n),
         "error_timeline": lambda: trends.trend_of(minutes, "ERROR"),
         "warning_timeline": lambda: trends.trend_of(minutes, "WARN"),
         "top_error_messages": lambda: frequency.top_messages(messages, 10, level="ERROR", weight=n),
         "keyword_search": lambda: search.search(records, REGISTERING_KEYWORD),
-        "top_messages": lambda: frequency.top_messages(messages, 10, weight=n),
-        "top_message_labels": lambda: frequency.shorten(frequency.top_messages(messages, 10, weight=n)),
+        "top_message_labels": lambda: frequency.shorten(top),
         "failure_patterns": lambda: frequency.top_messages(search.search(messages, FAILURES_PHRASE), 10, weight=n),
         "lease_failure_count": lambda: search.match_count(messages, LEASE_PHRASE, weight=n),
         "lease_failures": lambda: failures.where(F.col("pattern_name") == "lease").drop("pattern_name"),
@@ -86,7 +88,12 @@ def run_report(lines: DataFrame, output_dir: str) -> DataFrame:
             pool.submit(lambda: stored(search.match_patterns(records), "reports/combined_failures")),
         ]
         messages, seconds, failures = [table.result() for table in shared]
-        reports = reports_of(records, messages, seconds, failures)
+        smaller = [
+            pool.submit(lambda: stored(trends.timeline(seconds, weight="log_count"), "shared/minutes")),
+            pool.submit(lambda: stored(frequency.top_messages(messages, 10, weight="log_count"), "reports/top_messages")),
+        ]
+        minutes, top = [table.result() for table in smaller]
+        reports = reports_of(records, messages, seconds, failures, minutes, top)
         list(pool.map(lambda name: stored(reports[name](), f"reports/{name}"), reports))
     write_csv(sessions.session_summary(seconds), csv_path)
     return read_csv(spark, csv_path, SESSION_SUMMARY_SCHEMA)

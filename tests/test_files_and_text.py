@@ -7,7 +7,7 @@ import pytest
 
 from compare import diff_bags, rows_of_spark
 
-from loglens.operators import files
+from loglens.operators import files, frequency
 from loglens.operators.parse import parse_logs
 from loglens.plans import batch_report
 from loglens.sources.files import SESSION_SUMMARY_SCHEMA, read_csv, read_text_logs, write_csv
@@ -161,3 +161,19 @@ def test_stored_records_of_the_text_report_are_compressed_well(spark, tmp_path):
     (tmp_path / "a.log").write_text("20/01/01 00:00:00 INFO A: made-up line\n")
     batch_report.run_text_report(spark, str(tmp_path / "a.log"), str(tmp_path / "out"))
     assert list((tmp_path / "out" / "records").glob("*.zstd.parquet"))
+
+
+def test_minutes_and_top_messages_are_computed_once_for_all_reports(spark, scratch, monkeypatch):
+    times = ["00:00:01 INFO a", "00:00:01 INFO a", "00:00:59 WARN b", "00:01:00 ERROR c"]
+    lines = spark.createDataFrame([(f"2024-01-01 {t}",) for t in times] + [("INFO a",), ("",), (None,)], "value string")
+    top_messages, ranked = frequency.top_messages, []
+    monkeypatch.setattr(frequency, "top_messages", lambda *a, **k: ranked.append(a) or top_messages(*a, **k))
+    batch_report.run_report(lines, f"{scratch}/report")
+    assert len(ranked) == 3  # all messages, those of errors, those that mention failures
+
+    def stored(name, *columns):
+        return sorted(tuple(row) for row in spark.read.parquet(f"{scratch}/report/{name}").select(*columns).collect())
+
+    assert stored("shared/minutes", "log_level", "log_count") == [("ERROR", 1), ("INFO", 2), ("WARN", 1)]
+    assert stored("reports/level_distribution", "*") == [("", 2), ("ERROR", 1), ("INFO", 3), ("WARN", 1)]
+    assert stored("reports/top_message_labels", "short_message", "log_count") == [("...", 2), ("a...", 3), ("b...", 1), ("c...", 1)]
