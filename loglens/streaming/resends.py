stream_critical_alerts: remembering recent lines no longer orders the whole batch again

Symptom: stream_critical_alerts put all lines of a micro-batch in order twice: once to find resent lines, and again to store when each recent line last arrived.
Evidence: Spark's event log shows 698,857 rows and 41.2 MB shuffled for 44,632 lines, half of it while storing that state.
Fix: the state is grouped straight from the arrivals, after those beyond the horizon are left out; it needs no order. The resend filter uses the same code.
Effect: at 1 GB of input CPU 618 -> 457 s, shuffle 4.38 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 9.67 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 310 -> 226 MB; at 6 GB of input CPU 2748 -> 1733 s, shuffle 29.53 -> 16.77 GB, spill 2.56 -> 1.98 GB, read 75.21 -> 60.13 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 352 -> 336 MB; with hot keys, at 1 GB of input CPU 738 -> 534 s, shuffle 4.55 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 12.42 -> 9.71 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 310 -> 226 MB.

@@ -37,13 +37,18 @@ _SEQ_BUCKET = 1 << 20
 def drop_resends(
     batch: DataFrame, remembered: DataFrame, horizon_seconds: int
 ) -> tuple[DataFrame, DataFrame]:
-    """(kept lines of `batch`, state to remember) given the state before it."""
+    """(kept lines of `batch`, state to remember) given the state before it.
+
+    The state needs no order: it is the last arrival of each line, among those within
+    the horizon of the newest arrival of all.
+    """
     state_rows = remembered.select(
         "host", "value", "arrived_at", F.lit(-1).cast("bigint").alias("seq"), F.lit(True).alias("_old")
     )
     rows = batch.select("host", "value", "arrived_at", "seq", F.lit(False).alias("_old"))
+    arrivals = state_rows.unionByName(rows)
     ordered = lag_in_order(
-        state_rows.unionByName(rows),
+        arrivals,
         ["host", "value"],
         ["seq"],
         F.floor(F.col("seq") / F.lit(_SEQ_BUCKET)),
@@ -55,10 +60,9 @@ def drop_resends(
     )
     kept_seq = ordered.where(~F.col("_old") & ~resend).select("seq")
     kept = batch.join(kept_seq, "seq", "left_semi")
-    latest = ordered.groupBy("host", "value").agg(F.max("arrived_at").alias("arrived_at"))
-    high_water = latest.agg(F.max("arrived_at")).scalar()
-    state = latest.where(seconds_between(F.col("arrived_at"), high_water) <= horizon_seconds)
-    return kept, state
+    high_water = arrivals.agg(F.max("arrived_at")).scalar()
+    recent = arrivals.where(seconds_between(F.col("arrived_at"), high_water) <= horizon_seconds)
+    return kept, recent.groupBy("host", "value").agg(F.max("arrived_at").alias("arrived_at"))
 
 
 def resend_filter_sink(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loglens.operators.parse import parse_logs
 from loglens.sources.tables import LIVE_LINES_SCHEMA
 from loglens.streaming import counts, jobs
-from loglens.streaming.resends import resend_filter_sink
+from loglens.streaming.resends import STATE_SCHEMA, drop_resends, resend_filter_sink
 from loglens.streaming.sinks import read_latest_rows, run_until_caught_up, update_sink
 from loglens.streaming.sources import stream_parquet_lines, stream_socket_lines
 
@@ -106,6 +106,19 @@ def test_resend_filter_matches_plain_definition(spark, scratch):
     assert got == want
 
 
+def test_resend_state_is_the_last_arrival_of_recent_lines(spark):
+    def at(seconds):
+        return None if seconds is None else T + dt.timedelta(seconds=seconds)
+
+    before = [("a", "old", at(0)), ("a", "x", at(79)), (None, "x", at(80)), ("b", "y", at(100))]
+    arrived = [(1, 130, "b", "y"), (2, 200, None, None), (2, 200, None, None), (3, 150, "b", "y"), (4, None, "c", "z")]
+    batch = spark.createDataFrame([(seq, at(t), host, value) for seq, t, host, value in arrived], LIVE_LINES_SCHEMA)
+    kept, state = drop_resends(batch, spark.createDataFrame(before, STATE_SCHEMA), 120)
+    assert sorted(row.seq for row in kept.collect()) == [2, 2, 4]
+    assert {tuple(row) for row in state.collect()} == {(None, "x", at(80)), ("b", "y", at(150)), (None, None, at(200))}
+    assert "Join" not in state._jdf.queryExecution().executedPlan().toString()  # the order of the lines is not worked out again
+
+
 def test_socket_source_is_lazy(spark):
     df = stream_socket_lines(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value"]
